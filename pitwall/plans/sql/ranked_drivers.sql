@@ -1,0 +1,3 @@
+-- All-time dominant drivers with their rank by average score.
+SELECT *, CAST(rank() OVER (ORDER BY avg_points DESC) AS INTEGER) AS driver_rank
+FROM {{dominant_drivers}} AS d

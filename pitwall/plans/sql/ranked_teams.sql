@@ -1,0 +1,3 @@
+-- All-time dominant teams with their rank by average score.
+SELECT *, CAST(rank() OVER (ORDER BY avg_points DESC) AS INTEGER) AS team_rank
+FROM {{dominant_teams}} AS d
