@@ -67,9 +67,9 @@ def lap_time_ms(text: str | Column) -> Column:
     seconds = F.regexp_extract(t, LAP_TIME_PATTERN, 2)
     millis = F.regexp_extract(t, LAP_TIME_PATTERN, 3)
     value = (
-        F.try_cast(minutes, "bigint") * 60000
-        + F.try_cast(seconds, "bigint") * 1000
-        + F.try_cast(millis, "bigint")
+        minutes.try_cast("bigint") * 60000
+        + seconds.try_cast("bigint") * 1000
+        + millis.try_cast("bigint")
     )
     return F.when(t.rlike(LAP_TIME_PATTERN), value.cast("int"))
 
