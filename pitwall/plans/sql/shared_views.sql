@@ -1,0 +1,2 @@
+-- The ranked dominant drivers, as read through the shared view.
+SELECT * FROM {{ranked_drivers}} AS r
