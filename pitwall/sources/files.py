@@ -101,9 +101,17 @@ DRIVERS_JSON_SCHEMA = (
 )
 
 
-def json_scan(spark: SparkSession, path: str, schema: str, multiline: bool = False) -> DataFrame:
-    """Line-delimited JSON, or with ``multiline`` a file holding one JSON array of records."""
-    return spark.read.schema(schema).option("multiLine", multiline).json(path)
+def json_scan(spark: SparkSession, path: str, schema: str, multiline: bool = False,
+              recursive: bool = False) -> DataFrame:
+    """Line-delimited JSON, or with ``multiline`` files each holding one JSON array of records.
+
+    ``recursive`` reads every file below ``path`` without turning folder names into
+    columns.
+    """
+    reader = spark.read.schema(schema).option("multiLine", multiline)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", True)
+    return reader.json(path)
 
 
 def flatten_driver_name(df: DataFrame) -> DataFrame:
