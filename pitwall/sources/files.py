@@ -14,9 +14,24 @@ from pyspark.sql import functions as F
 from pitwall.functions.columns import MISSING_TOKEN
 from pitwall.sources.specs import DatasetSpec
 
-# Reader options every raw CSV dataset shares: the missing-value token is NULL, and
-# a doubled quote inside a quoted field is one quote.
-CSV_READ_OPTIONS = {"nullValue": MISSING_TOKEN, "escape": '"', "mode": "PERMISSIVE"}
+# Reader options every raw CSV dataset shares: the missing-value token is NULL, a
+# doubled quote inside a quoted field is one quote, and white space is data.
+CSV_READ_OPTIONS = {
+    "nullValue": MISSING_TOKEN,
+    "escape": '"',
+    "mode": "PERMISSIVE",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+# Writer options for CSV in the source layout.  Spark's writer trims white space by
+# default, which would lose a trailing space in a name.
+CSV_WRITE_OPTIONS = {
+    "nullValue": MISSING_TOKEN,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def csv_scan_untyped(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
@@ -24,7 +39,9 @@ def csv_scan_untyped(spark: SparkSession, path: str, header: bool = True) -> Dat
 
     No token is declared, so ``\\N`` stays the two-character text.
     """
-    return spark.read.option("escape", '"').csv(path, header=header, inferSchema=False)
+    return (spark.read.option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .csv(path, header=header, inferSchema=False))
 
 
 def csv_scan(spark: SparkSession, path: str, schema: str, header: bool = True,
@@ -68,6 +85,11 @@ def raw_path(root: str, spec: DatasetSpec, fmt: str = "parquet") -> str:
     return f"{root}/{spec.csv_path}" if fmt == "csv" else f"{root}/{spec.name}.parquet"
 
 
+def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite") -> None:
+    """Write CSV in the source layout: quotes where needed, doubled quotes, ``\\N`` for NULL."""
+    df.write.mode(mode).options(**CSV_WRITE_OPTIONS).option("header", header).csv(path)
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] | list[str] = (),
                   mode: str = "overwrite", files_per_partition: int = 1,
                   spread_by: tuple[str, ...] | list[str] = ()) -> None:
