@@ -3,6 +3,9 @@ and a single exchange for the lap reports."""
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 
 from pitwall.operators import changes
@@ -11,7 +14,10 @@ from pitwall.plans.tables import RacingTables
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
 
 
 @pytest.fixture(scope="module")
@@ -55,8 +61,8 @@ def test_scans_read_only_the_columns_used(tables):
 
 def test_lap_reports_shuffle_the_laps_once(tables):
     for df in (laps.fastest_laps(tables.lap_times()), laps.lap_position_changes(tables.lap_times())):
-        plan = df._jdf.queryExecution().executedPlan().toString()
-        assert plan.count("Exchange hashpartitioning") == 1, plan
+        plan = _plan(df)
+        assert plan.count("Arguments: hashpartitioning") == 1, plan
 
 
 def test_season_filter_is_pushed_into_the_race_scan(tables):
