@@ -73,6 +73,12 @@ def snapshot_as_of(changes: DataFrame, version: int, key: str = RESULT_KEY,
     return snapshot(changes, F.col("version") <= F.lit(version), ["version"], key, data_columns)
 
 
+def snapshot_latest(changes: DataFrame, key: str = RESULT_KEY,
+                    data_columns: list[str] = RESULT_DATA_COLUMNS) -> DataFrame:
+    """The current state: each key's row at its greatest version, unless a delete."""
+    return snapshot(changes, F.lit(True), ["version"], key, data_columns)
+
+
 def snapshot_as_of_time(changes: DataFrame, at: datetime | str, key: str = RESULT_KEY,
                         data_columns: list[str] = RESULT_DATA_COLUMNS) -> DataFrame:
     """Time travel by time: each key's latest change at or before ``at``.

@@ -44,17 +44,24 @@ def replace_seasons(spark: SparkSession, table: str, fresh: DataFrame, seasons:
     ``fresh`` leaves empty are dropped.  Other seasons are not read or rewritten.
     """
     columns = spark.table(table).columns
-    if seasons:
+    if not seasons:
+        return spark.table(table)
+    # The fresh rows come from a window over the season, so they arrive clustered by it.
+    # They are read twice (written, then their seasons listed): keep them.
+    fresh = fresh.select(*columns).persist()
+    try:
         key = "spark.sql.sources.partitionOverwriteMode"
         previous = spark.conf.get(key)
         spark.conf.set(key, "dynamic")
         try:
-            fresh.select(*columns).repartition(SEASON).write.insertInto(table, overwrite=True)
+            fresh.write.insertInto(table, overwrite=True)
         finally:
             spark.conf.set(key, previous)
         kept = {r[0] for r in fresh.select(SEASON).distinct().collect()}
-        for season in sorted(set(seasons) - kept):
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({SEASON}={int(season)})")
+    finally:
+        fresh.unpersist()
+    for season in sorted(set(seasons) - kept):
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({SEASON}={int(season)})")
     return spark.table(table)
 
 
@@ -101,10 +108,6 @@ def refresh_standings(spark: SparkSession, table: str, current: DataFrame, seaso
     return replace_seasons(spark, table, standings_from_snapshot(scoped, tables), seasons)
 
 
-def _max_version(changes: DataFrame) -> int:
-    return changes.agg(F.max("version")).first()[0]
-
-
 def incremental_partition_load(target: DataFrame, batch: DataFrame, path: str) -> DataFrame:
     """Write ``target`` by season to ``path``, then replace only the batch's seasons with it."""
     write_parquet(target, path, partition_by=(SEASON,))
@@ -134,11 +137,11 @@ def incremental_standings_job(spark: SparkSession, raw_root: str,
     layers = Layers.fresh(spark, "incremental-standings").create(spark)
     table = layers.table("presentation", "driver_standings")
     start = standings_from_snapshot(ch.snapshot_as_of(changes, since_version), t)
-    overwrite_table(start, table, partition_by=(SEASON,))
+    overwrite_table(start, table, partition_by=(SEASON,), clustered=True)
     before = ch.snapshot_as_of(changes, since_version)
     pending = changes.where(F.col("version") > F.lit(since_version))
     seasons = touched_seasons(before, pending, t.races())
-    latest = ch.snapshot_as_of(changes, _max_version(changes))
+    latest = ch.snapshot_latest(changes)
     refreshed = refresh_standings(spark, table, latest, seasons, t)
     return refreshed.select(*marts.DRIVER_KEYS, "total_points", "wins", "rank")
 
@@ -248,7 +251,7 @@ def weekly_refresh_job(spark: SparkSession, raw_root: str) -> DataFrame:
     layers = Layers.fresh(spark, "weekly-refresh").create(spark)
     standings_table = layers.table("presentation", "driver_standings")
     overwrite_table(standings_from_snapshot(_results_snapshot(base), t), standings_table,
-                    partition_by=(SEASON,))
+                    partition_by=(SEASON,), clustered=True)
     refresh = WeeklyRefresh(spark, scratch_path(spark, "weekly-refresh"))
     refresh.run(week_close_of_version(bounds["mid"]).date(), base, changes, standings_table, t)
     idle_week = week_close_of_version(bounds["top"] + 1).date()
