@@ -121,3 +121,31 @@ def driver_season_pace_job(spark: SparkSession, raw_root: str) -> DataFrame:
     """Laps, mean and best lap time per season and driver."""
     t = RacingTables(spark, raw_root)
     return driver_season_pace(t.lap_times(), t.races())
+
+
+def circuit_lap_records(lap_times: DataFrame, races: DataFrame, circuits: DataFrame) -> DataFrame:
+    """Each circuit's lap record over all seasons: the fastest timed lap or laps.
+
+    The record per circuit comes from an aggregate (partial per task, then per
+    circuit), never from a window over a circuit's laps, which at scale would put
+    every lap of a circuit in one task.  The records, one small row per circuit,
+    then meet the laps in a join that Spark broadcasts by size.
+    """
+    laps = (
+        distinct_laps(lap_times, ["race_id"])
+        .where(F.col("milliseconds").isNotNull())
+        .join(races.select("race_id", "race_year", "circuit_id"), "race_id")
+    )
+    records = laps.groupBy("circuit_id").agg(F.min("milliseconds").alias("milliseconds"))
+    return (
+        laps.join(records, ["circuit_id", "milliseconds"])
+        .join(circuits.select("circuit_id", F.col("name").alias("circuit_name")), "circuit_id", "left")
+        .select("circuit_id", "circuit_name", "race_id", "race_year", "driver_id", "lap",
+                "milliseconds", "time")
+    )
+
+
+def circuit_lap_records_job(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Each circuit's fastest lap or laps over all seasons."""
+    t = RacingTables(spark, raw_root)
+    return circuit_lap_records(t.lap_times(), t.races(), t.circuits())

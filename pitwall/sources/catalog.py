@@ -107,7 +107,8 @@ def external_table(spark: SparkSession, name: str, path: str, schema: str, sourc
     """Drop and re-create a table over files left where they are; no data is copied."""
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
     struct = spark.createDataFrame([], schema).schema
-    return spark.catalog.createTable(name, path=path, source=source, schema=struct, **options)
+    text = {k: (str(v).lower() if isinstance(v, bool) else str(v)) for k, v in options.items()}
+    return spark.catalog.createTable(name, path=path, source=source, schema=struct, **text)
 
 
 def temp_view(df: DataFrame, name: str) -> DataFrame:

@@ -130,3 +130,14 @@ def test_parquet_roundtrip_recovers_season_last(spark, tiny):
 def test_describe_table(spark, tiny):
     rows = layers.describe_table_job(spark, tiny).collect()
     assert [r["col_name"] for r in rows] == EXPECTED_TYPES["results"].replace(":", ",").split(",")[::2]
+
+
+def test_raw_tables_over_csv_files_left_in_place(spark, tiny, tmp_folder):
+    t = RacingTables(spark, tiny)
+    for spec in ALL_SPECS:
+        files.write_csv(t.raw(spec.name).repartition(2), f"{tmp_folder}/{spec.csv_path}", header=spec.header)
+    lay = Layers.fresh(spark, "test-raw-csv")
+    counts = {r[0]: r[1] for r in layers.raw_tables(spark, tmp_folder, lay, fmt="csv").collect()}
+    assert counts == {s.name: t.raw(s.name).count() for s in ALL_SPECS}
+    via_table = spark.table(lay.table("raw", "results"))
+    assert bag(via_table.collect()) == bag(t.raw("results").collect())

@@ -67,6 +67,9 @@ JOBS = {
     "streaming_change_apply": change_apply.streaming_change_apply_job,
     "streaming_standings": standings.streaming_standings_job,
     "ingest_all": ingest.ingest_all_job,
+    "championship_progression": marts.championship_progression_job,
+    "circuit_lap_records": laps.circuit_lap_records_job,
+    "create_table_as_select": marts.create_table_as_select_job,
 }
 
 SLOW = {"layer_databases": layers.layer_databases_job}
