@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pitwall.plans import ingest, layers
 from pitwall.plans.tables import RacingTables
+from pitwall.plans.tables import ingest as ingest_rows
 from pitwall.sources import files
 from pitwall.sources.catalog import Layers
 from pitwall.sources.specs import ALL_SPECS, SPECS
@@ -139,5 +140,6 @@ def test_raw_tables_over_csv_files_left_in_place(spark, tiny, tmp_folder):
     lay = Layers.fresh(spark, "test-raw-csv")
     counts = {r[0]: r[1] for r in layers.raw_tables(spark, tmp_folder, lay, fmt="csv").collect()}
     assert counts == {s.name: t.raw(s.name).count() for s in ALL_SPECS}
-    via_table = spark.table(lay.table("raw", "results"))
-    assert bag(via_table.collect()) == bag(t.raw("results").collect())
+    # The raw table reads \\N as NULL; once cleaned, both give the same processed rows.
+    via_table = ingest_rows(spark.table(lay.table("raw", "results")), SPECS["results"])
+    assert bag(via_table.drop("ingestion_date").collect()) == bag(t.results().drop("ingestion_date").collect())
