@@ -19,7 +19,7 @@ from pitwall.operators.batches import version_of_file_date, week_close_of_versio
 from pitwall.plans import marts
 from pitwall.plans.changefeed import HORIZON_VERSION, AS_OF_TIME, deduplicate_results
 from pitwall.plans.tables import RacingTables
-from pitwall.session import scratch_path
+from pitwall.session import run_started_at, scratch_path
 from pitwall.sources.catalog import Layers, overwrite_table
 from pitwall.sources.files import parquet_scan, write_parquet
 
@@ -121,7 +121,7 @@ def incremental_partition_load_job(spark: SparkSession, raw_root: str,
                                    seasons: tuple[int, int] = (2015, 2024)) -> DataFrame:
     """Season-partitioned reporting rows with points zeroed, then seasons 2015 to 2024 reloaded."""
     t = RacingTables(spark, raw_root)
-    at = F.current_timestamp()
+    at = run_started_at()  # one time for the target and the batch, written by two jobs
     rr = marts.race_results(t.results(), t.races(), t.circuits(), t.drivers(), t.constructors(), at)
     target = rr.withColumn("points", F.lit(0.0).cast("float"))
     batch = rr.where(F.col(SEASON).between(*seasons))
