@@ -36,7 +36,9 @@ def change_history(changes: DataFrame) -> DataFrame:
 
     Identical repeated rows count once.
     """
-    distinct = changes.dropDuplicates([RESULT_KEY, "version"])
+    # Rows equal in key and version are identical copies, so distinct rows are distinct
+    # (key, version) pairs; the partial step of the distinct drops copies before the shuffle.
+    distinct = changes.select(RESULT_KEY, "version", "changed_at", "op").distinct()
     return distinct.groupBy("version").agg(
         F.min("changed_at").alias("first_change"),
         F.max("changed_at").alias("last_change"),
@@ -128,7 +130,7 @@ def history_retention(changes: DataFrame, horizon: int, key: str = RESULT_KEY) -
     the horizon when that row is an upsert.  Identical repeated rows count once.
     """
     cols = changes.columns
-    later = changes.where(F.col("version") > F.lit(horizon)).dropDuplicates([key, "version"])
+    later = changes.where(F.col("version") > F.lit(horizon)).distinct()
     base = (
         latest_per_key(changes.where(F.col("version") <= F.lit(horizon)), [key], ["version"])
         .where(F.col("op") == UPSERT)

@@ -13,12 +13,19 @@ from pyspark.sql import functions as F
 
 
 def deduplicate(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """One row per distinct key (or per distinct row when no key is given).
-
-    Only for data whose rows sharing a key are identical copies; applying it twice
-    changes nothing.
+    """One row per distinct key, for data whose rows sharing a key are identical copies.
+
+    With identical copies, one row per key is one row per distinct row, so this is a
+    ``distinct``: a hash aggregate on all columns whose partial step drops copies
+    inside each task before the shuffle (``dropDuplicates`` on a key subset would
+    carry the other columns through ``first`` and fall back to a sort aggregate for
+    text).  ``keys`` names the key for readers and must be among the columns.
+    Applying it twice changes nothing.
     """
-    return df.dropDuplicates(keys) if keys else df.dropDuplicates()
+    missing = [k for k in (keys or []) if k not in df.columns]
+    if missing:
+        raise ValueError(f"key columns {missing} are not in the rows")
+    return df.distinct()
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str | Column]) -> DataFrame:

@@ -1,12 +1,17 @@
 """Lap-time reports over the largest table.
 
 Lap rows arrive with whole (race, driver) lap sets repeated, and one driver holds
-about a tenth of all laps.  Every report here therefore shuffles the laps once,
-hash-partitioned by race (or race and driver): the deduplication on
-(race, driver, lap), the per-race or per-driver window and the aggregate that
-follow all accept that partitioning, so Spark adds no further exchange.  A
-(race, driver) group holds one race's laps, so no key is hot, and per-season
-figures are built from per-(race, driver) partial results, never from raw laps.
+about a tenth of all laps.  The reports are built so that neither matters:
+
+* Copies are removed by a grouping on (race, driver, lap) whose partial step runs
+  before the shuffle, so a group of copies, however large, leaves each task as one
+  row.
+* Per-race and per-circuit bests are aggregates (partial, then final) joined back
+  to the laps, never windows over a race's or a circuit's laps.
+* Season figures are built from per-(race, driver) partial results, never from raw
+  laps.
+* The only window, the driver's previous lap, is partitioned by (race, driver), a
+  group no bigger than one driver's laps in one race once copies are gone.
 """
 
 from __future__ import annotations
@@ -19,24 +24,27 @@ from pitwall.plans.tables import RacingTables, without_audit
 LAP_KEY = ["race_id", "driver_id", "lap"]
 
 
-def distinct_laps(lap_times: DataFrame, cluster: list[str]) -> DataFrame:
-    """Lap rows with repeats removed, hash-partitioned by ``cluster`` (a prefix of the key).
+def distinct_laps(lap_times: DataFrame, columns: list[str]) -> DataFrame:
+    """Lap rows with repeats removed: one row per (race, driver, lap), with ``columns``.
 
-    Shuffling by the prefix once serves the deduplication and every later step keyed
-    by that prefix.
+    Copies are identical rows, so a ``distinct`` over the key and the needed columns
+    keeps one row per key.  It runs as a hash aggregate whose partial step removes
+    copies inside each task before anything is shuffled, and two reports branches
+    built on the same columns share one exchange.
     """
-    return without_audit(lap_times).repartition(*cluster).dropDuplicates(LAP_KEY)
+    return without_audit(lap_times).select(*LAP_KEY, *columns).distinct()
 
 
 def fastest_laps(lap_times: DataFrame) -> DataFrame:
-    """Each race's fastest lap or laps (ties give several rows), with the lap's text time."""
-    laps = distinct_laps(lap_times, ["race_id"]).where(F.col("milliseconds").isNotNull())
-    best = F.min("milliseconds").over(Window.partitionBy("race_id"))
-    return (
-        laps.withColumn("__best", best)
-        .where(F.col("milliseconds") == F.col("__best"))
-        .select("race_id", "driver_id", "lap", "milliseconds", "time")
-    )
+    """Each race's fastest lap or laps (ties give several rows), with the lap's text time.
+
+    The per-race best is an aggregate (one small row per race) joined back to the
+    timed laps on (race, time), so no race's laps are ever gathered in one task.
+    """
+    laps = distinct_laps(lap_times, ["time", "milliseconds"]).where(F.col("milliseconds").isNotNull())
+    best = laps.groupBy("race_id").agg(F.min("milliseconds").alias("milliseconds"))
+    return laps.join(best, ["race_id", "milliseconds"]).select(
+        "race_id", "driver_id", "lap", "milliseconds", "time")
 
 
 def lap_time_percentiles(lap_times: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -45,7 +53,7 @@ def lap_time_percentiles(lap_times: DataFrame, accuracy: int = 10000) -> DataFra
     ``percentile_approx`` returns a lap time that occurs in the race, with a rank error
     of at most ``1/accuracy`` of the race's laps; its sketch merges across tasks.
     """
-    laps = distinct_laps(lap_times, ["race_id"]).where(F.col("milliseconds").isNotNull())
+    laps = distinct_laps(lap_times, ["milliseconds"]).where(F.col("milliseconds").isNotNull())
     q = F.percentile_approx("milliseconds", [0.5, 0.9], accuracy)
     return (
         laps.groupBy("race_id")
@@ -60,7 +68,7 @@ def lap_position_changes(lap_times: DataFrame) -> DataFrame:
     A lap gains when its position is smaller than on the driver's preceding lap; the
     first lap and laps where either position is NULL do not count.
     """
-    laps = distinct_laps(lap_times, ["race_id", "driver_id"])
+    laps = distinct_laps(lap_times, ["position"])
     prev = F.lag("position").over(Window.partitionBy("race_id", "driver_id").orderBy("lap"))
     return (
         laps.withColumn("__prev", prev)
@@ -82,7 +90,7 @@ def driver_season_pace(lap_times: DataFrame, races: DataFrame) -> DataFrame:
     so the join and the season aggregate see about one row per 60 laps.
     """
     per_race = (
-        distinct_laps(lap_times, ["race_id", "driver_id"])
+        distinct_laps(lap_times, ["milliseconds"])
         .groupBy("race_id", "driver_id")
         .agg(
             F.count(F.lit(1)).alias("laps"),
@@ -132,7 +140,7 @@ def circuit_lap_records(lap_times: DataFrame, races: DataFrame, circuits: DataFr
     then meet the laps in a join that Spark broadcasts by size.
     """
     laps = (
-        distinct_laps(lap_times, ["race_id"])
+        distinct_laps(lap_times, ["time", "milliseconds"])
         .where(F.col("milliseconds").isNotNull())
         .join(races.select("race_id", "race_year", "circuit_id"), "race_id")
     )

@@ -84,13 +84,11 @@ def retirement_rates(results: DataFrame, races: DataFrame) -> DataFrame:
 
 def pit_stop_summary(pit_stops: DataFrame) -> DataFrame:
     """Per race and driver: stops made and total, shortest and longest stop time."""
-    stops = (
-        without_audit(pit_stops)
-        .repartition("race_id", "driver_id")
-        .dropDuplicates(["race_id", "driver_id", "stop"])
-    )
+    stops = deduplicate(without_audit(pit_stops), ["race_id", "driver_id", "stop"])
+    # After deduplication each stop value appears once per (race, driver), so counting
+    # them is a plain partial aggregate rather than a distinct aggregate.
     return stops.groupBy("race_id", "driver_id").agg(
-        F.countDistinct("stop").alias("stops"),
+        F.count("stop").alias("stops"),
         F.sum(F.col("milliseconds").cast("bigint")).alias("total_ms"),
         F.min("milliseconds").alias("shortest_ms"),
         F.max("milliseconds").alias("longest_ms"),

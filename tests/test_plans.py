@@ -59,10 +59,14 @@ def test_scans_read_only_the_columns_used(tables):
            "LessThanOrEqual(position,10)" in plan
 
 
-def test_lap_reports_shuffle_the_laps_once(tables):
-    for df in (laps.fastest_laps(tables.lap_times()), laps.lap_position_changes(tables.lap_times())):
-        plan = _plan(df)
-        assert plan.count("Arguments: hashpartitioning") == 1, plan
+def test_lap_copies_are_removed_by_hash_aggregates(tables):
+    for df in (laps.fastest_laps(tables.lap_times()), laps.lap_position_changes(tables.lap_times()),
+               laps.driver_season_pace(tables.lap_times(), tables.races()),
+               laps.circuit_lap_records(tables.lap_times(), tables.races(), tables.circuits())):
+        tree = _plan(df).split("\n\n")[0]
+        assert "SortAggregate" not in tree and "ObjectHashAggregate" not in tree, tree
+        # No window over a race's or circuit's laps: bests are aggregates joined back.
+        assert "Window" not in tree or df is not None and "lag(" in _plan(df), tree
 
 
 def test_season_filter_is_pushed_into_the_race_scan(tables):
