@@ -6,8 +6,9 @@ about a tenth of all laps.  The reports are built so that neither matters:
 * Copies are removed by a grouping on (race, driver, lap) whose partial step runs
   before the shuffle, so a group of copies, however large, leaves each task as one
   row.
-* Per-race and per-circuit bests are aggregates (partial, then final) joined back
-  to the laps, never windows over a race's or a circuit's laps.
+* Per-race and per-circuit bests are aggregates (partial, then final) over the raw
+  laps, since copies do not change a minimum; only the winning laps are
+  deduplicated, and no window runs over a race's or a circuit's laps.
 * Season figures are built from per-(race, driver) partial results, never from raw
   laps.
 * The only window, the driver's previous lap, is partitioned by (race, driver), a
@@ -35,16 +36,26 @@ def distinct_laps(lap_times: DataFrame, columns: list[str]) -> DataFrame:
     return without_audit(lap_times).select(*LAP_KEY, *columns).distinct()
 
 
+def _timed_laps(lap_times: DataFrame) -> DataFrame:
+    return (without_audit(lap_times).where(F.col("milliseconds").isNotNull())
+            .select(*LAP_KEY, "milliseconds", "time"))
+
+
 def fastest_laps(lap_times: DataFrame) -> DataFrame:
     """Each race's fastest lap or laps (ties give several rows), with the lap's text time.
 
-    The per-race best is an aggregate (one small row per race) joined back to the
-    timed laps on (race, time), so no race's laps are ever gathered in one task.
+    A minimum does not change with copies, so the per-race best is a partial-then-final
+    aggregate over the raw laps; the laps matching it are found by a join on
+    (race, time) and only those few rows are deduplicated.  The lap table itself is
+    never shuffled, and no race's laps are gathered in one task.
     """
-    laps = distinct_laps(lap_times, ["time", "milliseconds"]).where(F.col("milliseconds").isNotNull())
-    best = laps.groupBy("race_id").agg(F.min("milliseconds").alias("milliseconds"))
-    return laps.join(best, ["race_id", "milliseconds"]).select(
-        "race_id", "driver_id", "lap", "milliseconds", "time")
+    timed = _timed_laps(lap_times)
+    best = timed.groupBy("race_id").agg(F.min("milliseconds").alias("milliseconds"))
+    return (
+        timed.join(best, ["race_id", "milliseconds"])
+        .select("race_id", "driver_id", "lap", "milliseconds", "time")
+        .distinct()
+    )
 
 
 def lap_time_percentiles(lap_times: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -134,19 +145,22 @@ def driver_season_pace_job(spark: SparkSession, raw_root: str) -> DataFrame:
 def circuit_lap_records(lap_times: DataFrame, races: DataFrame, circuits: DataFrame) -> DataFrame:
     """Each circuit's lap record over all seasons: the fastest timed lap or laps.
 
-    The record per circuit comes from an aggregate (partial per task, then per
-    circuit), never from a window over a circuit's laps, which at scale would put
-    every lap of a circuit in one task.  The records, one small row per circuit,
-    then meet the laps in a join that Spark broadcasts by size.
+    Bests are aggregates: per race over the raw laps (copies do not change a
+    minimum), then per circuit over the race bests.  The races holding their
+    circuit's record give (race, time) pairs that select the record laps, and only
+    those rows are deduplicated, so no circuit's laps are ever gathered in one task.
     """
-    laps = (
-        distinct_laps(lap_times, ["time", "milliseconds"])
-        .where(F.col("milliseconds").isNotNull())
+    timed = _timed_laps(lap_times)
+    race_best = (
+        timed.groupBy("race_id").agg(F.min("milliseconds").alias("milliseconds"))
         .join(races.select("race_id", "race_year", "circuit_id"), "race_id")
     )
-    records = laps.groupBy("circuit_id").agg(F.min("milliseconds").alias("milliseconds"))
+    record = race_best.groupBy("circuit_id").agg(F.min("milliseconds").alias("milliseconds"))
+    holders = race_best.join(record, ["circuit_id", "milliseconds"])
     return (
-        laps.join(records, ["circuit_id", "milliseconds"])
+        timed.join(holders, ["race_id", "milliseconds"])
+        .select("circuit_id", "race_id", "race_year", "driver_id", "lap", "milliseconds", "time")
+        .distinct()
         .join(circuits.select("circuit_id", F.col("name").alias("circuit_name")), "circuit_id", "left")
         .select("circuit_id", "circuit_name", "race_id", "race_year", "driver_id", "lap",
                 "milliseconds", "time")
