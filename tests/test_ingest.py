@@ -9,7 +9,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from pitwall.plans import ingest, layers
 from pitwall.plans.tables import RacingTables
@@ -143,3 +142,22 @@ def test_raw_tables_over_csv_files_left_in_place(spark, tiny, tmp_folder):
     # The raw table reads \\N as NULL; once cleaned, both give the same processed rows.
     via_table = ingest_rows(spark.table(lay.table("raw", "results")), SPECS["results"])
     assert bag(via_table.drop("ingestion_date").collect()) == bag(t.results().drop("ingestion_date").collect())
+
+
+def test_catalog_view_and_current_database_restored(spark, tiny):
+    from pitwall.plans import marts
+    from pitwall.sources.catalog import overwrite_table, using_database
+
+    lay = Layers.fresh(spark, "test-views").create(spark)
+    t = RacingTables(spark, tiny)
+    table = lay.table("presentation", "calculated_race_results")
+    overwrite_table(marts.calculated_race_results(t.results(), t.drivers(), t.constructors(), t.races()), table)
+    before = spark.catalog.currentDatabase()
+    with using_database(spark, lay.presentation):
+        view = layers.catalog_ranked_drivers(spark, table, "ranked_drivers_view")
+        assert spark.catalog.currentDatabase() == lay.presentation
+    assert spark.catalog.currentDatabase() == before
+    shared = layers.publish_ranked_drivers(spark, table, "ranked_drivers_test")
+    assert bag(view.collect()) == bag(shared.select(*view.columns).collect())
+    tables = {(r[0], r[1]) for r in layers.layer_tables(spark, lay).collect()}
+    assert ("presentation", "calculated_race_results") in tables
