@@ -1,0 +1,3 @@
+-- Scored results of the drivers ranked ten or better all-time.
+SELECT * FROM {{calculated_race_results}} AS s
+WHERE driver_name IN (SELECT driver_name FROM {{ranked_drivers}} AS r WHERE driver_rank <= 10)

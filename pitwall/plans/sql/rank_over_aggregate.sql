@@ -1,0 +1,2 @@
+-- All-time dominant teams with their rank by average score.
+SELECT * FROM {{ranked_teams}} AS r

@@ -1,0 +1,2 @@
+-- Driver names ranked ten or better all-time, ties included.
+SELECT driver_name, driver_rank FROM {{ranked_drivers}} AS r WHERE driver_rank <= 10

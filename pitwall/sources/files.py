@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pitwall.functions.columns import MISSING_TOKEN
 from pitwall.sources.specs import DatasetSpec
@@ -44,7 +45,12 @@ def csv_scan_untyped(spark: SparkSession, path: str, header: bool = True) -> Dat
             .csv(path, header=header, inferSchema=False))
 
 
-def csv_scan(spark: SparkSession, path: str, schema: str, header: bool = True,
+def struct_schema(ddl: str) -> StructType:
+    """A DDL column list as a ``StructType``."""
+    return StructType.fromDDL(ddl)
+
+
+def csv_scan(spark: SparkSession, path: str, schema: str | StructType, header: bool = True,
              multiline: bool = False, **options: str) -> DataFrame:
     """A CSV file or folder under a fixed schema, bound by position.
 

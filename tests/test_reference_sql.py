@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from pitwall.plans import analysis, changefeed, incremental, laps, layers, marts, reports
+from pitwall.plans import analysis, changefeed, incremental, laps, layers, marts, reports, steps
 from pitwall.plans.reference import reference_sql
 from pitwall.streaming import change_apply, standings
 from pitwall.plans import ingest
@@ -70,6 +70,32 @@ JOBS = {
     "championship_progression": marts.championship_progression_job,
     "circuit_lap_records": laps.circuit_lap_records_job,
     "create_table_as_select": marts.create_table_as_select_job,
+    "select_columns": steps.select_columns,
+    "select_alias": steps.select_alias,
+    "rename_columns": steps.rename_columns,
+    "drop_columns": steps.drop_columns,
+    "derive_column": steps.derive_column,
+    "filter_equals": steps.filter_equals,
+    "filter_at_most": steps.filter_at_most,
+    "filter_between": steps.filter_between,
+    "join_inner": steps.join_inner,
+    "join_semi_in": steps.join_semi_in,
+    "agg_sum": steps.agg_sum,
+    "agg_count_if": steps.agg_count_if,
+    "agg_count": steps.agg_count,
+    "agg_avg": steps.agg_avg,
+    "agg_multi_key": steps.agg_multi_key,
+    "agg_having": steps.agg_having,
+    "rank_partitioned": steps.rank_partitioned,
+    "rank_over_aggregate": steps.rank_over_aggregate,
+    "top_k_with_ties": steps.top_k_with_ties_job,
+    "fn_concat": steps.fn_concat,
+    "fn_current_timestamp": steps.fn_current_timestamp,
+    "fn_when": steps.fn_when,
+    "fn_position_score": steps.fn_position_score,
+    "table_overwrite": steps.table_overwrite,
+    "table_scan": steps.table_scan,
+    "parquet_sink": steps.parquet_sink,
 }
 
 SLOW = {"layer_databases": layers.layer_databases_job}
