@@ -37,7 +37,8 @@ def replace_partitions(batch: DataFrame, path: str, partition_by: tuple[str, ...
      .partitionBy(*partition_by).parquet(path))
 
 
-def replace_seasons(spark: SparkSession, table: str, fresh: DataFrame, seasons: list[int]) -> DataFrame:
+def replace_seasons(spark: SparkSession, table: str, fresh: DataFrame, seasons: list[int],
+                    column: str = SEASON) -> DataFrame:
     """Replace the given seasons of a season-partitioned catalog table with ``fresh`` rows.
 
     Seasons present in ``fresh`` are overwritten in place; touched seasons that
@@ -57,11 +58,11 @@ def replace_seasons(spark: SparkSession, table: str, fresh: DataFrame, seasons:
             fresh.write.insertInto(table, overwrite=True)
         finally:
             spark.conf.set(key, previous)
-        kept = {r[0] for r in fresh.select(SEASON).distinct().collect()}
+        kept = {r[0] for r in fresh.select(column).distinct().collect()}
     finally:
         fresh.unpersist()
     for season in sorted(set(seasons) - kept):
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({SEASON}={int(season)})")
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({column}={int(season)})")
     return spark.table(table)
 
 
@@ -156,63 +157,88 @@ def standings_as_of_time_job(spark: SparkSession, raw_root: str, at: str = AS_OF
 
 STATE_COLUMNS = ["result_id", "race_id", "driver_id", "constructor_id", "position",
                  "position_text", "points", "last_version"]
+# The results state is partitioned by the season of each result's race; a result
+# whose race is unknown sits in this season.
+STATE_SEASON = "season"
+UNKNOWN_SEASON = -1
 
 
 @dataclass
 class WeeklyRefresh:
     """The scheduled weekly run, resumable after a stop.
 
-    State lives under ``state_dir``: one results folder per committed version and a
-    commit record per version, written after its folder.  A run for a file date
-    applies every batch after the last committed version up to that week's version,
-    in version order (the latest change of each result wins; a delete removes it),
-    writes the new state to a new folder and then commits.  A run that dies before
-    committing is simply repeated; a week with no batch commits nothing.
+    The results state is a catalog table partitioned by season, and the commit
+    record of each applied version is a folder under ``commits``.  A run for a file
+    date applies every batch after the last committed version up to that week's
+    version, in version order (the latest change of each result wins; a delete
+    removes it).  It rewrites only the seasons those batches touch, before and after
+    each change, so a week costs the size of its seasons, not of the table; then it
+    commits.  Applying a batch is idempotent, so a run that dies before committing
+    is simply repeated; a week with no batch commits nothing.
     """
 
     spark: SparkSession
-    state_dir: str
-
-    def _commits_path(self) -> str:
-        return f"{self.state_dir}/commits"
+    table: str
+    commits: str
+    races: DataFrame
 
     def last_committed(self) -> int | None:
         try:
-            row = parquet_scan(self.spark, self._commits_path()).agg(F.max("version")).first()
+            row = parquet_scan(self.spark, self.commits).agg(F.max("version")).first()
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
                 return None
             raise
         return None if row is None else row[0]
 
-    def state(self, base: DataFrame) -> DataFrame:
-        """The results as of the last commit, or ``base`` (with no last version) before any."""
-        last = self.last_committed()
-        if last is None:
-            return base.select(*STATE_COLUMNS[:-1]).withColumn("last_version", F.lit(None).cast("bigint"))
-        return parquet_scan(self.spark, f"{self.state_dir}/results/version={last}")
+    def state(self) -> DataFrame:
+        """The results as of the last applied batch."""
+        return self.spark.table(self.table).select(*STATE_COLUMNS)
+
+    def _with_season(self, df: DataFrame) -> DataFrame:
+        seasons = self.races.select("race_id", F.col(SEASON).alias(STATE_SEASON))
+        return (df.join(seasons, "race_id", "left")
+                .withColumn(STATE_SEASON, F.coalesce(STATE_SEASON, F.lit(UNKNOWN_SEASON))))
+
+    def _initialise(self, base: DataFrame) -> None:
+        start = base.select(*STATE_COLUMNS[:-1]).withColumn("last_version", F.lit(None).cast("bigint"))
+        overwrite_table(self._with_season(start).select(*STATE_COLUMNS, STATE_SEASON), self.table,
+                        partition_by=(STATE_SEASON,))
+
+    def _touched(self, state: DataFrame, pending: DataFrame) -> list[int]:
+        after = self._with_season(pending.select("result_id", "race_id")).select(STATE_SEASON)
+        prior = (state.join(pending.select("result_id").distinct(), "result_id", "left_semi")
+                 .select(STATE_SEASON))
+        return [r[0] for r in after.unionByName(prior).distinct().collect()]
 
     def run(self, file_date: date | str, base: DataFrame, changes: DataFrame,
             standings_table: str | None = None, tables: RacingTables | None = None) -> int | None:
-        """Apply the batches due by ``file_date``; returns the committed version, if any."""
+        """Apply the batches due by ``file_date``; returns the committed version, if any.
+
+        Before the first commit the state is ``base``; it is (re)written from it, which
+        also repairs a first run that stopped partway.
+        """
         upto = version_of_file_date(file_date)
         last = self.last_committed()
+        if last is None:
+            self._initialise(base)
         pending = changes.where(F.col("version") <= F.lit(upto))
         if last is not None:
             pending = pending.where(F.col("version") > F.lit(last))
         newest = pending.agg(F.max("version")).first()[0]
         if newest is None:
             return None
-        before = self.state(base)
-        path = f"{self.state_dir}/results/version={newest}"
-        write_parquet(apply_changes(before, pending), path)
+        state = self.spark.table(self.table)
+        seasons = self._touched(state, pending)
+        before = state.where(F.col(STATE_SEASON).isin(seasons)).select(*STATE_COLUMNS)
+        fresh = self._with_season(apply_changes(before, pending)).select(*STATE_COLUMNS, STATE_SEASON)
+        replace_seasons(self.spark, self.table, fresh, seasons, column=STATE_SEASON)
         if standings_table is not None and tables is not None:
-            seasons = touched_seasons(before, pending, tables.races())
-            refresh_standings(self.spark, standings_table, parquet_scan(self.spark, path),
-                              seasons, tables)
+            known = [s for s in seasons if s != UNKNOWN_SEASON]
+            refresh_standings(self.spark, standings_table, self.state(), known, tables)
         record = self.spark.createDataFrame(
             [(str(file_date), week_close_of_version(newest))], "file_date STRING, closed_at TIMESTAMP_NTZ")
-        record.write.mode("overwrite").parquet(f"{self._commits_path()}/version={newest}")
+        record.write.mode("overwrite").parquet(f"{self.commits}/version={newest}")
         return newest
 
 
@@ -252,13 +278,15 @@ def weekly_refresh_job(spark: SparkSession, raw_root: str) -> DataFrame:
     standings_table = layers.table("presentation", "driver_standings")
     overwrite_table(standings_from_snapshot(_results_snapshot(base), t), standings_table,
                     partition_by=(SEASON,), clustered=True)
-    refresh = WeeklyRefresh(spark, scratch_path(spark, "weekly-refresh"))
+    state_table = layers.table("processed", "weekly_results")
+    commits = scratch_path(spark, "weekly-commits")
+    refresh = WeeklyRefresh(spark, state_table, commits, t.races())
     refresh.run(week_close_of_version(bounds["mid"]).date(), base, changes, standings_table, t)
     idle_week = week_close_of_version(bounds["top"] + 1).date()
-    restarted = WeeklyRefresh(spark, refresh.state_dir)
+    restarted = WeeklyRefresh(spark, state_table, commits, t.races())
     restarted.run(week_close_of_version(bounds["top"]).date(), base, changes, standings_table, t)
     restarted.run(idle_week, base, changes, standings_table, t)
-    return restarted.state(base).select(*STATE_COLUMNS)
+    return restarted.state()
 
 
 def _results_snapshot(results: DataFrame) -> DataFrame:
