@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import position_score
 from pitwall.operators.ranking import rank_within
+from pitwall.operators.running import running_total
 from pitwall.plans.tables import RacingTables
 from pitwall.session import audit_time
 from pitwall.sources.catalog import Layers, create_table_as_select, overwrite_table, using_database
@@ -244,9 +245,10 @@ def championship_progression(results: DataFrame, raw_races: DataFrame) -> DataFr
     """Each driver's points race by race through a season, with the running total.
 
     One row per season, race and driver id over distinct results whose race exists;
-    races are taken in date order (race id breaks ties).  The running total is a
-    window over one driver's races in one season, so its size is bounded by the
-    season's races.
+    races are taken in date order (race id breaks ties).  Races per season grow with
+    the data and one driver enters almost all of them, so the running total is a
+    distributed prefix sum (``running_total``) rather than one window per driver and
+    season.
     """
     per_race = (
         results.dropDuplicates(["result_id"])
@@ -255,10 +257,10 @@ def championship_progression(results: DataFrame, raw_races: DataFrame) -> DataFr
         .join(raw_races.select(F.col("raceId").alias("race_id"), F.col("year").alias("race_year"),
                                F.col("date").alias("race_date")), "race_id")
     )
-    w = (Window.partitionBy("race_year", "driver_id").orderBy("race_date", "race_id")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return per_race.select("race_year", "race_id", "race_date", "driver_id", "points",
-                           F.sum("points").over(w).alias("cumulative_points"))
+    totals = running_total(per_race, ["race_year", "driver_id"], ["race_date", "race_id"],
+                           "points", "cumulative_points")
+    return totals.select("race_year", "race_id", "race_date", "driver_id", "points",
+                         "cumulative_points")
 
 
 def championship_progression_job(spark: SparkSession, raw_root: str) -> DataFrame:
