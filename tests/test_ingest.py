@@ -161,3 +161,13 @@ def test_catalog_view_and_current_database_restored(spark, tiny):
     assert bag(view.collect()) == bag(shared.select(*view.columns).collect())
     tables = {(r[0], r[1]) for r in layers.layer_tables(spark, lay).collect()}
     assert ("presentation", "calculated_race_results") in tables
+
+
+def test_create_table_as_select_replaces_on_rerun(spark, tiny):
+    from pitwall.plans import marts
+
+    lay = Layers.fresh(spark, "test-ctas").create(spark)
+    t = RacingTables(spark, tiny)
+    first = marts.scored_results_table(spark, t, lay).collect()
+    second = marts.scored_results_table(spark, t, lay).collect()
+    assert bag(first) == bag(second) and len(first) > 0
