@@ -21,7 +21,7 @@ from pitwall.plans.changefeed import HORIZON_VERSION, AS_OF_TIME, deduplicate_re
 from pitwall.plans.tables import RacingTables
 from pitwall.session import run_started_at, scratch_path
 from pitwall.sources.catalog import Layers, overwrite_table
-from pitwall.sources.files import parquet_scan, write_parquet
+from pitwall.sources.files import cluster_for_write, parquet_scan, write_parquet
 
 SEASON = "race_year"
 
@@ -32,24 +32,27 @@ def replace_partitions(batch: DataFrame, path: str, partition_by: tuple[str, ...
     Partitions the batch has no rows for are left as they are; loading the same batch
     again gives the same table.
     """
-    (batch.repartition(*partition_by).write.mode("overwrite")
+    (cluster_for_write(batch, partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
 def replace_seasons(spark: SparkSession, table: str, fresh: DataFrame, seasons: list[int],
-                    column: str = SEASON) -> DataFrame:
+                    column: str = SEASON, clustered: bool = False) -> DataFrame:
     """Replace the given seasons of a season-partitioned catalog table with ``fresh`` rows.
 
     Seasons present in ``fresh`` are overwritten in place; touched seasons that
     ``fresh`` leaves empty are dropped.  Other seasons are not read or rewritten.
+    ``clustered`` says the rows already arrive partitioned by the season column.
     """
     columns = spark.table(table).columns
     if not seasons:
         return spark.table(table)
-    # The fresh rows come from a window over the season, so they arrive clustered by it.
-    # They are read twice (written, then their seasons listed): keep them.
-    fresh = fresh.select(*columns).persist()
+    fresh = fresh.select(*columns)
+    if not clustered:
+        fresh = cluster_for_write(fresh, (column,))
+    # The fresh rows are read twice (written, then their seasons listed): keep them.
+    fresh = fresh.persist()
     try:
         key = "spark.sql.sources.partitionOverwriteMode"
         previous = spark.conf.get(key)
@@ -106,7 +109,9 @@ def refresh_standings(spark: SparkSession, table: str, current: DataFrame, seaso
         return spark.table(table)
     in_seasons = tables.races().where(F.col(SEASON).isin(seasons)).select("race_id")
     scoped = current.join(in_seasons, "race_id", "left_semi")
-    return replace_seasons(spark, table, standings_from_snapshot(scoped, tables), seasons)
+    # Standings come from a window over the season, so they arrive clustered by it.
+    return replace_seasons(spark, table, standings_from_snapshot(scoped, tables), seasons,
+                           clustered=True)
 
 
 def incremental_partition_load(target: DataFrame, batch: DataFrame, path: str) -> DataFrame:

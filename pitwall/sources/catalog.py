@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.session import scratch_path, unique_name
-from pitwall.sources.files import _cluster_for_write
+from pitwall.sources.files import cluster_for_write
 
 TABLE_FORMAT = "parquet"
 
@@ -77,16 +77,16 @@ def using_database(spark: SparkSession, name: str) -> Iterator[None]:
 
 
 def overwrite_table(df: DataFrame, name: str, partition_by: tuple[str, ...] | list[str] = (),
-                    fmt: str = TABLE_FORMAT, files_per_partition: int = 1,
-                    spread_by: tuple[str, ...] | list[str] = (), clustered: bool = False) -> DataFrame:
+                    fmt: str = TABLE_FORMAT, clustered: bool = False) -> DataFrame:
     """Full refresh of a managed table; returns the table as stored.
 
     With ``partition_by`` the table gets one folder per value, and rows are first
-    clustered by those columns so each folder receives few files.  Pass
-    ``clustered=True`` when the rows already arrive hash-partitioned by those columns
-    (for example from a window over them), which saves that shuffle.
+    rebalanced by those columns so each folder receives few, evenly sized files.
+    Pass ``clustered=True`` when the rows already arrive hash-partitioned by those
+    columns (for example from a window over them, on rows bounded by the number of
+    drivers or teams), which saves that shuffle.
     """
-    out = df if clustered else _cluster_for_write(df, partition_by, files_per_partition, spread_by)
+    out = df if clustered else cluster_for_write(df, partition_by)
     writer = out.write.format(fmt).mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

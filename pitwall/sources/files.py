@@ -97,29 +97,25 @@ def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwr
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] | list[str] = (),
-                  mode: str = "overwrite", files_per_partition: int = 1,
-                  spread_by: tuple[str, ...] | list[str] = ()) -> None:
-    """Write a Parquet folder, with one subfolder per value of ``partition_by``.
-
-    Rows are first shuffled by the partition columns so each value is written by
-    ``files_per_partition`` tasks, spread by a hash of ``spread_by``: few files per
-    folder on small data, and no single task holding a whole large season at scale.
-    """
-    writer_df = _cluster_for_write(df, partition_by, files_per_partition, spread_by)
-    writer = writer_df.write.mode(mode)
+                  mode: str = "overwrite") -> None:
+    """Write a Parquet folder, with one subfolder per value of ``partition_by``."""
+    writer = cluster_for_write(df, partition_by).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
-def _cluster_for_write(df: DataFrame, partition_by, files_per_partition: int, spread_by) -> DataFrame:
+def cluster_for_write(df: DataFrame, partition_by: tuple[str, ...] | list[str]) -> DataFrame:
+    """Rows arranged for a write with one folder per value of ``partition_by``.
+
+    The ``rebalance`` hint clusters rows by those columns and lets adaptive execution
+    size the write tasks: a large value (a season late in the data) is split over
+    several tasks and small ones are merged, so folders get few files and no task
+    holds a whole large season.
+    """
     if not partition_by:
         return df
-    cols = [F.col(c) for c in partition_by]
-    if files_per_partition > 1:
-        basis = [F.col(c) for c in spread_by] or [F.col(c) for c in df.columns]
-        cols.append(F.pmod(F.xxhash64(*basis), F.lit(files_per_partition)))
-    return df.repartition(*cols)
+    return df.hint("rebalance", *partition_by)
 
 
 # Drivers delivered as JSON: the raw fields at top level and the name as an object.
