@@ -171,3 +171,11 @@ def test_create_table_as_select_replaces_on_rerun(spark, tiny):
     first = marts.scored_results_table(spark, t, lay).collect()
     second = marts.scored_results_table(spark, t, lay).collect()
     assert bag(first) == bag(second) and len(first) > 0
+
+
+def test_results_can_be_partitioned_by_race_on_request(spark, tiny):
+    lay = Layers.fresh(spark, "test-by-race").create(spark)
+    df = ingest.ingest_dataset(spark, tiny, "results", lay, partition_by=("race_id",))
+    assert df.columns[-1] == "race_id"
+    direct = RacingTables(spark, tiny).results().drop("ingestion_date")
+    assert bag(df.select(*direct.columns).collect()) == bag(direct.collect())
