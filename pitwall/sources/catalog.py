@@ -137,6 +137,11 @@ def describe_columns(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame(rows, "ordinal INT, col_name STRING, data_type STRING")
 
 
+def describe_database(spark: SparkSession, name: str) -> DataFrame:
+    """A database's properties (name, location, ...) as (info_name, info_value) rows."""
+    return spark.sql(f"DESCRIBE DATABASE EXTENDED {_quote(name)}")
+
+
 def list_tables(spark: SparkSession, database: str) -> DataFrame:
     """The table names a database holds."""
     return (

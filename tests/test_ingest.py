@@ -179,3 +179,12 @@ def test_results_can_be_partitioned_by_race_on_request(spark, tiny):
     assert df.columns[-1] == "race_id"
     direct = RacingTables(spark, tiny).results().drop("ingestion_date")
     assert bag(df.select(*direct.columns).collect()) == bag(direct.collect())
+
+
+def test_describe_database_reports_its_location(spark):
+    from pitwall.sources.catalog import describe_database
+
+    lay = Layers.fresh(spark, "test-describe-db").create(spark)
+    info = {r[0]: r[1] for r in describe_database(spark, lay.processed).collect()}
+    assert info["Namespace Name"] == lay.processed
+    assert info["Location"].rstrip("/").endswith("processed")
