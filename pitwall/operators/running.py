@@ -59,3 +59,34 @@ def running_total(df: DataFrame, keys: list[str], order: list[str], value: str,
 
 def _zero_like(df: DataFrame, value: str) -> Column:
     return F.lit(0).cast(df.schema[value].dataType)
+
+
+def previous_in_order(df: DataFrame, keys: list[str], order: str, value: str, name: str,
+                      block: int = 1024, summary_source: DataFrame | None = None) -> DataFrame:
+    """``df`` with ``name``: ``value`` on the previous row of the same key in ``order``.
+
+    ``order`` is an integer column with distinct values per key.  Rows are cut into
+    blocks of ``block`` consecutive order values, so a ``lag`` runs within groups of
+    at most ``block`` rows whatever the size of a key; the first row of a block takes
+    the value of the last row of the key's nearest earlier block, found from one
+    summary row per block.  The first row of a key gets NULL.
+
+    ``summary_source`` may give the same rows with identical copies left in (for
+    example before deduplication): the per-block summary does not change with copies,
+    and its partial aggregate then reads those rows directly, reducing them a
+    thousandfold before any shuffle instead of waiting for ``df``'s own shuffle.
+    """
+    blocked = df.withColumn("__block", F.floor(F.col(order) / F.lit(block)))
+    within = Window.partitionBy(*keys, "__block").orderBy(order)
+    rows = blocked.withColumn("__prev", F.lag(value).over(within)).withColumn(
+        "__first", F.row_number().over(within) == 1)
+    source = blocked if summary_source is None else summary_source.withColumn(
+        "__block", F.floor(F.col(order) / F.lit(block)))
+    last = source.groupBy(*keys, "__block").agg(F.max_by(value, order).alias("__last"))
+    carry = last.withColumn(
+        "__carry", F.lag("__last").over(Window.partitionBy(*keys).orderBy("__block"))
+    ).select(*keys, "__block", "__carry")
+    joined = rows.join(carry, [*keys, "__block"])
+    return joined.withColumn(
+        name, F.when(F.col("__first"), F.col("__carry")).otherwise(F.col("__prev"))
+    ).drop("__block", "__prev", "__first", "__carry")

@@ -11,15 +11,16 @@ about a tenth of all laps.  The reports are built so that neither matters:
   deduplicated, and no window runs over a race's or a circuit's laps.
 * Season figures are built from per-(race, driver) partial results, never from raw
   laps.
-* The only window, the driver's previous lap, is partitioned by (race, driver), a
-  group no bigger than one driver's laps in one race once copies are gone.
+* The driver's previous lap is found within blocks of laps plus a carry from the
+  previous block, so no window group exceeds a block.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.operators.running import previous_in_order
 from pitwall.plans.tables import RacingTables, without_audit
 
 LAP_KEY = ["race_id", "driver_id", "lap"]
@@ -77,19 +78,21 @@ def lap_position_changes(lap_times: DataFrame) -> DataFrame:
     """Per race and driver: first and last lap, positions on them, and laps that gained places.
 
     A lap gains when its position is smaller than on the driver's preceding lap; the
-    first lap and laps where either position is NULL do not count.
+    first lap and laps where either position is NULL do not count.  The preceding
+    lap is found block by block (``previous_in_order``), so even a very long lap
+    sequence is never sorted in one task.
     """
     laps = distinct_laps(lap_times, ["position"])
-    prev = F.lag("position").over(Window.partitionBy("race_id", "driver_id").orderBy("lap"))
     return (
-        laps.withColumn("__prev", prev)
+        previous_in_order(laps, ["race_id", "driver_id"], "lap", "position", "previous_position",
+                          summary_source=without_audit(lap_times))
         .groupBy("race_id", "driver_id")
         .agg(
             F.min("lap").alias("first_lap"),
             F.max("lap").alias("last_lap"),
             F.min_by("position", "lap").alias("start_position"),
             F.max_by("position", "lap").alias("end_position"),
-            F.count_if(F.col("position") < F.col("__prev")).alias("gains"),
+            F.count_if(F.col("position") < F.col("previous_position")).alias("gains"),
         )
     )
 

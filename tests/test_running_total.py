@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import itertools
 
-from pitwall.operators.running import running_total
+from pitwall.operators.running import previous_in_order, running_total
 
 
 def test_running_total_matches_cumulative_sums(spark):
@@ -23,3 +23,18 @@ def test_running_total_matches_cumulative_sums(spark):
             want[(key, step)] = acc
     assert got.keys() == want.keys()
     assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
+
+
+def test_previous_in_order_crosses_blocks_and_gaps(spark):
+    # Made-up laps: a long run, gaps, a lap alone in its block and NULL values.
+    laps = [("a", n, n % 5 if n % 17 else None) for n in range(1, 300)]
+    laps += [("a", 1000, 3), ("a", 5000, 1), ("b", 7, 2), ("b", 9, None), ("b", 64, 4)]
+    df = spark.createDataFrame(laps, "key STRING, lap INT, pos INT")
+    got = {(r["key"], r["lap"]): r["prev"]
+           for r in previous_in_order(df, ["key"], "lap", "pos", "prev", block=16).collect()}
+    want = {}
+    for key in ("a", "b"):
+        seq = sorted((lap, pos) for k, lap, pos in laps if k == key)
+        for i, (lap, _) in enumerate(seq):
+            want[(key, lap)] = seq[i - 1][1] if i else None
+    assert got == want
