@@ -62,3 +62,16 @@ def test_standings_stream_equals_batch_standings(spark, tiny, tmp_folder):
     got = standings.read_standings(spark, target)
     rr = marts.race_results(t.results(), t.races(), t.circuits(), t.drivers(), t.constructors())
     assert bag(got.collect()) == bag(marts.constructor_standings(rr).collect())
+
+
+def test_compacting_the_keyed_table_keeps_its_rows(spark, tiny, tmp_folder):
+    feed = spark.read.schema(RESULT_CHANGES_SCHEMA).parquet(f"{tiny}/result_changes.parquet")
+    source = f"{tmp_folder}/changes"
+    for i, part in enumerate(feed.randomSplit([0.5, 0.5], seed=11)):
+        part.write.parquet(f"{source}/{i}")
+    target, ck = f"{tmp_folder}/table", f"{tmp_folder}/ck"
+    change_apply.apply_change_stream(spark, f"{source}/*/*.parquet", target, ck, max_files_per_trigger=1)
+    before = change_apply.read_applied(spark, target)
+    change_apply.compact(spark, target, f"{tmp_folder}/compacted")
+    after = change_apply.read_applied(spark, f"{tmp_folder}/compacted")
+    assert bag(before.collect()) == bag(after.collect())
