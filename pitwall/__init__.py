@@ -11,7 +11,7 @@ Layout:
 
 * ``sources``   dataset specs, file readers and writers, catalog helpers
 * ``functions`` column expressions shared by the jobs
-* ``operators`` keyed-table and ranking operators on DataFrames
+* ``operators`` deduplication, ranking, running totals and keyed change-feed operators
 * ``plans``     the jobs: ingestion, reporting marts, analysis, lap and pit reports,
                 change-feed and incremental jobs
 * ``streaming`` Structured Streaming jobs
