@@ -20,7 +20,7 @@ from pitwall.plans import marts
 from pitwall.plans.changefeed import HORIZON_VERSION, AS_OF_TIME, deduplicate_results
 from pitwall.plans.tables import RacingTables
 from pitwall.session import run_started_at, scratch_path
-from pitwall.sources.catalog import Layers, overwrite_table
+from pitwall.sources.catalog import Layers, overwrite_table, replaces_partitions_only
 from pitwall.sources.files import cluster_for_write, parquet_scan, write_parquet
 
 SEASON = "race_year"
@@ -43,24 +43,22 @@ def replace_seasons(spark: SparkSession, table: str, fresh: DataFrame, seasons:
 
     Seasons present in ``fresh`` are overwritten in place; touched seasons that
     ``fresh`` leaves empty are dropped.  Other seasons are not read or rewritten.
-    ``clustered`` says the rows already arrive partitioned by the season column.
+    ``clustered`` says the rows already arrive partitioned by the season column.  The
+    table must replace only the partitions an insert writes, as partitioned tables
+    made by ``overwrite_table`` do; the session's settings are left alone.
     """
     columns = spark.table(table).columns
     if not seasons:
         return spark.table(table)
+    if not replaces_partitions_only(spark, table):
+        raise ValueError(f"{table} would be replaced whole by an insert-overwrite")
     fresh = fresh.select(*columns)
     if not clustered:
         fresh = cluster_for_write(fresh, (column,))
     # The fresh rows are read twice (written, then their seasons listed): keep them.
     fresh = fresh.persist()
     try:
-        key = "spark.sql.sources.partitionOverwriteMode"
-        previous = spark.conf.get(key)
-        spark.conf.set(key, "dynamic")
-        try:
-            fresh.write.insertInto(table, overwrite=True)
-        finally:
-            spark.conf.set(key, previous)
+        fresh.write.insertInto(table, overwrite=True)
         kept = {r[0] for r in fresh.select(column).distinct().collect()}
     finally:
         fresh.unpersist()

@@ -17,6 +17,7 @@ from pitwall.session import scratch_path, unique_name
 from pitwall.sources.files import cluster_for_write
 
 TABLE_FORMAT = "parquet"
+PARTITION_OVERWRITE = "partitionOverwriteMode"
 
 
 def _quote(name: str) -> str:
@@ -89,11 +90,20 @@ def overwrite_table(df: DataFrame, name: str, partition_by: tuple[str, ...] | li
     out = df if clustered else cluster_for_write(df, partition_by)
     writer = out.write.format(fmt).mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        # Stored with the table: a later insert-overwrite replaces only the partitions
+        # it writes (this full refresh still replaces the whole table).
+        writer = writer.partitionBy(*partition_by).option(PARTITION_OVERWRITE, "dynamic")
     writer.saveAsTable(name)
     return df.sparkSession.table(name)
 
 
+def replaces_partitions_only(spark: SparkSession, name: str) -> bool:
+    """Whether an insert-overwrite into the table replaces only the partitions it writes."""
+    info = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").collect()
+    props = " ".join(str(r[1]) for r in info if r[0] == "Storage Properties")
+    return f"{PARTITION_OVERWRITE}=dynamic" in props
+
+
 def create_table_as_select(spark: SparkSession, name: str, query: str,
                            fmt: str = TABLE_FORMAT) -> DataFrame:
     """Materialise a SQL query as a table, replacing the table if it exists."""

@@ -1,0 +1,35 @@
+"""Season replacement touches only the given seasons and never the session's settings.
+
+Rows are made up for the test.
+"""
+
+from __future__ import annotations
+
+import pytest
+
+from pitwall.plans.incremental import replace_seasons
+from pitwall.sources.catalog import Layers, overwrite_table
+
+from helpers import bag
+
+
+def test_replace_seasons_keeps_other_seasons_and_drops_emptied_ones(spark):
+    lay = Layers.fresh(spark, "test-replace").create(spark)
+    table = lay.table("presentation", "standings")
+    start = spark.createDataFrame([(2001, "a", 1.0), (2002, "b", 2.0), (2003, "c", 3.0)],
+                                  "race_year INT, name STRING, points DOUBLE")
+    overwrite_table(start, table, partition_by=("race_year",))
+    fresh = spark.createDataFrame([(2002, "z", 9.0)], "race_year INT, name STRING, points DOUBLE")
+    mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    got = replace_seasons(spark, table, fresh, [2002, 2003])
+    assert bag(got.select("race_year", "name", "points").collect()) == bag([(2001, "a", 1.0), (2002, "z", 9.0)])
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == mode
+
+
+def test_replace_seasons_refuses_a_table_it_would_replace_whole(spark):
+    lay = Layers.fresh(spark, "test-replace-static").create(spark)
+    table = lay.table("presentation", "plain")
+    df = spark.createDataFrame([(2001, 1.0)], "race_year INT, points DOUBLE")
+    df.write.partitionBy("race_year").saveAsTable(table)
+    with pytest.raises(ValueError):
+        replace_seasons(spark, table, df, [2001])
