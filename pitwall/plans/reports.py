@@ -155,6 +155,39 @@ def orphan_key_report(results: DataFrame, races: DataFrame, circuits: DataFrame,
     )
 
 
+def qualifying_to_finish(qualifying: DataFrame, results: DataFrame, races: DataFrame) -> DataFrame:
+    """Per season and driver: classified races with a qualifying entry, and mean places gained.
+
+    Each distinct result with a position meets the distinct qualifying entries of the
+    same race and driver; ``places_gained`` is qualifying position minus finishing
+    position (negative when places were lost).  A result matching several entries
+    counts once per match.
+    """
+    q = (deduplicate(without_audit(qualifying), ["qualify_id"])
+         .select("race_id", "driver_id", F.col("position").alias("qualifying_position")))
+    r = (_distinct_results(results).where(F.col("position").isNotNull())
+         .select("race_id", "driver_id", "position"))
+    gained = F.col("qualifying_position") - F.col("position")
+    return (
+        r.join(q, ["race_id", "driver_id"])
+        .join(races.select("race_id", "race_year"), "race_id")
+        .groupBy("race_year", "driver_id")
+        .agg(F.count(F.lit(1)).alias("races"), F.avg(gained).alias("avg_places_gained"))
+    )
+
+
+def constructor_reliability(results: DataFrame, races: DataFrame) -> DataFrame:
+    """Per season and team id: starts, retirements (position text 'R') and the retired share."""
+    return (
+        _results_with_season(results, races)
+        .where(F.col("constructor_id").isNotNull())
+        .groupBy("race_year", "constructor_id")
+        .agg(F.count(F.lit(1)).alias("starts"),
+             F.count_if(F.col("position_text") == "R").alias("retired"))
+        .withColumn("retired_share", F.col("retired") / F.col("starts"))
+    )
+
+
 # Jobs over raw data under a root folder.
 
 def grid_to_finish_job(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -200,3 +233,15 @@ def orphan_key_report_job(spark: SparkSession, raw_root: str) -> DataFrame:
     """Results with missing references."""
     t = RacingTables(spark, raw_root)
     return orphan_key_report(t.results(), t.races(), t.circuits(), t.drivers(), t.constructors())
+
+
+def qualifying_to_finish_job(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Mean places gained from qualifying to finish per season and driver."""
+    t = RacingTables(spark, raw_root)
+    return qualifying_to_finish(t.qualifying(), t.results(), t.races())
+
+
+def constructor_reliability_job(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Retirements and their share per season and team."""
+    t = RacingTables(spark, raw_root)
+    return constructor_reliability(t.results(), t.races())

@@ -96,6 +96,8 @@ JOBS = {
     "table_overwrite": steps.table_overwrite,
     "table_scan": steps.table_scan,
     "parquet_sink": steps.parquet_sink,
+    "qualifying_to_finish": reports.qualifying_to_finish_job,
+    "constructor_reliability": reports.constructor_reliability_job,
 }
 
 SLOW = {"layer_databases": layers.layer_databases_job}
