@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pitwall.operators.ranking import rank_all, top_k_with_ties
 from pitwall.plans.marts import calculated_race_results
 from pitwall.plans.tables import RacingTables
+from pitwall.session import ensure_checkpoint_dir
 from pitwall.sources.catalog import temp_view
 
 DRIVER_MINIMUM = 50
@@ -51,15 +52,29 @@ def ranked(dominant: DataFrame, rank_col: str) -> DataFrame:
 def trend(scored: DataFrame, entity: str, minimum: int, k: int) -> DataFrame:
     """Per season, the measures of the entities ranked ``k`` or better all-time.
 
-    The selected names (a handful) meet the scored rows in a left semi join, which
-    never multiplies rows; there is no per-season minimum.
+    The scored rows are aggregated once, per season and entity, and that aggregate
+    (one row per season and entity) is checkpointed to the session's checkpoint
+    folder; the all-time totals, the minimum, the rank and the per-season rows of the
+    leaders all come from it, so the facts are read once.  The mean is total over
+    count, which equals the mean of the integer scores exactly.  There is no
+    per-season minimum.
     """
-    leaders = top_k_with_ties(
-        ranked(dominance(scored, entity, minimum, sort=False), "__rank"), "__rank", k
-    ).select(entity)
+    ensure_checkpoint_dir(scored.sparkSession)
+    per_season = scored.groupBy("race_year", entity).agg(
+        F.count(F.lit(1)).alias("total_races"),
+        F.sum("calculated_points").cast("bigint").alias("total_points"),
+    ).checkpoint()
+    mean = (F.col("total_points") / F.col("total_races")).alias("avg_points")
+    all_time = (
+        per_season.groupBy(entity)
+        .agg(F.sum("total_races").alias("total_races"), F.sum("total_points").alias("total_points"))
+        .where(F.col("total_races") >= minimum)
+        .select(entity, mean)
+    )
+    leaders = top_k_with_ties(ranked(all_time, "__rank"), "__rank", k).select(entity)
     return (
-        scored.join(leaders, entity, "left_semi")
-        .groupBy("race_year", entity).agg(*_measures())
+        per_season.join(leaders, entity, "left_semi")
+        .select("race_year", entity, "total_races", "total_points", mean)
         .orderBy(F.asc("race_year"), F.desc("avg_points"))
     )
 
