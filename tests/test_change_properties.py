@@ -49,7 +49,8 @@ def as_map(df):
     return {r["result_id"]: tuple(r[c] for c in DATA) for r in df.collect()}
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=12, deadline=None, derandomize=True,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=feeds(), version=st.integers(0, 8))
 def test_snapshot_rollback_and_retention_match_the_model(spark, rows, version):
     feed = spark.createDataFrame(rows, COLUMNS)
@@ -67,7 +68,8 @@ def test_snapshot_rollback_and_retention_match_the_model(spark, rows, version):
         assert model_snapshot(kept, later) == model_snapshot(rows, later)
 
 
-@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=8, deadline=None, derandomize=True,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=feeds())
 def test_apply_changes_equals_latest_snapshot_over_a_base(spark, rows):
     feed = spark.createDataFrame(rows, COLUMNS)
