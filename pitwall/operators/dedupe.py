@@ -1,9 +1,10 @@
 """Removing repeated deliveries.
 
-Where copies are identical rows, one copy per key is kept with a grouping on the
-key (``dropDuplicates``): a hash aggregate with a map-side partial step, no sort.
-Where copies may differ, ``latest_per_key`` keeps the greatest row under a total
-order with a ``max`` over a struct, which is also a plain aggregate.
+Where copies are identical rows, one copy per key is kept with ``distinct``: a hash
+aggregate on all columns whose map-side partial step drops copies before the
+shuffle, with no sort.  Where copies may differ, ``latest_per_key`` keeps the
+greatest row under a total order with a ``max`` over a struct, an aggregate with a
+partial step as well (sort-based when the struct holds text).
 """
 
 from __future__ import annotations

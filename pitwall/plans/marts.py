@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import position_score
+from pitwall.operators.dedupe import deduplicate
 from pitwall.operators.ranking import rank_within
 from pitwall.operators.running import running_total
-from pitwall.plans.tables import RacingTables
+from pitwall.plans.tables import RacingTables, without_audit
 from pitwall.session import audit_time
 from pitwall.sources.catalog import Layers, create_table_as_select, overwrite_table, using_database
 
@@ -251,7 +252,7 @@ def championship_progression(results: DataFrame, raw_races: DataFrame) -> DataFr
     season.
     """
     per_race = (
-        results.dropDuplicates(["result_id"])
+        deduplicate(without_audit(results), ["result_id"])
         .groupBy("race_id", "driver_id")
         .agg(F.sum(F.col("points").cast("double")).alias("points"))
         .join(raw_races.select(F.col("raceId").alias("race_id"), F.col("year").alias("race_year"),
