@@ -8,9 +8,9 @@ updates and deletes on ordinary tables.  None keeps a log or manages files: each
 returns a DataFrame, and jobs write results to new locations.
 
 Every per-key choice is an aggregate of ``max``/``min`` over a struct that starts
-with the ordering columns.  That is a hash aggregate with a map-side partial step,
-so no key's rows are ever gathered and sorted in one task, and a key with many
-versions costs no more than a key with one.
+with the ordering columns.  Its partial step runs in every task before the shuffle
+(sort-based, since the structs hold text), so each task sends one row per key and
+a key with many versions or copies costs no more in the shuffle than a key with one.
 """
 
 from __future__ import annotations
