@@ -31,11 +31,14 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.checkpoint.dir", f"{work}/checkpoints")
         .config("spark.sql.warehouse.dir", f"{work}/warehouse")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    # Use the cluster's checkpoint folder when one is configured; only fill the gap.
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.conf.set("spark.checkpoint.dir", f"{work}/checkpoints")
+        session.sparkContext.setCheckpointDir(f"{work}/checkpoints")
     yield session
     session.stop()
 
