@@ -45,3 +45,14 @@ def test_display_name_is_null_when_a_part_is_missing(spark):
 def test_position_score(spark):
     df = spark.range(1, 12).select(F.col("id").cast("int").alias("p"))
     assert [r[0] for r in df.select(position_score("p")).collect()] == list(range(10, -1, -1))
+
+
+def test_week_close_and_version_round_trip():
+    from pitwall.operators.batches import version_of_file_date, week_close_of_version
+
+    # Batch 3131 closes on Sunday 2010-01-03 at 22:00.
+    assert week_close_of_version(3131) == dt.datetime(2010, 1, 3, 22, 0, 0)
+    assert week_close_of_version(3131).weekday() == 6
+    for version in (0, 1, 3131, 3924):
+        assert version_of_file_date(week_close_of_version(version).date()) == version
+    assert version_of_file_date("2010-01-03") == 3131
