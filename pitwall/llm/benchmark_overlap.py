@@ -29,7 +29,12 @@ SHORTEST = 25
 #: Characters of benchmark text searched for in one pass over the documents.
 PASS_CHARS = 4_000_000
 
-_FILTER_BITS = 22
+_FILTER_BITS = 21
+#: Candidates aligned at a time.
+_TOGETHER = 4096
+#: One edit in a cost, above the bits for a diagonal, and a cost that no alignment reaches.
+_EDIT = 1 << 10
+_FAR = 1 << 40
 _HITS = "array<struct<item_id:long,start:int,end:int,edits:int>>"
 
 
@@ -38,12 +43,14 @@ class Pieces:
     """Pieces of benchmark items, with a sorted index of their q-grams."""
 
     items: np.ndarray
-    codes: list[np.ndarray]
+    codes: np.ndarray
+    sizes: np.ndarray
     budgets: np.ndarray
     gram: np.ndarray
     piece: np.ndarray
     offset: np.ndarray
     present: np.ndarray
+    least: int
 
 
 def _compact(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -52,6 +59,20 @@ def _compact(text: str) -> tuple[np.ndarray, np.ndarray]:
     return codes[places].astype(np.uint64), places
 
 
+def _bound(sizes: np.ndarray, budgets: np.ndarray) -> np.ndarray:
+    """The q-grams that pieces keep at least, whatever the edits within their budgets."""
+    return sizes - GRAM + 1 - budgets * GRAM
+
+
+def _crowded(places: np.ndarray, least: int) -> np.ndarray:
+    """The places that have enough others near them for any piece to reach its bound."""
+    if places.size < least:
+        return places[:0]
+    near = np.flatnonzero(places[least - 1:] - places[:places.size - least + 1] < PIECE * (1 + EDIT_RATE))
+    edges = np.bincount(near, minlength=places.size + 1) - np.bincount(near + least, minlength=places.size + 1)[:places.size + 1]
+    return places[np.cumsum(edges)[:-1] > 0]
+
+
 def index_pieces(items: list[tuple[int, str]]) -> Pieces:
     """Cut items into pieces and index their q-grams; items under ``SHORTEST`` letters are left out."""
     owners, codes = [], []
@@ -72,34 +93,45 @@ def index_pieces(items: list[tuple[int, str]]) -> Pieces:
     present[gram >> np.uint64(64 - _FILTER_BITS)] = True
     piece = np.repeat(np.arange(len(codes)), [g.size for g in found][:len(codes)])
     offset = np.concatenate([np.arange(g.size) for g in found])
-    return Pieces(np.array(owners, np.int64), codes, budgets, gram[order], piece[order], offset[order], present)
+    least = int(_bound(sizes, budgets).min()) if codes else 1
+    padded = np.zeros((len(codes), PIECE), np.uint64)
+    for row, code in zip(padded, codes):
+        row[:code.size] = code
+    return Pieces(np.array(owners, np.int64), padded, sizes, budgets, gram[order], piece[order], offset[order], present, least)
 
 
-def _least_edits(piece: np.ndarray, region: np.ndarray) -> tuple[int, int]:
-    """The fewest edits that turn the piece into some part of the region, and where that part ends."""
-    steps = np.arange(region.size + 1)
-    row = np.zeros(region.size + 1, np.int64)
-    for i, code in enumerate(piece, 1):
-        best = np.empty_like(row)
-        best[0] = i
-        best[1:] = np.minimum(row[:-1] + (region != code), row[1:] + 1)
-        row = np.minimum.accumulate(best - steps) + steps
-    end = int(row.argmin())
-    return int(row[end]), end
+def _aligned(body: np.ndarray, found: np.ndarray, index: Pieces) -> np.ndarray:
+    """Align pieces with a text inside their bands: rows of edits, start and end, one per candidate.
 
-
-def _verified(piece: np.ndarray, budget: int, region: np.ndarray) -> tuple[int, int, int] | None:
-    edits, end = _least_edits(piece, region)
-    if edits > budget:
-        return None
-    _, back = _least_edits(piece[::-1], region[:end][::-1])
-    return edits, end - back, end
+    Costs are kept by diagonal, for all candidates at once, with the diagonal on which an
+    alignment began in the low bits.
+    """
+    piece, first = found.T
+    size, width = index.sizes[piece], 2 * (index.budgets[piece] + 1)
+    bands = np.arange(int(width.max()))
+    outside = np.where(bands < width[:, None], 0, _FAR)
+    costs = bands + outside
+    last = costs.copy()
+    for i in range(int(size.max())):
+        place = first[:, None] + bands + i
+        here = np.where((place >= 0) & (place < body.size), body[np.clip(place, 0, body.size - 1)], 0)
+        after = costs + (here != index.codes[piece, i][:, None]) * _EDIT
+        after[:, :-1] = np.minimum(after[:, :-1], costs[:, 1:] + _EDIT)
+        costs = np.minimum.accumulate(after - bands * _EDIT, axis=1) + bands * _EDIT + outside
+        ended = size == i + 1
+        last[ended] = costs[ended]
+    best = last.argmin(axis=1)
+    cost = last[np.arange(best.size), best]
+    start = np.maximum(first + cost % _EDIT, 0)
+    return np.stack((cost // _EDIT, start, np.minimum(first + best + size, body.size)), axis=1)
 
 
 def _candidates(body: np.ndarray, index: Pieces) -> np.ndarray:
     """Rows (piece, first diagonal of a band) whose shared q-grams reach the bound."""
     here = grams(body, GRAM)
-    places = np.flatnonzero(index.present[here >> np.uint64(64 - _FILTER_BITS)])
+    places = _crowded(np.flatnonzero(index.present[here >> np.uint64(64 - _FILTER_BITS)]), index.least)
+    if not places.size:
+        return np.empty((0, 2), np.int64)
     low = np.searchsorted(index.gram, here[places], "left")
     times = np.searchsorted(index.gram, here[places], "right") - low
     total = int(times.sum())
@@ -113,8 +145,7 @@ def _candidates(body: np.ndarray, index: Pieces) -> np.ndarray:
     keys = np.concatenate((piece, piece)) * (1 << 32) + np.concatenate((band, band - 1)) + 1
     keys, counts = np.unique(keys, return_counts=True)
     piece, band = keys >> 32, (keys & 0xFFFFFFFF) - 1
-    sizes = np.array([index.codes[p].size for p in piece], np.int64)
-    enough = counts >= sizes - GRAM + 1 - index.budgets[piece] * GRAM
+    enough = counts >= _bound(index.sizes[piece], index.budgets[piece])
     return np.stack((piece, band * (index.budgets[piece] + 1) - PIECE), axis=1)[enough]
 
 
@@ -124,14 +155,13 @@ def find_pieces(text: str, index: Pieces) -> list[tuple[int, int, int, int]]:
     found: dict[int, list[tuple[int, int, int]]] = {}
     for base in range(0, max(body.size, 1), BLOCK):
         block = body[base:base + BLOCK + 2 * PIECE]
-        for p, first in _candidates(block, index):
-            piece, budget = index.codes[p], int(index.budgets[p])
-            low = max(0, first)
-            hit = _verified(piece, budget, block[low:max(0, first + 2 * (budget + 1) + piece.size + budget)])
-            if hit:
-                edits, start, end = hit
-                found.setdefault(int(index.items[p]), []).append(
-                    (int(places[base + low + start]), int(places[base + low + end - 1]) + 1, edits))
+        candidates = _candidates(block, index)
+        for at in range(0, len(candidates), _TOGETHER):
+            some = candidates[at:at + _TOGETHER]
+            for p, (edits, start, end) in zip(some[:, 0], _aligned(block, some, index).tolist()):
+                if edits <= index.budgets[p]:
+                    found.setdefault(int(index.items[p]), []).append(
+                        (int(places[base + start]), int(places[base + end - 1]) + 1, edits))
     merged = []
     for item, spans in found.items():
         start, end, edits = None, None, 0

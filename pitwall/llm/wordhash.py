@@ -78,10 +78,16 @@ def grams(hashes: np.ndarray, n: int) -> np.ndarray:
     size = hashes.size - n + 1
     if size <= 0:
         return np.empty(0, np.uint64)
-    total = np.zeros(size, np.uint64)
-    for i, power in enumerate(_powers(n)):
-        total += hashes[i:i + size] * power
-    return mixed(total)
+    total, done, run, length = np.zeros(size, np.uint64), 0, hashes, 1
+    while True:
+        shift = np.uint64(pow(int(_MIX), length, 1 << 64))
+        if n & length:
+            total = total * shift + run[done:done + size]
+            done += length
+        if done == n:
+            return mixed(total)
+        run = run[:-length] * shift + run[length:]
+        length *= 2
 
 
 def shingles(text: str, n: int) -> np.ndarray:
