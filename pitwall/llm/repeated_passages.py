@@ -17,8 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.llm.stored import stored
 from pitwall.llm.wordhash import grams, words
-from pitwall.session import ensure_checkpoint_dir
 
 MIN_WORDS = 50
 HEAD_WORDS = 8
@@ -59,14 +59,17 @@ def _retain(min_words: int, head: int):
 
 
 def _extend(min_words: int, head: int):
+    """Every run of words around a shared suffix; ``documents`` counts the texts it stands for, once per text."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for text_id, text, shared, copied in zip(batch["text_id"], batch["text"], batch["heads"], batch["copied"]):
+            for text_id, text, shared, documents in zip(batch["text_id"], batch["text"], batch["heads"], batch["documents"]):
                 hashes, starts, ends = words(text)
                 heads, anchor = retained(hashes, min_words, head)
                 at = np.flatnonzero(np.isin(heads[anchor].view(np.int64), shared))
-                yield pd.DataFrame({"text_id": text_id, "copied": copied, "run": grams(hashes, min_words)[at].view(np.int64),
-                                    "start": starts[at], "end": ends[at + min_words - 1]})
+                runs = grams(hashes, min_words)[at].view(np.int64)
+                held = np.zeros(at.size, np.int64)
+                held[np.unique(runs, return_index=True)[1]] = documents
+                yield pd.DataFrame({"text_id": text_id, "run": runs, "documents": held, "start": starts[at], "end": ends[at + min_words - 1]})
 
     return run
 
@@ -95,20 +98,18 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     passages are joined.  Null, empty and shorter texts have none.  A repeated row counts as
     a copy.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     body = F.coalesce(F.col(text), F.lit(""))
     texts = docs.select(F.xxhash64(body).alias("text_id"), body.alias("text"))
-    suffixes = (texts.mapInPandas(_retain(min_words, head_words), "text_id long, heads array<long>")
-                .select("text_id", F.explode("heads").alias("head")).checkpoint())
+    suffixes = stored(texts.mapInPandas(_retain(min_words, head_words), "text_id long, heads array<long>"), "suffixes")
+    suffixes = suffixes.select("text_id", F.explode("heads").alias("head"))
     equal = suffixes.groupBy("head").agg(F.count("*").alias("n")).where("n > 1").select("head")
     marked = suffixes.join(equal, "head").groupBy("text_id").agg(F.collect_set("head").alias("heads"))
 
     distinct = texts.join(marked, "text_id").groupBy("text_id").agg(
-        F.any_value("text").alias("text"), F.any_value("heads").alias("heads"), (F.count("*") > 1).alias("copied"))
-    runs = distinct.mapInPandas(_extend(min_words, head_words),
-                                "text_id long, copied boolean, run long, start int, end int").checkpoint()
-    again = (runs.groupBy("run").agg(F.min("text_id").alias("low"), F.max("text_id").alias("high"), F.max("copied").alias("copied"))
-             .where("low < high or copied").select("run"))
+        F.any_value("text").alias("text"), F.any_value("heads").alias("heads"), F.count("*").alias("documents"))
+    runs = stored(distinct.mapInPandas(_extend(min_words, head_words),
+                                       "text_id long, run long, documents long, start int, end int"), "runs")
+    again = runs.groupBy("run").agg(F.sum("documents").alias("n")).where("n > 1").select("run")
     passages = (runs.join(again, "run").groupBy("text_id").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
                 .mapInPandas(_joined, "text_id long, passages array<struct<start:int,end:int>>"))
     rows = docs.select(F.col(doc_id), F.xxhash64(body).alias("text_id"))
