@@ -16,8 +16,9 @@ from pitwall.operators.ranking import rank_within
 from pitwall.plans.tables import RacingTables, without_audit
 
 
-def _distinct_results(results: DataFrame) -> DataFrame:
-    return deduplicate(without_audit(results), ["result_id"])
+def _distinct_results(results: DataFrame, *columns: str) -> DataFrame:
+    """One row per result with the columns a report needs, so that only those are read and shuffled."""
+    return deduplicate(results.select("result_id", *columns), ["result_id"])
 
 
 def grid_to_finish(results: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def grid_to_finish(results: DataFrame) -> DataFrame:
     Grid 0 is a pit-lane start and is left out.
     """
     return (
-        _distinct_results(results)
+        _distinct_results(results, "race_id", "driver_id", "grid", "position")
         .where((F.col("grid") > 0) & F.col("position").isNotNull())
         .select("result_id", "race_id", "driver_id", "grid", "position",
                 (F.col("grid") - F.col("position")).alias("places_gained"))
@@ -45,7 +46,7 @@ def qualifying_best_times(qualifying: DataFrame) -> DataFrame:
 def race_winners(results: DataFrame, races: DataFrame, drivers: DataFrame,
                  constructors: DataFrame) -> DataFrame:
     """The winner of every race with its season, name, driver and team names and points."""
-    winners = _distinct_results(results).where(F.col("position") == 1).select(
+    winners = _distinct_results(results, "race_id", "driver_id", "constructor_id", "points", "position").where(F.col("position") == 1).select(
         "race_id", "driver_id", "constructor_id", "points")
     return (
         winners.join(races.select("race_id", "race_year", F.col("name").alias("race_name")), "race_id")
@@ -55,17 +56,17 @@ def race_winners(results: DataFrame, races: DataFrame, drivers: DataFrame,
     )
 
 
-def _results_with_season(results: DataFrame, races: DataFrame) -> DataFrame:
-    return _distinct_results(results).join(races.select("race_id", "race_year"), "race_id")
+def _results_with_season(results: DataFrame, races: DataFrame, *columns: str) -> DataFrame:
+    return _distinct_results(results, "race_id", *columns).join(races.select("race_id", "race_year"), "race_id")
 
 
 def team_switches(results: DataFrame, races: DataFrame) -> DataFrame:
     """Drivers who raced for two or more teams within a season, with their starts."""
     return (
-        _results_with_season(results, races)
+        _results_with_season(results, races, "driver_id", "constructor_id")
         .groupBy("race_year", "driver_id")
         .agg(F.countDistinct("constructor_id").alias("teams"),
-             F.countDistinct("result_id").alias("starts"))
+             F.count("result_id").alias("starts"))
         .where(F.col("teams") >= 2)
     )
 
@@ -73,7 +74,7 @@ def team_switches(results: DataFrame, races: DataFrame) -> DataFrame:
 def retirement_rates(results: DataFrame, races: DataFrame) -> DataFrame:
     """Per season: starters, how many were classified, how many retired, and the classified share."""
     return (
-        _results_with_season(results, races)
+        _results_with_season(results, races, "position", "position_text")
         .groupBy("race_year")
         .agg(F.count(F.lit(1)).alias("starts"),
              F.count("position").alias("classified"),
@@ -107,7 +108,7 @@ def pit_crew_ranking(pit_stops: DataFrame, results: DataFrame, races: DataFrame)
         .select("race_id", "driver_id", "milliseconds")
     )
     teams = (
-        _distinct_results(results)
+        _distinct_results(results, "race_id", "driver_id", "constructor_id")
         .where(F.col("constructor_id").isNotNull())
         .select("race_id", "driver_id", "constructor_id")
     )
@@ -129,7 +130,7 @@ def orphan_key_report(results: DataFrame, races: DataFrame, circuits: DataFrame,
     A reference is missing when its id is NULL or matches no row; the circuit is
     checked only when the race exists.  These are the rows the reporting join drops.
     """
-    r = _distinct_results(results).select("result_id", "race_id", "driver_id", "constructor_id")
+    r = _distinct_results(results, "race_id", "driver_id", "constructor_id")
     ra = races.select("race_id", "circuit_id", F.lit(True).alias("__race"))
     c = circuits.select("circuit_id", F.lit(True).alias("__circuit"))
     d = drivers.select("driver_id", F.lit(True).alias("__driver"))
@@ -165,7 +166,7 @@ def qualifying_to_finish(qualifying: DataFrame, results: DataFrame, races: DataF
     """
     q = (deduplicate(without_audit(qualifying), ["qualify_id"])
          .select("race_id", "driver_id", F.col("position").alias("qualifying_position")))
-    r = (_distinct_results(results).where(F.col("position").isNotNull())
+    r = (_distinct_results(results, "race_id", "driver_id", "position").where(F.col("position").isNotNull())
          .select("race_id", "driver_id", "position"))
     gained = F.col("qualifying_position") - F.col("position")
     return (
@@ -179,7 +180,7 @@ def qualifying_to_finish(qualifying: DataFrame, results: DataFrame, races: DataF
 def constructor_reliability(results: DataFrame, races: DataFrame) -> DataFrame:
     """Per season and team id: starts, retirements (position text 'R') and the retired share."""
     return (
-        _results_with_season(results, races)
+        _results_with_season(results, races, "constructor_id", "position_text")
         .where(F.col("constructor_id").isNotNull())
         .groupBy("race_year", "constructor_id")
         .agg(F.count(F.lit(1)).alias("starts"),

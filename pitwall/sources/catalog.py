@@ -127,11 +127,14 @@ def temp_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def global_view(df: DataFrame, name: str) -> DataFrame:
-    """Publish a query to every session of this application, under ``global_temp``."""
-    df.createOrReplaceGlobalTempView(name)
-    db = df.sparkSession.conf.get("spark.sql.globalTempDatabase", "global_temp")
-    return df.sparkSession.table(f"{db}.{name}")
+def global_view(spark: SparkSession, name: str, query: str) -> DataFrame:
+    """Publish a SQL query to every session of this application, under ``global_temp``.
+
+    The query is resolved anew at every read.
+    """
+    spark.sql(f"CREATE OR REPLACE GLOBAL TEMPORARY VIEW {name} AS {query}")
+    db = spark.conf.get("spark.sql.globalTempDatabase", "global_temp")
+    return spark.table(f"{db}.{name}")
 
 
 def catalog_view(spark: SparkSession, name: str, query: str) -> DataFrame:

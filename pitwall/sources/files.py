@@ -38,11 +38,12 @@ CSV_WRITE_OPTIONS = {
 def csv_scan_untyped(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
     """Every column as text: names from the header, else ``_c0``, ``_c1``, ...
 
-    No token is declared, so ``\\N`` stays the two-character text.
+    No token is declared, so ``\\N`` stays the two-character text, and an empty field is an
+    empty text.
     """
     return (spark.read.option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .csv(path, header=header, inferSchema=False))
+            .csv(path, header=header, inferSchema=False).fillna(""))
 
 
 def struct_schema(ddl: str) -> StructType:

@@ -20,7 +20,7 @@ from pitwall.plans.tables import change_feed
 from pitwall.session import scratch_path
 from pitwall.sources.files import write_parquet
 from pitwall.sources.specs import RESULT_CHANGES_SCHEMA
-from pitwall.streaming.file_ingest import dataset_files, write_batches_idempotently
+from pitwall.streaming.file_ingest import MAX_FILE_AGE, dataset_files, write_batches_idempotently
 
 KEY = ch.RESULT_KEY
 LOG_COLUMNS = [KEY, *ch.RESULT_DATA_COLUMNS, "version", "op"]
@@ -37,7 +37,7 @@ def _latest_rows(changes: DataFrame) -> DataFrame:
 def apply_change_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Stream change-feed files under ``source`` into the keyed table at ``target``, then stop."""
-    reader = spark.readStream.schema(RESULT_CHANGES_SCHEMA)
+    reader = spark.readStream.schema(RESULT_CHANGES_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     feed = change_feed(reader.parquet(source))

@@ -18,6 +18,10 @@ from pitwall.sources.specs import SPECS
 
 BATCH_COLUMN = "batch_id"
 
+#: How far a file's modification time may lie behind the newest one seen.  Spark's own limit is a
+#: week, beyond which it skips files without an error; copied files keep old times.
+MAX_FILE_AGE = "36500d"
+
 
 def dataset_files(root: str, name: str) -> str:
     """A stream source path matching exactly ``<root>/<name>.parquet``, file or folder.
@@ -32,7 +36,7 @@ def raw_stream(spark: SparkSession, source: str, name: str, fmt: str = "csv",
                max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of one raw dataset's files arriving under ``source`` (a folder or glob)."""
     spec = SPECS[name]
-    reader = spark.readStream.schema(spec.raw_schema)
+    reader = spark.readStream.schema(spec.raw_schema).option("maxFileAge", MAX_FILE_AGE)
     if fmt == "csv":
         reader = (reader.options(**CSV_READ_OPTIONS)
                   .option("header", spec.header).option("multiLine", spec.multiline)

@@ -6,19 +6,12 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-DATASETS = ["circuits", "constructors", "drivers", "races", "results", "qualifying", "pit_stops",
-            "lap_times", "result_changes"]
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+from helpers import data_dir
 
 
 @pytest.fixture(scope="session")
@@ -58,14 +51,6 @@ def odd():
     return data_dir("odd")
 
 
-def duck(root: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in DATASETS:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
-    return con
-
-
 @pytest.fixture
 def tmp_folder(tmp_path):
     return str(tmp_path)

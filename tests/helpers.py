@@ -1,10 +1,28 @@
-"""Comparison helpers for the tests."""
+"""Test data folders and comparison helpers for the tests."""
 
 from __future__ import annotations
 
 import math
+import os
 from collections import Counter
 
+import duckdb
+
+DATASETS = ["circuits", "constructors", "drivers", "races", "results", "qualifying", "pit_stops",
+            "lap_times", "result_changes"]
+
+
+def data_dir(name: str) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
+def duck(root: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in DATASETS:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+    return con
+
 
 def _norm(v):
     if isinstance(v, float):

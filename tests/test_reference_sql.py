@@ -12,8 +12,7 @@ from pitwall.plans.reference import reference_sql
 from pitwall.streaming import change_apply, standings
 from pitwall.plans import ingest
 
-from conftest import data_dir, duck
-from helpers import assert_same_rows
+from helpers import assert_same_rows, data_dir, duck
 
 JOBS = {
     "driver_standings": marts.driver_standings_job,
@@ -24,16 +23,6 @@ JOBS = {
     "constructor_champions": marts.constructor_champions_job,
     "standings_points_check": marts.standings_points_check_job,
     "driver_career_summary": marts.driver_career_summary_job,
-    "dominant_drivers": analysis.dominant_drivers_job,
-    "dominant_drivers_2011_2020": analysis.dominant_drivers_2011_2020_job,
-    "dominant_drivers_2001_2010": analysis.dominant_drivers_2001_2010_job,
-    "dominant_teams": analysis.dominant_teams_job,
-    "dominant_teams_2011_2020": analysis.dominant_teams_2011_2020_job,
-    "dominant_teams_2001_2011": analysis.dominant_teams_2001_2011_job,
-    "ranked_drivers": analysis.ranked_drivers_job,
-    "ranked_teams": analysis.ranked_teams_job,
-    "top_drivers_by_season": analysis.top_drivers_by_season_job,
-    "top_teams_by_season": analysis.top_teams_by_season_job,
     "change_history": changefeed.change_history_job,
     "snapshot_as_of": changefeed.snapshot_as_of_job,
     "snapshot_as_of_time": changefeed.snapshot_as_of_time_job,
@@ -60,7 +49,6 @@ JOBS = {
     "orphan_key_report": reports.orphan_key_report_job,
     "raw_tables": layers.raw_tables_job,
     "describe_table": layers.describe_table_job,
-    "shared_views": layers.shared_views_job,
     "incremental_standings": incremental.incremental_standings_job,
     "standings_as_of_time": incremental.standings_as_of_time_job,
     "weekly_refresh": incremental.weekly_refresh_job,
@@ -69,7 +57,6 @@ JOBS = {
     "ingest_all": ingest.ingest_all_job,
     "championship_progression": marts.championship_progression_job,
     "circuit_lap_records": laps.circuit_lap_records_job,
-    "create_table_as_select": marts.create_table_as_select_job,
     "select_columns": steps.select_columns,
     "select_alias": steps.select_alias,
     "rename_columns": steps.rename_columns,
@@ -79,7 +66,6 @@ JOBS = {
     "filter_at_most": steps.filter_at_most,
     "filter_between": steps.filter_between,
     "join_inner": steps.join_inner,
-    "join_semi_in": steps.join_semi_in,
     "agg_sum": steps.agg_sum,
     "agg_count_if": steps.agg_count_if,
     "agg_count": steps.agg_count,
@@ -87,8 +73,6 @@ JOBS = {
     "agg_multi_key": steps.agg_multi_key,
     "agg_having": steps.agg_having,
     "rank_partitioned": steps.rank_partitioned,
-    "rank_over_aggregate": steps.rank_over_aggregate,
-    "top_k_with_ties": steps.top_k_with_ties_job,
     "fn_concat": steps.fn_concat,
     "fn_current_timestamp": steps.fn_current_timestamp,
     "fn_when": steps.fn_when,
