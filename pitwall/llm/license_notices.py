@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.llm.expressions import bind
+
 LIKENESS = 0.8
 
 #: Licences and the notices they are announced with.
@@ -84,8 +86,7 @@ def license_notices(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     least, most = likeness / (2 - likeness), (2 - likeness) / likeness
 
     def marked(body: Column) -> Column:
-        held = F.lower(body)
-        return F.exists(F.array(*map(F.lit, markers)), lambda word: F.contains(held, word))
+        return bind(F.lower(body), lambda held: F.exists(F.array(*map(F.lit, markers)), lambda word: F.contains(held, word)))
 
     stored = F.array(*[F.struct(F.lit(name).alias("licence"), F.lit(len(pairs)).alias("size"),
                                 F.array(*[F.lit(" ".join(p)) for p in pairs]).alias("pairs")) for name, pairs in known])
