@@ -1,9 +1,8 @@
 """Incremental jobs: partition loads, season-scoped refreshes and the weekly run.
 
-Derived tables are partitioned by season.  One changed result can move every rank
-in its season, so a refresh recomputes whole seasons: those a batch touches, before
-and after each change, and nothing else.  Seasons are replaced with a dynamic
-partition overwrite, and a season left without rows is dropped from the table.
+Derived tables are kept by season.  One changed result can move every rank in its
+season, so a refresh rebuilds whole seasons: those a batch touches, before and after
+each change, and nothing else.
 """
 
 from __future__ import annotations
@@ -17,13 +16,11 @@ from pyspark.sql import functions as F
 from pitwall.operators import changes as ch
 from pitwall.operators.batches import version_of_file_date, week_close_of_version
 from pitwall.plans import marts
-from pitwall.plans.changefeed import HORIZON_VERSION, AS_OF_TIME, deduplicate_results
+from pitwall.plans.changefeed import HORIZON_VERSION, AS_OF_TIME
 from pitwall.plans.tables import RacingTables
 from pitwall.session import run_started_at, scratch_path
-from pitwall.sources.catalog import Layers, overwrite_table, replaces_partitions_only
 from pitwall.sources.files import cluster_for_write, parquet_scan, write_parquet
-
-SEASON = "race_year"
+from pitwall.sources.season_runs import SEASON, SeasonRuns, new_run
 
 
 def replace_partitions(batch: DataFrame, path: str, partition_by: tuple[str, ...] = (SEASON,)) -> None:
@@ -37,36 +34,6 @@ def replace_partitions(batch: DataFrame, path: str, partition_by: tuple[str, ...
      .partitionBy(*partition_by).parquet(path))
 
 
-def replace_seasons(spark: SparkSession, table: str, fresh: DataFrame, seasons: list[int],
-                    column: str = SEASON, clustered: bool = False) -> DataFrame:
-    """Replace the given seasons of a season-partitioned catalog table with ``fresh`` rows.
-
-    Seasons present in ``fresh`` are overwritten in place; touched seasons that
-    ``fresh`` leaves empty are dropped.  Other seasons are not read or rewritten.
-    ``clustered`` says the rows already arrive partitioned by the season column.  The
-    table must replace only the partitions an insert writes, as partitioned tables
-    made by ``overwrite_table`` do; the session's settings are left alone.
-    """
-    columns = spark.table(table).columns
-    if not seasons:
-        return spark.table(table)
-    if not replaces_partitions_only(spark, table):
-        raise ValueError(f"{table} would be replaced whole by an insert-overwrite")
-    fresh = fresh.select(*columns)
-    if not clustered:
-        fresh = cluster_for_write(fresh, (column,))
-    # The fresh rows are read twice (written, then their seasons listed): keep them.
-    fresh = fresh.persist()
-    try:
-        fresh.write.insertInto(table, overwrite=True)
-        kept = {r[0] for r in fresh.select(column).distinct().collect()}
-    finally:
-        fresh.unpersist()
-    for season in sorted(set(seasons) - kept):
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({column}={int(season)})")
-    return spark.table(table)
-
-
 def _results_like(snapshot: DataFrame) -> DataFrame:
     """A change-feed snapshot shaped as processed results for the reporting join."""
     return snapshot.withColumns({
@@ -83,35 +50,6 @@ def standings_from_snapshot(snapshot: DataFrame, tables: RacingTables) -> DataFr
     return marts.driver_standings(rr)
 
 
-def touched_seasons(before: DataFrame, pending: DataFrame, races: DataFrame) -> list[int]:
-    """Seasons whose standings ``pending`` changes can alter.
-
-    Those of every changed row's race, and of the race each changed result had in
-    the ``before`` state (its before-image).  The answer is a short list, at most
-    one entry per season.
-    """
-    after = pending.select("race_id")
-    prior = before.join(pending.select("result_id").distinct(), "result_id", "left_semi").select("race_id")
-    seasons = (
-        after.unionByName(prior).distinct()
-        .join(races.select("race_id", SEASON), "race_id")
-        .select(SEASON).distinct()
-    )
-    return [r[0] for r in seasons.collect()]
-
-
-def refresh_standings(spark: SparkSession, table: str, current: DataFrame, seasons: list[int],
-                      tables: RacingTables) -> DataFrame:
-    """Recompute the given seasons of a season-partitioned standings table from ``current`` results."""
-    if not seasons:
-        return spark.table(table)
-    in_seasons = tables.races().where(F.col(SEASON).isin(seasons)).select("race_id")
-    scoped = current.join(in_seasons, "race_id", "left_semi")
-    # Standings come from a window over the season, so they arrive clustered by it.
-    return replace_seasons(spark, table, standings_from_snapshot(scoped, tables), seasons,
-                           clustered=True)
-
-
 def incremental_partition_load(target: DataFrame, batch: DataFrame, path: str) -> DataFrame:
     """Write ``target`` by season to ``path``, then replace only the batch's seasons with it."""
     write_parquet(target, path, partition_by=(SEASON,))
@@ -119,131 +57,118 @@ def incremental_partition_load(target: DataFrame, batch: DataFrame, path: str) -
     return parquet_scan(target.sparkSession, path)
 
 
-# Jobs over raw data under a root folder.
-
-def incremental_partition_load_job(spark: SparkSession, raw_root: str,
-                                   seasons: tuple[int, int] = (2015, 2024)) -> DataFrame:
-    """Season-partitioned reporting rows with points zeroed, then seasons 2015 to 2024 reloaded."""
-    t = RacingTables(spark, raw_root)
-    at = run_started_at()  # one time for the target and the batch, written by two jobs
-    rr = marts.race_results(t.results(), t.races(), t.circuits(), t.drivers(), t.constructors(), at)
-    target = rr.withColumn("points", F.lit(0.0).cast("float"))
-    batch = rr.where(F.col(SEASON).between(*seasons))
-    out = incremental_partition_load(target, batch, scratch_path(spark, "race-results-by-season"))
-    return out.select(*marts.RACE_RESULTS_COLUMNS)
-
-
-def incremental_standings_job(spark: SparkSession, raw_root: str,
-                              since_version: int = HORIZON_VERSION) -> DataFrame:
-    """Driver standings as of a version, refreshed season by season to the latest version."""
-    t = RacingTables(spark, raw_root)
-    changes = t.result_changes()
-    layers = Layers.fresh(spark, "incremental-standings").create(spark)
-    table = layers.table("presentation", "driver_standings")
-    start = standings_from_snapshot(ch.snapshot_as_of(changes, since_version), t)
-    overwrite_table(start, table, partition_by=(SEASON,), clustered=True)
-    before = ch.snapshot_as_of(changes, since_version)
-    pending = changes.where(F.col("version") > F.lit(since_version))
-    seasons = touched_seasons(before, pending, t.races())
-    latest = ch.snapshot_latest(changes)
-    refreshed = refresh_standings(spark, table, latest, seasons, t)
-    return refreshed.select(*marts.DRIVER_KEYS, "total_points", "wins", "rank")
-
-
-def standings_as_of_time_job(spark: SparkSession, raw_root: str, at: str = AS_OF_TIME) -> DataFrame:
-    """Driver standings as known at a moment, from the change feed."""
-    t = RacingTables(spark, raw_root)
-    return standings_from_snapshot(ch.snapshot_as_of_time(t.result_changes(), at), t)
-
-
-# The weekly run.
+# Season-scoped refreshes.
 
 STATE_COLUMNS = ["result_id", "race_id", "driver_id", "constructor_id", "position",
                  "position_text", "points", "last_version"]
-# The results state is partitioned by the season of each result's race; a result
-# whose race is unknown sits in this season.
-STATE_SEASON = "season"
+# Results whose race is unknown are kept under this season.
 UNKNOWN_SEASON = -1
-
-
-@dataclass
-class WeeklyRefresh:
-    """The scheduled weekly run, resumable after a stop.
-
-    The results state is a catalog table partitioned by season, and the commit
-    record of each applied version is a folder under ``commits``.  A run for a file
-    date applies every batch after the last committed version up to that week's
-    version, in version order (the latest change of each result wins; a delete
-    removes it).  It rewrites only the seasons those batches touch, before and after
-    each change, so a week costs the size of its seasons, not of the table; then it
-    commits.  Applying a batch is idempotent, so a run that dies before committing
-    is simply repeated; a week with no batch commits nothing.
+# The version of a state that no batch has been applied to.
+NO_VERSION = -1
+
+SEASON_TABLES = {
+    "results": "race_year INT, result_id BIGINT, race_id BIGINT, driver_id BIGINT, constructor_id BIGINT, "
+               "position INT, position_text STRING, points FLOAT, last_version BIGINT",
+    "race_results": "race_year INT, race_name STRING, race_date TIMESTAMP, circuit_location STRING, "
+                    "driver_name STRING, driver_number INT, driver_nationality STRING, team STRING, grid INT, "
+                    "fastest_lap INT, race_time STRING, points FLOAT, position INT, created_date TIMESTAMP",
+    "driver_standings": "race_year INT, driver_name STRING, driver_nationality STRING, team STRING, "
+                        "total_points DOUBLE, wins BIGINT, rank INT",
+    "constructor_standings": "race_year INT, team STRING, total_points DOUBLE, wins BIGINT, rank INT",
+    "calculated_race_results": "race_year INT, team_name STRING, driver_name STRING, position INT, points FLOAT, "
+                               "calculated_points INT",
+}
+PRESENTATION = ("race_results", "driver_standings", "constructor_standings", "calculated_race_results")
+
+
+@dataclass(frozen=True)
+class SeasonRefresh:
+    """Results and the presentation tables derived from them, brought forward batch by batch.
+
+    ``start`` builds every season once.  ``apply`` takes the change batches after the last
+    committed version, in version order (the latest change of each result wins; a delete
+    removes it), and rebuilds the seasons they touch in all ``outputs``.  It reads only
+    committed rows and writes only new files, so a run that stops at any point is simply
+    repeated.
     """
 
-    spark: SparkSession
-    table: str
-    commits: str
-    races: DataFrame
+    tables: RacingTables
+    root: str
+    outputs: tuple[str, ...] = PRESENTATION
 
-    def last_committed(self) -> int | None:
-        try:
-            row = parquet_scan(self.spark, self.commits).agg(F.max("version")).first()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                return None
-            raise
-        return None if row is None else row[0]
+    @property
+    def store(self) -> SeasonRuns:
+        return SeasonRuns(self.tables.spark, self.root, SEASON_TABLES)
 
     def state(self) -> DataFrame:
-        """The results as of the last applied batch."""
-        return self.spark.table(self.table).select(*STATE_COLUMNS)
-
-    def _with_season(self, df: DataFrame) -> DataFrame:
-        seasons = self.races.select("race_id", F.col(SEASON).alias(STATE_SEASON))
-        return (df.join(seasons, "race_id", "left")
-                .withColumn(STATE_SEASON, F.coalesce(STATE_SEASON, F.lit(UNKNOWN_SEASON))))
-
-    def _initialise(self, base: DataFrame) -> None:
-        start = base.select(*STATE_COLUMNS[:-1]).withColumn("last_version", F.lit(None).cast("bigint"))
-        overwrite_table(self._with_season(start).select(*STATE_COLUMNS, STATE_SEASON), self.table,
-                        partition_by=(STATE_SEASON,))
-
-    def _touched(self, state: DataFrame, pending: DataFrame) -> list[int]:
-        after = self._with_season(pending.select("result_id", "race_id")).select(STATE_SEASON)
-        prior = (state.join(pending.select("result_id").distinct(), "result_id", "left_semi")
-                 .select(STATE_SEASON))
-        return [r[0] for r in after.unionByName(prior).distinct().collect()]
-
-    def run(self, file_date: date | str, base: DataFrame, changes: DataFrame,
-            standings_table: str | None = None, tables: RacingTables | None = None) -> int | None:
-        """Apply the batches due by ``file_date``; returns the committed version, if any.
-
-        Before the first commit the state is ``base``; it is (re)written from it, which
-        also repairs a first run that stopped partway.
-        """
-        upto = version_of_file_date(file_date)
-        last = self.last_committed()
-        if last is None:
-            self._initialise(base)
-        pending = changes.where(F.col("version") <= F.lit(upto))
-        if last is not None:
-            pending = pending.where(F.col("version") > F.lit(last))
+        """The results as of the last committed version."""
+        return self.store.read("results").select(*STATE_COLUMNS)
+
+    def start(self, results: DataFrame, version: int = NO_VERSION) -> None:
+        """Build all seasons from ``results`` (one row per result), which stand at ``version``."""
+        run = new_run()
+        stored = self.store.write(run, "results", self._with_season(results))
+        self._write_outputs(run, stored)
+        seasons = [r[0] for r in stored.select(SEASON).distinct().collect()]
+        self.store.commit(run, version, seasons or [UNKNOWN_SEASON])
+
+    def apply(self, changes: DataFrame, upto: int | None = None) -> int | None:
+        """Apply the batches not yet applied, up to a version; returns the new version, if any."""
+        pending = changes.where(F.col("version") > F.lit(self.store.last_version()))
+        if upto is not None:
+            pending = pending.where(F.col("version") <= F.lit(upto))
         newest = pending.agg(F.max("version")).first()[0]
         if newest is None:
             return None
-        state = self.spark.table(self.table)
-        seasons = self._touched(state, pending)
-        before = state.where(F.col(STATE_SEASON).isin(seasons)).select(*STATE_COLUMNS)
-        fresh = self._with_season(apply_changes(before, pending)).select(*STATE_COLUMNS, STATE_SEASON)
-        replace_seasons(self.spark, self.table, fresh, seasons, column=STATE_SEASON)
-        if standings_table is not None and tables is not None:
-            known = [s for s in seasons if s != UNKNOWN_SEASON]
-            refresh_standings(self.spark, standings_table, self.state(), known, tables)
-        record = self.spark.createDataFrame(
-            [(str(file_date), week_close_of_version(newest))], "file_date STRING, closed_at TIMESTAMP_NTZ")
-        record.write.mode("overwrite").parquet(f"{self.commits}/version={newest}")
+        current = self.store.read("results")
+        seasons = self._touched(current, pending)
+        before = current.where(F.col(SEASON).isin(seasons)).select(*STATE_COLUMNS)
+        run = new_run()
+        self._write_outputs(run, self.store.write(run, "results", self._with_season(apply_changes(before, pending))))
+        self.store.commit(run, newest, seasons)
         return newest
 
+    def run_week(self, file_date: date | str, base: DataFrame, changes: DataFrame) -> int | None:
+        """The scheduled weekly run: apply the batches due by ``file_date``, from ``base`` on the first run.
+
+        A week without a batch commits nothing.
+        """
+        if self.store.last_version() is None:
+            self.start(base)
+        return self.apply(changes, version_of_file_date(file_date))
+
+    def _with_season(self, results: DataFrame) -> DataFrame:
+        return (results.join(self.tables.races().select("race_id", SEASON), "race_id", "left")
+                .withColumn(SEASON, F.coalesce(SEASON, F.lit(UNKNOWN_SEASON))))
+
+    def _touched(self, current: DataFrame, pending: DataFrame) -> list[int]:
+        """Seasons of the changed results' races, before and after each change."""
+        after = self._with_season(pending.select("race_id").distinct()).select(SEASON)
+        before = current.join(pending.select("result_id").distinct(), "result_id", "left_semi").select(SEASON)
+        return [r[0] for r in after.unionByName(before).distinct().collect()]
+
+    def _write_outputs(self, run: str, results: DataFrame) -> None:
+        t = self.tables
+        results = results.drop(SEASON)
+        full = "race_results" in self.outputs
+        wide = marts.race_results(_with_race_details(results, t.results()) if full else _results_like(results),
+                                  t.races(), t.circuits(), t.drivers(), t.constructors())
+        if full:
+            wide = self.store.write(run, "race_results", wide)
+        if "driver_standings" in self.outputs:
+            self.store.write(run, "driver_standings", marts.driver_standings(wide))
+        if "constructor_standings" in self.outputs:
+            self.store.write(run, "constructor_standings", marts.constructor_standings(wide))
+        if "calculated_race_results" in self.outputs:
+            self.store.write(run, "calculated_race_results",
+                             marts.calculated_race_results(results, t.drivers(), t.constructors(), t.races()))
+
+
+def _with_race_details(state: DataFrame, results: DataFrame) -> DataFrame:
+    """Results from the change feed with grid, fastest lap and race time, which only the results table holds."""
+    details = results.select("result_id", "grid", "fastest_lap", "time").distinct()
+    return state.join(details, "result_id", "left")
+
 
 def apply_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply change rows to a results state: per result the latest change wins.
@@ -264,34 +189,68 @@ def apply_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+# Jobs over raw data under a root folder.
+
+def incremental_partition_load_job(spark: SparkSession, raw_root: str,
+                                   seasons: tuple[int, int] = (2015, 2024)) -> DataFrame:
+    """Season-partitioned reporting rows with points zeroed, then seasons 2015 to 2024 reloaded."""
+    t = RacingTables(spark, raw_root)
+    at = run_started_at()  # one time for the target and the batch, written by two jobs
+    rr = marts.race_results(t.results(), t.races(), t.circuits(), t.drivers(), t.constructors(), at)
+    target = rr.withColumn("points", F.lit(0.0).cast("float"))
+    batch = rr.where(F.col(SEASON).between(*seasons))
+    out = incremental_partition_load(target, batch, scratch_path(spark, "race-results-by-season"))
+    return out.select(*marts.RACE_RESULTS_COLUMNS)
+
+
+def incremental_standings_job(spark: SparkSession, raw_root: str,
+                              since_version: int = HORIZON_VERSION) -> DataFrame:
+    """Driver standings as of a version, refreshed season by season to the latest version."""
+    refresh = _refreshed_since(spark, raw_root, since_version, ("driver_standings",))
+    return refresh.store.read("driver_standings")
+
+
+def incremental_presentation_refresh_job(spark: SparkSession, raw_root: str,
+                                         since_version: int = HORIZON_VERSION) -> DataFrame:
+    """All presentation tables as of a version, refreshed to the latest; returns the race results."""
+    return _refreshed_since(spark, raw_root, since_version, PRESENTATION).store.read("race_results")
+
+
+def _refreshed_since(spark: SparkSession, raw_root: str, version: int, outputs: tuple[str, ...]) -> SeasonRefresh:
+    t = RacingTables(spark, raw_root)
+    changes = t.result_changes()
+    refresh = SeasonRefresh(t, scratch_path(spark, "season-refresh"), outputs)
+    refresh.start(ch.snapshot_as_of(changes, version).withColumnRenamed("version", "last_version"), version)
+    refresh.apply(changes)
+    return refresh
+
+
+def standings_as_of_time_job(spark: SparkSession, raw_root: str, at: str = AS_OF_TIME) -> DataFrame:
+    """Driver standings as known at a moment, from the change feed."""
+    t = RacingTables(spark, raw_root)
+    return standings_from_snapshot(ch.snapshot_as_of_time(t.result_changes(), at), t)
+
+
+def weekly_base(results: DataFrame) -> DataFrame:
+    """The results the weekly run starts from: one row per result, no batch applied."""
+    return (results.select(*STATE_COLUMNS[:-1]).distinct()
+            .withColumn("last_version", F.lit(None).cast("bigint")))
+
+
 def weekly_refresh_job(spark: SparkSession, raw_root: str) -> DataFrame:
     """Weekly runs over the whole change feed, with a stop and restart partway.
 
-    The first run catches up to the week of the middle version and stops; a run for a
-    later week with no batch commits nothing; the restarted run resumes after the
-    last commit and applies the rest.  Touched seasons of a standings table are
-    refreshed on each run.
+    The first run catches up to the week of the middle version and stops; the restarted
+    run resumes after the last commit and applies the rest; a run for a later week with no
+    batch commits nothing.  Standings of touched seasons are refreshed on each run.
     """
     t = RacingTables(spark, raw_root)
     changes = t.result_changes()
-    base = deduplicate_results(t.results())
+    base = weekly_base(t.results())
     bounds = changes.agg(F.percentile_approx("version", 0.5).alias("mid"),
                          F.max("version").alias("top")).first()
-    layers = Layers.fresh(spark, "weekly-refresh").create(spark)
-    standings_table = layers.table("presentation", "driver_standings")
-    overwrite_table(standings_from_snapshot(_results_snapshot(base), t), standings_table,
-                    partition_by=(SEASON,), clustered=True)
-    state_table = layers.table("processed", "weekly_results")
-    commits = scratch_path(spark, "weekly-commits")
-    refresh = WeeklyRefresh(spark, state_table, commits, t.races())
-    refresh.run(week_close_of_version(bounds["mid"]).date(), base, changes, standings_table, t)
-    idle_week = week_close_of_version(bounds["top"] + 1).date()
-    restarted = WeeklyRefresh(spark, state_table, commits, t.races())
-    restarted.run(week_close_of_version(bounds["top"]).date(), base, changes, standings_table, t)
-    restarted.run(idle_week, base, changes, standings_table, t)
-    return restarted.state()
-
-
-def _results_snapshot(results: DataFrame) -> DataFrame:
-    return results.select("result_id", "race_id", "driver_id", "constructor_id", "position",
-                          "points")
+    root = scratch_path(spark, "weekly-refresh")
+    outputs = ("driver_standings", "constructor_standings")
+    for version in (bounds["mid"], bounds["top"], bounds["top"] + 1):
+        SeasonRefresh(t, root, outputs).run_week(week_close_of_version(version).date(), base, changes)
+    return SeasonRefresh(t, root, outputs).state()

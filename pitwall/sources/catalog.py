@@ -97,13 +97,6 @@ def overwrite_table(df: DataFrame, name: str, partition_by: tuple[str, ...] | li
     return df.sparkSession.table(name)
 
 
-def replaces_partitions_only(spark: SparkSession, name: str) -> bool:
-    """Whether an insert-overwrite into the table replaces only the partitions it writes."""
-    info = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").collect()
-    props = " ".join(str(r[1]) for r in info if r[0] == "Storage Properties")
-    return f"{PARTITION_OVERWRITE}=dynamic" in props
-
-
 def create_table_as_select(spark: SparkSession, name: str, query: str,
                            fmt: str = TABLE_FORMAT) -> DataFrame:
     """Materialise a SQL query as a table, replacing the table if it exists."""

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall.operators import changes as ch
+from pitwall.operators.batches import week_close_of_version
 from pitwall.operators.dedupe import deduplicate
 from pitwall.plans import changefeed, incremental
 from pitwall.plans.tables import RacingTables
@@ -81,26 +82,20 @@ def test_delete_keeps_null_keys(spark):
 
 
 def test_weekly_refresh_resumes_to_the_one_shot_result(spark, tiny, tmp_folder):
-    from pitwall.operators.batches import week_close_of_version
-    from pitwall.sources.catalog import Layers
-
     t = RacingTables(spark, tiny)
-    feed, base = t.result_changes(), changefeed.deduplicate_results(t.results())
+    feed, base = t.result_changes(), incremental.weekly_base(t.results())
     versions = sorted(r[0] for r in feed.select("version").distinct().collect())
-    table = Layers.fresh(spark, "test-weekly").create(spark).table("processed", "weekly_results")
-    run = incremental.WeeklyRefresh(spark, table, f"{tmp_folder}/commits", t.races())
+    run = incremental.SeasonRefresh(t, tmp_folder, ("driver_standings",))
     for v in versions[: len(versions) // 3: 7]:
-        run.run(week_close_of_version(v).date(), base, feed)
-    committed = run.last_committed()
+        run.run_week(week_close_of_version(v).date(), base, feed)
+    committed = run.store.last_version()
     # A rerun of the same week after the commit applies nothing.
-    assert run.run(week_close_of_version(committed).date(), base, feed) is None
-    restarted = incremental.WeeklyRefresh(spark, table, f"{tmp_folder}/commits", t.races())
-    assert restarted.last_committed() == committed
-    restarted.run(week_close_of_version(versions[-1]).date(), base, feed)
-    stepwise = restarted.state()
-    one_shot = incremental.apply_changes(
-        base.select(*incremental.STATE_COLUMNS[:-1]).withColumn("last_version", F.lit(None).cast("bigint")), feed)
-    assert bag(stepwise.collect()) == bag(one_shot.collect())
+    assert run.run_week(week_close_of_version(committed).date(), base, feed) is None
+    restarted = incremental.SeasonRefresh(t, tmp_folder, ("driver_standings",))
+    assert restarted.store.last_version() == committed
+    restarted.run_week(week_close_of_version(versions[-1]).date(), base, feed)
+    assert bag(restarted.state().collect()) == bag(incremental.apply_changes(base, feed).collect())
     # Each season holds only results of its races.
-    seasons = spark.table(table).join(t.races().select("race_id", "race_year"), "race_id")
-    assert seasons.where(F.col("season") != F.col("race_year")).count() == 0
+    seasons = restarted.store.read("results").join(
+        t.races().select("race_id", F.col("race_year").alias("year")), "race_id")
+    assert seasons.where(F.col("race_year") != F.col("year")).count() == 0
