@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.operators import changes as ch
@@ -57,6 +57,39 @@ def incremental_partition_load(target: DataFrame, batch: DataFrame, path: str) -
     return parquet_scan(target.sparkSession, path)
 
 
+def standings_revisions(changes: DataFrame, tables: RacingTables, tolerance: float = 1e-6) -> DataFrame:
+    """Season standings as known when the season ended against those known now, where they differ.
+
+    A season ends with its calendar year.  Every change row holds from its own time until the
+    result's next change, so one pass over each result's few changes gives the rows that held
+    at the end of their season and those that hold now.  An entry found on one side only has
+    NULL on the other.
+    """
+    data = ["result_id", "race_id", "driver_id", "constructor_id", "points", "position", "op", "version", "changed_at"]
+    later = Window.partitionBy("result_id").orderBy("changed_at", "version")
+    held = (changes.select(*data).distinct()
+            .withColumn("until", F.lead("changed_at").over(later))
+            .where(F.col("op") == ch.UPSERT))
+    season_end = F.make_timestamp_ntz(F.col(SEASON) + 1, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    at_end = (held.join(tables.races().select("race_id", SEASON), "race_id")
+              .where((F.col("changed_at") <= season_end) & (F.col("until").isNull() | (F.col("until") > season_end)))
+              .drop(SEASON))
+
+    def side(results: DataFrame, name: str) -> DataFrame:
+        return standings_from_snapshot(results, tables).select(
+            *marts.DRIVER_KEYS, F.col("total_points").alias(f"{name}_points"), F.col("rank").alias(f"{name}_rank"))
+
+    # Both sides are grouped instead of joined: missing names count as equal.
+    entries = side(at_end, "season_end").unionByName(
+        side(held.where(F.col("until").isNull()), "current"), allowMissingColumns=True)
+    values = ["season_end_points", "current_points", "season_end_rank", "current_rank"]
+    then, now = F.col("season_end_points"), F.col("current_points")
+    same = (F.col("season_end_rank") == F.col("current_rank")) & (
+        (F.abs(then - now) <= tolerance) | (then.isNull() & now.isNull()))
+    return (entries.groupBy(*marts.DRIVER_KEYS).agg(*[F.max(v).alias(v) for v in values])
+            .where(~F.coalesce(same, F.lit(False))))
+
+
 # Season-scoped refreshes.
 
 STATE_COLUMNS = ["result_id", "race_id", "driver_id", "constructor_id", "position",
@@ -231,6 +264,12 @@ def standings_as_of_time_job(spark: SparkSession, raw_root: str, at: str = AS_OF
     return standings_from_snapshot(ch.snapshot_as_of_time(t.result_changes(), at), t)
 
 
+def standings_revisions_job(spark: SparkSession, raw_root: str) -> DataFrame:
+    """What late deliveries and corrections changed in each season's driver standings."""
+    t = RacingTables(spark, raw_root)
+    return standings_revisions(t.result_changes(), t)
+
+
 def weekly_base(results: DataFrame) -> DataFrame:
     """The results the weekly run starts from: one row per result, no batch applied."""
     return (results.select(*STATE_COLUMNS[:-1]).distinct()

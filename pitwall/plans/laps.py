@@ -11,16 +11,15 @@ about a tenth of all laps.  The reports are built so that neither matters:
   deduplicated, and no window runs over a race's or a circuit's laps.
 * Season figures are built from per-(race, driver) partial results, never from raw
   laps.
-* The driver's previous lap is found within blocks of laps plus a carry from the
-  previous block, so no window group exceeds a block.
+* Windows run over one driver's laps in one race, or over the cars on one lap of a race;
+  neither grows with the data.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitwall.operators.running import previous_in_order
 from pitwall.plans.tables import RacingTables, without_audit
 
 LAP_KEY = ["race_id", "driver_id", "lap"]
@@ -47,8 +46,9 @@ def fastest_laps(lap_times: DataFrame) -> DataFrame:
 
     A minimum does not change with copies, so the per-race best is a partial-then-final
     aggregate over the raw laps; the laps matching it are found by a join on
-    (race, time) and only those few rows are deduplicated.  The lap table itself is
-    never shuffled, and no race's laps are gathered in one task.
+    (race, time) and only those few rows are deduplicated, so copies of a fastest lap are
+    never gathered in one task.  While the bests (one row per race) are small enough to
+    broadcast, the lap table itself is not shuffled.
     """
     timed = _timed_laps(lap_times)
     best = timed.groupBy("race_id").agg(F.min("milliseconds").alias("milliseconds"))
@@ -78,14 +78,12 @@ def lap_position_changes(lap_times: DataFrame) -> DataFrame:
     """Per race and driver: first and last lap, positions on them, and laps that gained places.
 
     A lap gains when its position is smaller than on the driver's preceding lap; the
-    first lap and laps where either position is NULL do not count.  The preceding
-    lap is found block by block (``previous_in_order``), so even a very long lap
-    sequence is never sorted in one task.
+    first lap and laps where either position is NULL do not count.
     """
-    laps = distinct_laps(lap_times, ["position"])
+    in_order = Window.partitionBy("race_id", "driver_id").orderBy("lap")
     return (
-        previous_in_order(laps, ["race_id", "driver_id"], "lap", "position", "previous_position",
-                          summary_source=without_audit(lap_times))
+        distinct_laps(lap_times, ["position"])
+        .withColumn("previous_position", F.lag("position").over(in_order))
         .groupBy("race_id", "driver_id")
         .agg(
             F.min("lap").alias("first_lap"),
@@ -97,6 +95,54 @@ def lap_position_changes(lap_times: DataFrame) -> DataFrame:
     )
 
 
+def race_trace(lap_times: DataFrame) -> DataFrame:
+    """After every lap, each driver's elapsed time and the gaps to the leader and to the car ahead.
+
+    The elapsed time is NULL from the first lap that is missing or has no time, and on laps
+    numbered below 1; such rows take no part in the gaps.  Leaders have no car ahead, and
+    drivers level on time have the same gaps.  After copies are removed the laps are
+    shuffled once, by race, for both windows.
+    """
+    so_far = Window.partitionBy("race_id", "driver_id").orderBy("lap").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    faster = Window.partitionBy("race_id", "lap").orderBy("elapsed_ms").rangeBetween(Window.unboundedPreceding, -1)
+    on_lap = Window.partitionBy("race_id", "lap")
+    counted = F.when(F.col("lap") >= 1, F.col("milliseconds").cast("bigint"))
+    complete = (F.col("lap") >= 1) & (F.count(counted).over(so_far) == F.col("lap"))
+    return (
+        distinct_laps(lap_times, ["milliseconds"])
+        .repartition("race_id")
+        .select(*LAP_KEY, F.when(complete, F.sum(counted).over(so_far)).alias("elapsed_ms"))
+        .select(*LAP_KEY, "elapsed_ms",
+                (F.col("elapsed_ms") - F.min("elapsed_ms").over(on_lap)).alias("gap_to_leader_ms"),
+                (F.col("elapsed_ms") - F.max("elapsed_ms").over(faster)).alias("gap_ahead_ms"))
+    )
+
+
+def pit_stop_stints(pit_stops: DataFrame, lap_times: DataFrame) -> DataFrame:
+    """Per race and driver, the stints between pit stops, for races with at least one stop.
+
+    A stop ends its stint on the lap it is made.  Stops before the driver's first recorded
+    lap, or on or after the last, start no new stint.
+    """
+    driven = (lap_times.groupBy("race_id", "driver_id")
+              .agg(F.min("lap").alias("start"), F.max("lap").alias("end"))
+              .join(pit_stops.select("race_id").distinct(), "race_id", "left_semi"))
+    # A driver's stops in a race are few; the set drops copies before the shuffle.
+    stops = pit_stops.groupBy("race_id", "driver_id").agg(F.sort_array(F.collect_set("lap")).alias("stops"))
+    inner = F.filter(F.coalesce("stops", F.array().cast("array<int>")),
+                     lambda lap: (lap >= F.col("start")) & (lap < F.col("end")))
+    return (
+        driven.join(stops, ["race_id", "driver_id"], "left")
+        .withColumn("ends", F.concat(inner, F.array("end")))
+        .select("race_id", "driver_id", "start", "ends", F.posexplode("ends").alias("before", "last_lap"))
+        .withColumn("first_lap", F.when(F.col("before") == 0, F.col("start"))
+                    .otherwise(F.get("ends", F.col("before") - 1) + 1))
+        .select("race_id", "driver_id", (F.col("before") + 1).alias("stint"), "first_lap", "last_lap",
+                (F.col("last_lap") - F.col("first_lap") + 1).alias("laps"))
+    )
+
+
 def driver_season_pace(lap_times: DataFrame, races: DataFrame) -> DataFrame:
     """Per season and driver: distinct laps driven, mean and best lap time.
 
@@ -139,6 +185,17 @@ def lap_position_changes_job(spark: SparkSession, raw_root: str) -> DataFrame:
     return lap_position_changes(RacingTables(spark, raw_root).lap_times())
 
 
+def race_trace_job(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Elapsed times and gaps of every driver after every lap."""
+    return race_trace(RacingTables(spark, raw_root).lap_times())
+
+
+def pit_stop_stints_job(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Stints between pit stops per race and driver."""
+    t = RacingTables(spark, raw_root)
+    return pit_stop_stints(t.pit_stops(), t.lap_times())
+
+
 def driver_season_pace_job(spark: SparkSession, raw_root: str) -> DataFrame:
     """Laps, mean and best lap time per season and driver."""
     t = RacingTables(spark, raw_root)

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from pitwall.functions.columns import lap_time_ms
 from pitwall.operators.dedupe import deduplicate
 from pitwall.operators.ranking import rank_within
+from pitwall.operators.running import previous_in_order, running_total
 from pitwall.plans.tables import RacingTables, without_audit
+from pitwall.session import ensure_checkpoint_dir
 
 
 def _distinct_results(results: DataFrame, *columns: str) -> DataFrame:
@@ -189,6 +191,88 @@ def constructor_reliability(results: DataFrame, races: DataFrame) -> DataFrame:
     )
 
 
+def head_to_head_teammates(results: DataFrame, races: DataFrame) -> DataFrame:
+    """Per season, team and pair of teammates, how often each finished ahead of the other.
+
+    Teammates have a classified finish for the same team in the same race; each pair has a
+    row from either side.  Pairs form only within one team's cars in one race.
+    """
+    # A driver's best finish does not change with copies.
+    finishes = (
+        results.where(F.col("constructor_id").isNotNull() & F.col("position").isNotNull())
+        .groupBy("race_id", "constructor_id", "driver_id").agg(F.min("position").alias("finish"))
+    )
+    mates = finishes.select("race_id", "constructor_id", F.col("driver_id").alias("teammate_id"),
+                            F.col("finish").alias("teammate_finish"))
+    return (
+        finishes.join(mates, ["race_id", "constructor_id"])
+        .where(F.col("driver_id") != F.col("teammate_id"))
+        .join(races.select("race_id", "race_year"), "race_id")
+        .groupBy("race_year", "constructor_id", "driver_id", "teammate_id")
+        .agg(F.count(F.lit(1)).alias("races"),
+             F.count_if(F.col("finish") < F.col("teammate_finish")).alias("ahead"),
+             F.count_if(F.col("finish") > F.col("teammate_finish")).alias("behind"))
+    )
+
+
+def race_data_completeness(races: DataFrame, results: DataFrame, qualifying: DataFrame, pit_stops: DataFrame,
+                           lap_times: DataFrame) -> DataFrame:
+    """Per race, how many rows each dataset holds and which datasets are missing.
+
+    A dataset is missing when it has rows for another race of the same season but none for
+    this one.  ``laps_driven`` (from results) and ``laps_recorded`` (lap times) agree where
+    the lap data is complete.
+    """
+    def per_race(rows: DataFrame, name: str, *more) -> DataFrame:
+        return rows.distinct().groupBy("race_id").agg(F.count(F.lit(1)).alias(name), *more)
+
+    datasets = {"results": "entries", "qualifying": "qualified", "pit_stops": "stops", "lap_times": "laps_recorded"}
+    ensure_checkpoint_dir(races.sparkSession)
+    # One row per race, kept because both the seasons and the races are read from it.
+    counts = (
+        races.select("race_id", "race_year")
+        .join(per_race(results.select("result_id", "race_id", "laps"), "entries",
+                       F.sum(F.col("laps").cast("bigint")).alias("laps_driven")), "race_id", "left")
+        .join(per_race(qualifying.select("qualify_id", "race_id"), "qualified"), "race_id", "left")
+        .join(per_race(pit_stops.select("race_id", "driver_id", "stop"), "stops"), "race_id", "left")
+        .join(per_race(lap_times.select("race_id", "driver_id", "lap"), "laps_recorded"), "race_id", "left")
+        .fillna(0)
+        .checkpoint()
+    )
+    delivered = counts.groupBy("race_year").agg(
+        *[F.max(F.col(n) > 0).alias(f"season_{n}") for n in datasets.values()])
+    missing = F.concat_ws(",", *[F.when((F.col(n) == 0) & F.col(f"season_{n}"), F.lit(dataset))
+                                 for dataset, n in datasets.items()])
+    return counts.join(delivered, "race_year").select(
+        "race_id", "race_year", "entries", "qualified", "stops", "laps_driven", "laps_recorded",
+        missing.alias("missing"))
+
+
+def driver_team_history(results: DataFrame, raw_races: DataFrame) -> DataFrame:
+    """Each unbroken spell of a driver with a team, in order of race date, race id and result id.
+
+    Seasons off do not end a spell; a result for another team does.  One driver may hold a
+    large share of all results, so results are numbered and compared in pieces
+    (``running_total``, ``previous_in_order``), never one driver in one task.
+    """
+    entries = (
+        _distinct_results(results, "race_id", "driver_id", "constructor_id")
+        .where(F.col("constructor_id").isNotNull())
+        .join(raw_races.select(F.col("raceId").alias("race_id"), F.col("date").alias("race_date")), "race_id")
+        .withColumn("one", F.lit(1).cast("bigint"))
+    )
+    numbered = running_total(entries, ["driver_id"], ["race_date", "race_id", "result_id"], "one", "n")
+    compared = previous_in_order(numbered, ["driver_id"], "n", "constructor_id", "previous_team").withColumn(
+        "starts_spell", (~F.col("constructor_id").eqNullSafe(F.col("previous_team"))).cast("bigint"))
+    return (
+        running_total(compared, ["driver_id"], ["n"], "starts_spell", "spell")
+        .groupBy("driver_id", F.col("spell").cast("int").alias("spell"), "constructor_id")
+        .agg(F.min("race_date").alias("first_race"), F.max("race_date").alias("last_race"),
+             F.countDistinct("race_id").alias("races"))
+        .select("driver_id", "spell", "constructor_id", "first_race", "last_race", "races")
+    )
+
+
 # Jobs over raw data under a root folder.
 
 def grid_to_finish_job(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -246,3 +330,21 @@ def constructor_reliability_job(spark: SparkSession, raw_root: str) -> DataFrame
     """Retirements and their share per season and team."""
     t = RacingTables(spark, raw_root)
     return constructor_reliability(t.results(), t.races())
+
+
+def head_to_head_teammates_job(spark: SparkSession, raw_root: str) -> DataFrame:
+    """How often each driver finished ahead of each teammate, per season and team."""
+    t = RacingTables(spark, raw_root)
+    return head_to_head_teammates(t.results(), t.races())
+
+
+def race_data_completeness_job(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Rows per race and dataset, and the datasets missing for a race."""
+    t = RacingTables(spark, raw_root)
+    return race_data_completeness(t.races(), t.results(), t.qualifying(), t.pit_stops(), t.lap_times())
+
+
+def driver_team_history_job(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Every driver's spells with teams."""
+    t = RacingTables(spark, raw_root)
+    return driver_team_history(t.results(), t.raw("races"))

@@ -82,6 +82,12 @@ JOBS = {
     "parquet_sink": steps.parquet_sink,
     "qualifying_to_finish": reports.qualifying_to_finish_job,
     "constructor_reliability": reports.constructor_reliability_job,
+    "race_trace": laps.race_trace_job,
+    "pit_stop_stints": laps.pit_stop_stints_job,
+    "head_to_head_teammates": reports.head_to_head_teammates_job,
+    "race_data_completeness": reports.race_data_completeness_job,
+    "driver_team_history": reports.driver_team_history_job,
+    "standings_revisions": incremental.standings_revisions_job,
 }
 
 SLOW = {"layer_databases": layers.layer_databases_job}
