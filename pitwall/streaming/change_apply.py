@@ -5,8 +5,9 @@ result (the greatest version) and writes them to the folder of its batch id,
 replacing any earlier attempt of the same batch.  Reading the table takes, per
 result, the row with the greatest version over all batches, so a lower version that
 arrives late never overrides a higher one, and ids whose winning row is a delete are
-absent.  Writes cost the size of a batch, not of the table; ``compact`` folds the
-batches into one folder when they pile up.
+absent.  Most writes cost the size of a batch, not of the table; every ``FOLD_EVERY``-th
+batch also takes in the rows before it, so a read never goes back further than two such
+folds.  Older batch folders can be deleted once no reader uses them.
 """
 
 from __future__ import annotations
@@ -18,13 +19,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pitwall.operators import changes as ch
 from pitwall.plans.tables import change_feed
 from pitwall.session import scratch_path
-from pitwall.sources.files import write_parquet
 from pitwall.sources.specs import RESULT_CHANGES_SCHEMA
-from pitwall.streaming.file_ingest import MAX_FILE_AGE, dataset_files, write_batches_idempotently
+from pitwall.streaming.file_ingest import BATCH_COLUMN, MAX_FILE_AGE, dataset_files, write_batches_idempotently
 
 KEY = ch.RESULT_KEY
 LOG_COLUMNS = [KEY, *ch.RESULT_DATA_COLUMNS, "version", "op"]
 
+#: How many batches apart the folds are.  It belongs to the table: changing it needs a new one.
+FOLD_EVERY = 50
+
 
 def _latest_rows(changes: DataFrame) -> DataFrame:
     packed = F.struct("version", "op", *ch.RESULT_DATA_COLUMNS)
@@ -34,6 +37,18 @@ def _latest_rows(changes: DataFrame) -> DataFrame:
     )
 
 
+def _rows_up_to(spark: SparkSession, target: str, batch_id: int | None = None) -> DataFrame:
+    """The table's stored rows, from the last fold but one to the given batch.
+
+    The last fold may still be in the making; the one before it is complete.
+    """
+    log = spark.read.parquet(target)
+    if batch_id is None:
+        batch_id = log.agg(F.max(BATCH_COLUMN)).first()[0]
+    first = (batch_id // FOLD_EVERY - 1) * FOLD_EVERY
+    return log.where(F.col(BATCH_COLUMN).between(first, batch_id)).select(*LOG_COLUMNS)
+
+
 def apply_change_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Stream change-feed files under ``source`` into the keyed table at ``target``, then stop."""
@@ -44,7 +59,10 @@ def apply_change_stream(spark: SparkSession, source: str, target: str, checkpoin
     write = write_batches_idempotently(target)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        write(_latest_rows(batch), batch_id)
+        rows = batch.select(*LOG_COLUMNS)
+        if batch_id > 0 and batch_id % FOLD_EVERY == 0:
+            rows = rows.unionByName(_rows_up_to(batch.sparkSession, target, batch_id - 1))
+        write(_latest_rows(rows), batch_id)
 
     query = (
         feed.writeStream.foreachBatch(merge_batch)
@@ -58,18 +76,10 @@ def apply_change_stream(spark: SparkSession, source: str, target: str, checkpoin
 
 def read_applied(spark: SparkSession, target: str) -> DataFrame:
     """The keyed results table: each result's row at its greatest version, if an upsert."""
-    log = spark.read.parquet(target).select(*LOG_COLUMNS)
-    latest = _latest_rows(log)
+    latest = _latest_rows(_rows_up_to(spark, target))
     return latest.where(F.col("op") == ch.UPSERT).drop("op")
 
 
-def compact(spark: SparkSession, target: str, into: str) -> DataFrame:
-    """Fold all batches of a keyed table into one folder at ``into`` (a new location)."""
-    log = spark.read.parquet(target).select(*LOG_COLUMNS)
-    write_parquet(_latest_rows(log).withColumn("batch_id", F.lit(0)), into)
-    return spark.read.parquet(into)
-
-
 def streaming_change_apply_job(spark: SparkSession, raw_root: str) -> DataFrame:
     """Stream the delivered change feed into a new keyed results table and read it."""
     work = scratch_path(spark, "change-apply")

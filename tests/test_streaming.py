@@ -64,14 +64,17 @@ def test_standings_stream_equals_batch_standings(spark, tiny, tmp_folder):
     assert bag(got.collect()) == bag(marts.constructor_standings(rr).collect())
 
 
-def test_compacting_the_keyed_table_keeps_its_rows(spark, tiny, tmp_folder):
+def test_change_stream_folds_old_batches_into_later_ones(spark, tiny, tmp_folder, monkeypatch):
+    monkeypatch.setattr(change_apply, "FOLD_EVERY", 2)
     feed = spark.read.schema(RESULT_CHANGES_SCHEMA).parquet(f"{tiny}/result_changes.parquet")
     source = f"{tmp_folder}/changes"
-    for i, part in enumerate(feed.randomSplit([0.5, 0.5], seed=11)):
-        part.write.parquet(f"{source}/{i}")
+    for i, part in enumerate(feed.randomSplit([1.0] * 6, seed=11)):
+        part.coalesce(1).write.parquet(f"{source}/{i}")
     target, ck = f"{tmp_folder}/table", f"{tmp_folder}/ck"
     change_apply.apply_change_stream(spark, f"{source}/*/*.parquet", target, ck, max_files_per_trigger=1)
-    before = change_apply.read_applied(spark, target)
-    change_apply.compact(spark, target, f"{tmp_folder}/compacted")
-    after = change_apply.read_applied(spark, f"{tmp_folder}/compacted")
-    assert bag(before.collect()) == bag(after.collect())
+    want = ch.snapshot_latest(RacingTables(spark, tiny).result_changes())
+    got = change_apply.read_applied(spark, target)
+    assert bag(got.select(*want.columns).collect()) == bag(want.collect())
+    # The fold at batch 2 holds what batches 0 and 1 brought, so they are not needed any more.
+    later = spark.read.option("basePath", target).parquet(*[f"{target}/batch_id={i}" for i in range(2, 6)])
+    assert later.select("result_id").distinct().count() == feed.select("resultId").distinct().count()
