@@ -1,10 +1,11 @@
 """Find benchmark passages in documents, allowing for small edits.
 
-Benchmark items are cut into overlapping pieces.  By the q-gram lemma a piece of ``m``
+Benchmark items are cut into overlapping pieces that start so close together that a quote lies
+within the edits of one of them, wherever it starts.  By the q-gram lemma a piece of ``m``
 characters that occurs with at most ``k`` edits shares at least ``m - q + 1 - k * q`` of its
 q-grams with that place, all of them within ``k`` diagonals.  Shared q-grams are counted in
-overlapping diagonal bands, bands below the bound are dropped, and what remains is
-verified by alignment inside the band.  Only letters, digits and marks count, in any case,
+overlapping diagonal bands, bands below the bound are dropped, first for long and then for
+short q-grams, and what remains is verified by alignment inside the band.  Only letters, digits and marks count, in any case,
 so spacing and punctuation never hide a passage.
 """
 
@@ -22,8 +23,11 @@ from pitwall.llm.wordhash import BLOCK, folded, grams
 from pitwall.session import ensure_checkpoint_dir
 
 GRAM = 8
-PIECE = 100
+SHORT_GRAM = 3
+PIECE = 60
 EDIT_RATE = 0.1
+#: Letters between the starts of pieces; no more than the edits that a piece allows.
+STRIDE = 6
 SHORTEST = 25
 
 #: Characters of benchmark text searched for in one pass over the documents.
@@ -40,15 +44,21 @@ _HITS = "array<struct<item_id:long,start:int,end:int,edits:int>>"
 
 @dataclass(frozen=True)
 class Pieces:
-    """Pieces of benchmark items, with a sorted index of their q-grams."""
+    """Pieces of benchmark items, with a sorted index of the items' q-grams.
+
+    ``letters`` holds all items in a row and ``starts`` where each piece begins in it.  The
+    q-gram at ``at`` is part of the pieces from ``low`` up to ``high``.
+    """
 
     items: np.ndarray
-    codes: np.ndarray
+    letters: np.ndarray
+    starts: np.ndarray
     sizes: np.ndarray
     budgets: np.ndarray
     gram: np.ndarray
-    piece: np.ndarray
-    offset: np.ndarray
+    at: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
     present: np.ndarray
     least: int
 
@@ -75,29 +85,45 @@ def _crowded(places: np.ndarray, least: int) -> np.ndarray:
 
 def index_pieces(items: list[tuple[int, str]]) -> Pieces:
     """Cut items into pieces and index their q-grams; items under ``SHORTEST`` letters are left out."""
-    owners, codes = [], []
+    owners, starts, sizes, letters, found, at, done = [], [], [], [], [], [], 0
     for item, text in items:
         body = _compact(text or "")[0]
         if body.size < SHORTEST:
             continue
         last = max(0, body.size - PIECE)
-        for start in sorted({*range(0, last, PIECE // 2), last}):
-            owners.append(item)
-            codes.append(body[start:start + PIECE])
-    sizes = np.array([c.size for c in codes], np.int64)
+        firsts = sorted({*range(0, last, STRIDE), last})
+        owners += [item] * len(firsts)
+        starts += [done + first for first in firsts]
+        sizes += [min(PIECE, body.size)] * len(firsts)
+        letters.append(body)
+        found.append(grams(body, GRAM))
+        at.append(done + np.arange(found[-1].size))
+        done += body.size
+    starts, sizes = np.array(starts, np.int64), np.array(sizes, np.int64)
     budgets = np.minimum((sizes * EDIT_RATE).astype(np.int64), (sizes - GRAM) // GRAM)
-    found = [grams(c, GRAM) for c in codes] or [np.empty(0, np.uint64)]
-    gram = np.concatenate(found)
+    gram = np.concatenate(found or [np.empty(0, np.uint64)])
     order = np.argsort(gram, kind="stable")
+    at = np.concatenate(at or [np.empty(0, np.int64)])[order]
     present = np.zeros(1 << _FILTER_BITS, bool)
     present[gram >> np.uint64(64 - _FILTER_BITS)] = True
-    piece = np.repeat(np.arange(len(codes)), [g.size for g in found][:len(codes)])
-    offset = np.concatenate([np.arange(g.size) for g in found])
-    least = int(_bound(sizes, budgets).min()) if codes else 1
-    padded = np.zeros((len(codes), PIECE), np.uint64)
-    for row, code in zip(padded, codes):
-        row[:code.size] = code
-    return Pieces(np.array(owners, np.int64), padded, sizes, budgets, gram[order], piece[order], offset[order], present, least)
+    least = int(_bound(sizes, budgets).min()) if owners else 1
+    return Pieces(np.array(owners, np.int64), np.concatenate(letters or [np.empty(0, np.uint64)]), starts, sizes, budgets, gram[order], at,
+                  np.searchsorted(starts + sizes, at + GRAM, "left"), np.searchsorted(starts, at, "right"), present, least)
+
+
+def _alike(body: np.ndarray, found: np.ndarray, index: Pieces) -> np.ndarray:
+    """The candidates that also share enough runs of ``SHORT_GRAM`` letters inside their bands."""
+    piece, first = found.T
+    size, width = index.sizes[piece], 2 * (index.budgets[piece] + 1)
+    longest, widest = int(size.max()), int(width.max())
+    place = first[:, None] + np.arange(longest + widest - 1)
+    here = np.where((place >= 0) & (place < body.size), body[np.clip(place, 0, body.size - 1)], 0)
+    letters = index.letters[np.minimum(index.starts[piece][:, None] + np.arange(longest), index.letters.size - 1)]
+    same = np.stack([here[:, band:band + longest] == letters for band in range(widest)])
+    runs = longest - SHORT_GRAM + 1
+    shared = np.logical_and.reduce([same[:, :, i:i + runs] for i in range(SHORT_GRAM)]).any(axis=0)
+    shared &= np.arange(runs) <= size[:, None] - SHORT_GRAM
+    return found[shared.sum(axis=1) >= size - SHORT_GRAM + 1 - index.budgets[piece] * SHORT_GRAM]
 
 
 def _aligned(body: np.ndarray, found: np.ndarray, index: Pieces) -> np.ndarray:
@@ -114,8 +140,9 @@ def _aligned(body: np.ndarray, found: np.ndarray, index: Pieces) -> np.ndarray:
     last = costs.copy()
     for i in range(int(size.max())):
         place = first[:, None] + bands + i
+        letter = index.letters[index.starts[piece] + np.minimum(i, size - 1)]
         here = np.where((place >= 0) & (place < body.size), body[np.clip(place, 0, body.size - 1)], 0)
-        after = costs + (here != index.codes[piece, i][:, None]) * _EDIT
+        after = costs + (here != letter[:, None]) * _EDIT
         after[:, :-1] = np.minimum(after[:, :-1], costs[:, 1:] + _EDIT)
         costs = np.minimum.accumulate(after - bands * _EDIT, axis=1) + bands * _EDIT + outside
         ended = size == i + 1
@@ -126,6 +153,19 @@ def _aligned(body: np.ndarray, found: np.ndarray, index: Pieces) -> np.ndarray:
     return np.stack((cost // _EDIT, start, np.minimum(first + best + size, body.size)), axis=1)
 
 
+def _ranges(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each first one on, as many as its size says."""
+    return np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(int(sizes.sum()))
+
+
+def _along_diagonals(diagonal: np.ndarray, index: Pieces) -> np.ndarray:
+    """Which hits have enough others on diagonals near theirs for any piece to reach its bound."""
+    ordered = np.sort(diagonal)
+    reach = int(index.budgets.max())
+    # A piece's hits lie within ``reach`` diagonals of each other, so all of them are counted for each.
+    return np.searchsorted(ordered, diagonal + reach, "right") - np.searchsorted(ordered, diagonal - reach, "left") >= index.least
+
+
 def _candidates(body: np.ndarray, index: Pieces) -> np.ndarray:
     """Rows (piece, first diagonal of a band) whose shared q-grams reach the bound."""
     here = grams(body, GRAM)
@@ -137,9 +177,13 @@ def _candidates(body: np.ndarray, index: Pieces) -> np.ndarray:
     total = int(times.sum())
     if not total:
         return np.empty((0, 2), np.int64)
-    at = np.repeat(low - np.cumsum(times) + times, times) + np.arange(total)
-    piece = index.piece[at]
-    diagonal = np.repeat(places, times) - index.offset[at] + PIECE
+    at = _ranges(low, times)
+    place = np.repeat(places, times)
+    near = _along_diagonals(place - index.at[at], index)
+    at, place = at[near], place[near]
+    times = index.high[at] - index.low[at]
+    piece = _ranges(index.low[at], times)
+    diagonal = np.repeat(place - index.at[at], times) + index.starts[piece] + PIECE
     step = index.budgets[piece] + 1
     band = diagonal // step
     keys = np.concatenate((piece, piece)) * (1 << 32) + np.concatenate((band, band - 1)) + 1
@@ -157,7 +201,9 @@ def find_pieces(text: str, index: Pieces) -> list[tuple[int, int, int, int]]:
         block = body[base:base + BLOCK + 2 * PIECE]
         candidates = _candidates(block, index)
         for at in range(0, len(candidates), _TOGETHER):
-            some = candidates[at:at + _TOGETHER]
+            some = _alike(block, candidates[at:at + _TOGETHER], index)
+            if not some.size:
+                continue
             for p, (edits, start, end) in zip(some[:, 0], _aligned(block, some, index).tolist()):
                 if edits <= index.budgets[p]:
                     found.setdefault(int(index.items[p]), []).append(
@@ -203,8 +249,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
     """List where documents repeat benchmark passages.
 
     Returns the document's id, ``item_id``, ``start`` and ``end`` (code points, end exclusive)
-    and ``edits`` for every stretch that matches.  A stretch of about ``PIECE`` letters of an
-    item, or a whole shorter item, is enough, with up to ``EDIT_RATE`` edits per letter.
+    and ``edits`` for every stretch that matches.  ``PIECE`` letters in a row from anywhere in
+    an item, or a whole shorter item, are enough.  Pieces may have up to ``EDIT_RATE`` edits per
+    letter, and so a stretch may reach a few letters beyond a quote.
     Null texts hold nothing; items with fewer than ``SHORTEST`` letters are too short to be
     told from chance and match nothing; an item without an id is reported as -1.  Repeated
     document rows are each reported.

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from pitwall.llm.benchmark_overlap import benchmark_overlaps, without_benchmark
+from pitwall.llm.benchmark_overlap import benchmark_overlaps, find_pieces, index_pieces, without_benchmark
 from pitwall.llm.near_copies import near_copies, without_near_copies
 from pitwall.llm.repeated_passages import repeated_passages
 
@@ -106,6 +106,19 @@ def test_benchmark_passages_are_found_with_edits(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [2, 3, 4]
 
 
+def test_quotes_from_anywhere_in_a_benchmark_item_are_found():
+    rng = random.Random(3)
+    item = prose(rng, 60)
+    index = index_pieces([(7, item)])
+    letters = item.replace(" ", "")
+    for size in (60, 80, 100):
+        for start in range(len(letters) - size + 1):
+            before, quote = prose(rng, 20) + " ", letters[start:start + size]
+            (item_id, first, end, _), = find_pieces(before + quote + " " + prose(rng, 20), index)
+            assert item_id == 7 and first <= len(before) + 6 and end >= len(before) + size - 6
+    assert find_pieces(prose(rng, 3000), index) == []
+
+
 def test_empty_tables(spark):
     none = frame(spark, [])
     items = spark.createDataFrame([], "item_id long, text string")
