@@ -35,7 +35,12 @@ _FORMS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 _SIGNS = {"email": "@", "ip": "[0-9]", "card": "[0-9]", "phone": "[+]"}
-_VALUE = r"(?<![A-Za-z0-9])(?=[A-Za-z._@/-]*+[0-9])[A-Za-z0-9]++(?:[._@/-][A-Za-z0-9]++)*+"
+# Short groups with digits, some in brackets, joined by single marks or spaces, are one value; capitals may
+# stand between them.  Anything else ends at a space.
+_GROUP = r"(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{1,6}+(?![A-Za-z0-9])"
+_GROUPS = (rf"(?:\({_GROUP}\)|(?<![A-Za-z0-9])(?:[A-Za-z]{{1,4}}-)?+{_GROUP})"
+           rf"(?:(?:[\x20./-]|(?<=\))|(?=\())(?:[A-Z]{{2,4}}[\x20-])?+(?:\({_GROUP}\)|{_GROUP}))++(?![._@/-][A-Za-z0-9])")
+_VALUE = _GROUPS + r"|(?<![A-Za-z0-9])(?=[A-Za-z._@/-]*+[0-9])[A-Za-z0-9]++(?:[._@/-][A-Za-z0-9]++)*+"
 _NONE = "cast(array() as array<struct<start:int,rank:int,end:int,value:string,before:string>>)"
 
 

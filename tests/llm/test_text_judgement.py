@@ -67,6 +67,15 @@ def test_surroundings_of_seeds_lead_to_other_identifiers(spark):
     assert found[30] == "learned:21:31" and found[31] == ""
 
 
+def test_identifiers_in_groups_are_learned_whole(spark):
+    # Made-up phone, account and member numbers.
+    values = ["555 010 9999", "(555) 010-9999", "(555)010 9999", "GB29 NWBK 6016 1331 9268 18", "AB-99-8877", "AB12-3456789-X"]
+    seeds = [f"for help please call +1 555 010 {i:04}" for i in range(60)]
+    texts = [*seeds, *[f"for help please call {v}, or write." for v in values], *[f"the sum was {v} long" for v in values]]
+    found = [r["text"] for r in without_personal_data(frame(spark, texts)).orderBy("doc_id").collect()][len(seeds):]
+    assert found == ["for help please call [LEARNED], or write."] * len(values) + texts[-len(values):]
+
+
 def test_licence_notices(spark):
     texts = ["Some prose.\nLicensed under the Apache License, version 2.0\nMore.", "Driving licence under the seat.", None, "",
              "It is free. This work is licensed under the GNU General Public License, version 2.", "Released under the MIT License.\n" * 2]
