@@ -1,11 +1,12 @@
 """Quality rules, personal data, licence notices and host reputation on rows built here."""
 
 import re
+import textwrap
 
 import numpy as np
 
 from pitwall.llm.host_reputation import Rule, host_reputation, judge_urls
-from pitwall.llm.license_notices import license_notices
+from pitwall.llm.license_notices import TEMPLATES, license_notices
 from pitwall.llm.personal_data import described_spans, personal_spans, without_personal_data
 from pitwall.llm.quality_rules import fit_rules, judged, learn_rules, with_counts
 
@@ -83,6 +84,18 @@ def test_licence_notices(spark):
     assert found == [(0, "Apache-2.0"), (4, "GPL-2.0"), (5, "MIT"), (5, "MIT")]
 
 
+def test_licence_texts_are_found_across_lines(spark):
+    by_name = {}
+    for name, notice in TEMPLATES:
+        by_name.setdefault(name, []).append(notice)
+    whole = [(name, max(by_name[name], key=len)) for name in ("MIT", "BSD", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0")]
+    wrapped = [(name, "Some code.\n\n# " + "\n# ".join(textwrap.wrap(notice, 78)) + "\n\nimport this") for name, notice in whole]
+    short = [("MIT", "This project is released under the MIT License"), ("MIT", "\n".join(textwrap.wrap(by_name["MIT"][0], 78)[:3]))]
+    cases = [*whole, *wrapped, *short]
+    found = [(r["doc_id"], r["licence"]) for r in license_notices(frame(spark, [t for _, t in cases])).orderBy("doc_id").collect()]
+    assert found == [(i, name) for i, (name, _) in enumerate(cases)]
+
+
 def test_hosts_borrow_from_their_domain(spark):
     pages = ([("http://bad.spam.com/x", False)] * 40 + [("http://new.spam.com/x", None)] + [("http://www.fine.org/", True)] * 40
              + [("https://one.fine.org/a?b", False), (None, None), ("no address", None), ("http://EN.fine.org", None)])
