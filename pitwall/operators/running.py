@@ -3,7 +3,7 @@
 A window ``sum(...) over (partition by keys order by ...)`` sorts each group in a
 single task.  When one group can hold a large share of all rows (one driver who
 enters almost every race, in a season whose races grow with the data), that task
-does most of the work.  ``running_total`` instead computes an exact prefix sum in
+does most of the work.  ``running_totals`` instead computes exact prefix sums in
 pieces:
 
 1. rows are range-partitioned on (keys, order), so a large group is spread over
@@ -19,7 +19,7 @@ step sees the same partition of every row even when tasks are retried.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.session import ensure_checkpoint_dir
@@ -27,11 +27,12 @@ from pitwall.session import ensure_checkpoint_dir
 SEGMENT = "__segment"
 
 
-def running_total(df: DataFrame, keys: list[str], order: list[str], value: str, name: str,
-                  partitions: int | None = None) -> DataFrame:
-    """``df`` with ``name``: the sum of ``value`` over each key's rows up to this one in ``order``.
+def running_totals(df: DataFrame, keys: list[str], order: list[str], totals: dict[str, str],
+                   partitions: int | None = None) -> DataFrame:
+    """``df`` with running sums: ``totals`` names, for each new column, the column it adds up.
 
-    Rows must be unique on (keys, order), so the order is total within each key.
+    Each sum runs over its key's rows up to this one in ``order``.  Rows must be unique on
+    (keys, order), or alike in all they carry, and keys must not be null.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -44,21 +45,23 @@ def running_total(df: DataFrame, keys: list[str], order: list[str], value: str,
     )
     local = Window.partitionBy(SEGMENT, *keys).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    with_local = placed.withColumn("__local", F.sum(value).over(local))
-    totals = placed.groupBy(SEGMENT, *keys).agg(F.sum(value).alias("__segment_total"))
     earlier = Window.partitionBy(*keys).orderBy(SEGMENT).rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("__offset", F.coalesce(F.sum("__segment_total").over(earlier),
-                                                       _zero_like(df, value)))
+    sums = placed.groupBy(SEGMENT, *keys).agg(*[F.sum(value).alias(f"__sum_{name}") for name, value in totals.items()])
+    offsets = sums.select(SEGMENT, *keys, *[
+        F.coalesce(F.sum(f"__sum_{name}").over(earlier), F.lit(0)).alias(f"__before_{name}") for name in totals])
+    local_sums = placed.withColumns({name: F.sum(value).over(local) for name, value in totals.items()})
     return (
-        with_local.join(offsets.select(SEGMENT, *keys, "__offset"), [SEGMENT, *keys])
-        .withColumn(name, F.col("__local") + F.col("__offset"))
-        .drop(SEGMENT, "__local", "__offset")
+        local_sums.join(offsets, [SEGMENT, *keys])
+        .withColumns({name: F.col(name) + F.col(f"__before_{name}") for name in totals})
+        .drop(SEGMENT, *[f"__before_{name}" for name in totals])
     )
 
 
-def _zero_like(df: DataFrame, value: str) -> Column:
-    return F.lit(0).cast(df.schema[value].dataType)
+def running_total(df: DataFrame, keys: list[str], order: list[str], value: str, name: str,
+                  partitions: int | None = None) -> DataFrame:
+    """``df`` with ``name``: the sum of ``value`` over each key's rows up to this one in ``order``."""
+    return running_totals(df, keys, order, {name: value}, partitions)
 
 
 def previous_in_order(df: DataFrame, keys: list[str], order: str, value: str, name: str,
