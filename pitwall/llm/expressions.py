@@ -41,3 +41,13 @@ def matches(text: Column, pattern: str) -> Column:
         return F.aggregate(chunks, F.struct(F.lit(0).alias("end"), empty.alias("found")), add_chunk, lambda state: state["found"])
 
     return bind(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda values: F.when(F.size(values) > 0, place(values)).otherwise(empty))
+
+
+#: Words as runs of characters other than space, tab and line breaks.
+WORD = r"[^\x20\x09-\x0D]+"
+
+
+def ordered_key(value: Column) -> Column:
+    """A text that is never null and sorts like the value's bytes, null first."""
+    text = value.cast("string")
+    return F.when(text.isNull(), "").otherwise(F.concat(F.lit("="), text))

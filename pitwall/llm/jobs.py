@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import (benchmark_overlap, host_reputation, length_buckets, license_notices, main_text, near_copies,
-                         personal_data, quality_rules, repeated_passages, uniform_shards)
+from pitwall.llm import (benchmark_overlap, host_reputation, length_buckets, license_notices, main_text, manifest,
+                         near_copies, personal_data, quality_rules, repeated_passages, source_mixing, uniform_shards)
 from pitwall.llm.host_reputation import Rule
 
 #: Hosts and paths that are judged by hand; the longest rule that fits decides.
@@ -108,3 +108,25 @@ def judge_quality(spark: SparkSession, root: str) -> DataFrame:
     return quality_rules.with_counts(docs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         quality_rules.failed_limits().alias("base_failed"), quality_rules.accepted(rules).alias("kept"))
+
+
+def verified_documents(docs: DataFrame) -> DataFrame:
+    """Every document's hashes and proof, and whether its text as ``received`` still leads to the root."""
+    def row_hash(text: str) -> Column:
+        return manifest.leaf_hash(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), F.col(text))
+
+    leaves = docs.select("doc_id", "source", row_hash("text").alias("leaf"), row_hash("received").alias("received_leaf"))
+    return (manifest.merkle_manifest(leaves)
+            .select("doc_id", "leaf", "subroot", "root", F.sha2(manifest.siblings(F.col("path")), 256).alias("proof_sha256"),
+                    manifest.folded(F.col("received_leaf"), F.col("path")).alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def mix_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document a mix takes in which the sources weigh 1, 2, 3, 1, 2 and so on."""
+    weight = F.col("place") % 3 + 1
+    sizes, sources, mix = source_mixing.mixed_sources(read_table(spark, root, "documents"), weight)
+    taken = mix.groupBy("doc_id").agg(F.sum(F.col("end") - F.col("begin")).alias("taken"))
+    targets = sources.select("tree", F.col("size").alias("source_size"), "target")
+    return (sizes.join(targets, "tree").join(taken, "doc_id", "left")
+            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))

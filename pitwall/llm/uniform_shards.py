@@ -22,23 +22,41 @@ CELL_ROWS = 1_000_000
 
 #: Populations from which numpy can draw hypergeometric numbers.
 _DRAWABLE = 1_000_000_000
+#: Standard deviations around the likeliest number beyond which none is ever drawn.
+_REACH = 12
+
+
+def hypergeometric(good: int, bad: int, taken: int) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of good rows that ``taken`` rows of all can hold, with their probabilities.
+
+    Neighbouring probabilities have a simple ratio, so populations of any size work.
+    """
+    mode = (taken + 1) * (good + 1) // (good + bad + 2)
+    spread = taken / (good + bad) * good / (good + bad) * bad
+    reach = int(_REACH * spread ** 0.5) + 3 * _REACH
+    numbers = np.arange(max(0, taken - bad, mode - reach), min(good, taken, mode + reach) + 1)
+    k = numbers[:-1].astype(np.float64)
+    steps = np.log(good - k) + np.log(taken - k) - np.log(k + 1) - np.log(bad - taken + k + 1)
+    logs = np.concatenate(([0.0], np.cumsum(steps)))
+    weights = np.exp(logs - logs.max())
+    return numbers, weights / weights.sum()
 
 
 def split_counts(room: np.ndarray, taken: int, rng: np.random.Generator) -> np.ndarray:
     """How many of ``taken`` rows, drawn from all, go to each cell with the given room.
 
-    From a billion rows on the expected numbers are taken, from which a draw would differ
-    by less than one row in ten thousand.
+    Cells too large for numpy's generator are halved by draws from the same distribution.
     """
     total = int(room.sum())
+    if room.size == 1 or taken in (0, total):
+        return room * (taken > 0) if room.size > 1 else np.array([taken])
     if total < _DRAWABLE:
         return rng.multivariate_hypergeometric(room, taken, method="marginals")
-    share = room * (taken / total)
-    counts = np.floor(share).astype(np.int64)
-    order = np.argsort(counts - share, kind="stable")
-    order = order[counts[order] < room[order]]
-    counts[order[:taken - int(counts.sum())]] += 1
-    return counts
+    middle = room.size // 2
+    left = int(room[:middle].sum())
+    numbers, shares = hypergeometric(left, total - left, taken)
+    drawn = int(numbers[min(np.searchsorted(np.cumsum(shares), rng.random()), numbers.size - 1)])
+    return np.concatenate((split_counts(room[:middle], drawn, rng), split_counts(room[middle:], taken - drawn, rng)))
 
 
 def partition_counts(partition: int, ends: np.ndarray, room: np.ndarray, seed: int) -> np.ndarray:

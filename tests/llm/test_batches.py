@@ -1,11 +1,12 @@
 """Packing gives back every text with the least padding; sharding is exact and uniform."""
 
 import itertools
+import math
 
 import numpy as np
 
 from pitwall.llm.length_buckets import bucket_lengths, packed_batches
-from pitwall.llm.uniform_shards import partition_counts, split_counts, uniform_shards
+from pitwall.llm.uniform_shards import hypergeometric, partition_counts, split_counts, uniform_shards
 
 
 def test_bucket_lengths_have_the_least_padding():
@@ -54,6 +55,18 @@ def test_communication_matrix_adds_up():
     assert split_counts(large, 1_234_567_891, np.random.default_rng(0)).sum() == 1_234_567_891
 
 
+def test_split_follows_the_hypergeometric_distribution():
+    for good, bad, taken in ((5, 7, 4), (1, 30, 30), (40, 3, 41), (200, 300, 250), (0, 4, 2)):
+        numbers, shares = hypergeometric(good, bad, taken)
+        exact = {k: math.comb(good, k) * math.comb(bad, taken - k) / math.comb(good + bad, taken)
+                 for k in range(max(0, taken - bad), min(good, taken) + 1)}
+        got = dict(zip(numbers.tolist(), shares))
+        assert all(abs(got.get(k, 0.0) - p) < 1e-12 for k, p in exact.items()) and set(got) <= set(exact)
+    numbers, shares = hypergeometric(20_000_000_000, 10_000_000_000, 15_000_000_000)
+    mean = (numbers * shares).sum()
+    assert abs(mean - 1e10) < 1 and abs(((numbers - mean) ** 2 * shares).sum() / (15e9 * 2 / 3 / 3 / 2) - 1) < 1e-6
+
+
 def test_every_shard_is_equally_likely(spark):
     rows = spark.range(0, 40, numPartitions=4)
     first = [next(r["shard"] for r in uniform_shards(rows, 4, seed).collect() if r["id"] == 0) for seed in range(24)]
