@@ -22,13 +22,16 @@ TRAINING_PAGES = 400
 TRAINING_CHARS = 200_000
 
 #: Elements whose content is never text of the page.
-UNSEEN = {"script", "style", "title", "template", "noscript", "svg", "math", "iframe", "object", "canvas", "audio", "video"}
+UNSEEN = {"script", "style", "title", "template", "noscript", "svg", "iframe", "object", "canvas", "audio", "video", "annotation",
+          "annotation-xml"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i",
           "img", "ins", "kbd", "mark", "nobr", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong",
-          "sub", "sup", "time", "tt", "u", "var", "wbr"}
+          "sub", "sup", "time", "tt", "u", "var", "wbr",
+          "math", "menclose", "mfrac", "mi", "mn", "mo", "mover", "mpadded", "mroot", "mrow", "ms", "mspace", "msqrt", "mstyle", "msub",
+          "msubsup", "msup", "mtable", "mtd", "mtext", "mtr", "munder", "munderover", "semantics"}
 
-#: Tags and words of class, id and role attributes that mark what surrounds an article.
+#: Tags, and words of class, id and role attributes, that tell of what surrounds an article.
 SURROUNDINGS = {"ad", "ads", "advert", "advertisement", "alert", "aside", "banner", "breadcrumb", "breadcrumbs", "button",
                 "comment", "comments", "consent", "cookie", "cookies", "copyright", "dialog", "disclaimer", "discussion",
                 "fieldset", "footer", "form", "header", "legal", "login", "masthead", "menu", "modal", "nav", "navbar",
@@ -37,26 +40,37 @@ SURROUNDINGS = {"ad", "ads", "advert", "advertisement", "alert", "aside", "banne
                 "social", "sponsor", "sponsored", "subscribe", "textarea", "toolbar", "widget"}
 ARTICLE = {"article", "content", "entry", "main", "post", "story"}
 
-FEATURES = ("always", "in article", "in surroundings", "links over half", "some links", "under 5 words", "over 15 words",
-            "sentence end", "heading", "list item", "paragraph", "copyright sign", "first block", "last block")
-_PRIOR = np.array([0, 3, -3, -1, 0, -0.5, 0.5, 0.5, 0, -0.5, 0.5, -1, 0, 0], float)
-_CUES = (1, 2)
+#: Words that say of an element only what it has beside it, as in ``has-sidebar``.
+_BESIDE = re.compile(r"(?<![a-z])(?:has|have|with|without|no|hide|show)[-_][a-z]+")
+
+#: What an element says about the text in it, by its tag or by its name.
+MARKS = ("article tag", "article name", "surroundings tag", "surroundings name")
+FEATURES = ("always", *[f"nearest mark: {m}" for m in MARKS], *[f"further mark: {m}" for m in MARKS],
+            "links over half", "some links", "under 5 words", "over 15 words", "sentence end", "heading", "list item", "paragraph",
+            "copyright sign", "first block", "last block")
+_PRIOR = np.array([0, 3, 2, -3, -3, 0.5, 0.5, -5, -5, -1, 0, -0.5, 0.5, 0.5, 0.5, -0.5, 0.5, -1, 0, 0], float)
+_CUES = slice(1, 1 + 2 * len(MARKS))
+_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
 
 @dataclass
 class Block:
-    """A leaf block: its text, the tag it stands in, and what surrounds it."""
+    """A leaf block: its text, the tag it stands in, and the marks of the elements around it, nearest first."""
 
     tag: str
-    cue: str
+    element: int
     text: str = ""
     linked: int = 0
+    marks: tuple[str, ...] = ()
 
 
 @dataclass
-class _Open:
+class _Element:
     tag: str
-    cue: str = ""
+    around: int = 0
+    mark: str = ""
+    letters: int = 0
+    heading: int = len(_HEADINGS)
 
 
 @dataclass
@@ -65,26 +79,27 @@ class _Page(HTMLParser):
 
     def __post_init__(self):
         super().__init__(convert_charrefs=True)
-        self.open = [_Open("body")]
+        self.elements = [_Element("body")]
+        self.open = [0]
         self.parts: list[str] = []
         self.linked = self.unseen = self.links = 0
 
     def _break(self):
         text = " ".join("".join(self.parts).split())
         if text:
-            around = next((x for x in reversed(self.open) if x.tag not in INLINE), self.open[0])
-            self.blocks.append(Block(around.tag, self.open[-1].cue, text, self.linked))
+            around = next((i for i in reversed(self.open) if self.elements[i].tag not in INLINE), 0)
+            self.blocks.append(Block(self.elements[around].tag, self.open[-1], text, self.linked))
         self.parts, self.linked = [], 0
 
     def _close(self, tag: str, within: set[str]):
         for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag == tag:
+            if self.elements[self.open[i]].tag == tag:
                 for gone in self.open[i:]:
-                    self.links -= gone.tag == "a"
-                    self.unseen -= gone.tag in UNSEEN
+                    self.links -= self.elements[gone].tag == "a"
+                    self.unseen -= self.elements[gone].tag in UNSEEN
                 del self.open[i:]
                 return
-            if self.open[i].tag in within:
+            if self.elements[self.open[i]].tag in within:
                 return
 
     def handle_starttag(self, tag, attrs):
@@ -99,23 +114,14 @@ class _Page(HTMLParser):
             return
         self.links += tag == "a"
         self.unseen += tag in UNSEEN
-        self.open.append(_Open(tag, self._cue(tag, attrs)))
-
-    def _cue(self, tag: str, attrs) -> str:
-        around = self.open[-1].cue
-        if tag in ("html", "body"):
-            return ""
-        named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-        names = set(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", named).lower())) if named else set()
-        if names & SURROUNDINGS or tag in SURROUNDINGS and not (tag == "header" and around == "article"):
-            return "form" if tag == "form" else "surroundings"
-        if (tag in ARTICLE or names & ARTICLE) and (around != "surroundings" or tag == "main"):
-            return "article"
-        return around
+        self.elements.append(_Element(tag, self.open[-1], _mark(tag, attrs)))
+        self.open.append(len(self.elements) - 1)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
-        if tag in UNSEEN:
+        if tag in ("script", "style"):
+            self.set_cdata_mode(tag)  # browsers take these as open
+        elif tag in UNSEEN:
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
@@ -133,6 +139,48 @@ class _Page(HTMLParser):
     def close(self):
         super().close()
         self._break()
+        self._settle_marks()
+
+    def _settle_marks(self):
+        """Give every block the marks around it, without those of elements that hold the article itself.
+
+        Such a wrapper has most of the page's plain text and a heading of the highest level, or nearly all text.
+        """
+        elements = self.elements
+        for b in self.blocks:
+            elements[b.element].letters += len(b.text) - b.linked
+            if b.tag in _HEADINGS:
+                elements[b.element].heading = min(elements[b.element].heading, _HEADINGS.index(b.tag))
+        for e in reversed(elements[1:]):
+            elements[e.around].letters += e.letters
+            elements[e.around].heading = min(elements[e.around].heading, e.heading)
+        page = elements[0]
+        marks: list[tuple[str, ...]] = [()]
+        for e in elements[1:]:
+            above = marks[e.around]
+            mark = e.mark
+            if mark.startswith("surroundings") and (e.letters * 10 > page.letters * 9 or e.letters * 2 > page.letters and e.heading == page.heading < len(_HEADINGS)):
+                mark = "article tag" if e.tag in ("article", "main") else ""
+            if mark == "surroundings tag" and e.tag == "header" and above and above[0].startswith("article"):
+                mark = ""
+            if e.tag == "main":
+                above = ()
+            marks.append(above if not mark or mark in above else (mark, *above))
+        for b in self.blocks:
+            b.marks = marks[b.element]
+
+
+def _mark(tag: str, attrs) -> str:
+    """What an element's tag, or the words of its class, id and role, say about its text."""
+    if tag in ("html", "body"):
+        return ""
+    named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
+    words = set(re.findall(r"[a-z]+", _BESIDE.sub("", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", named).lower()))) if named else set()
+    if tag in SURROUNDINGS:
+        return "surroundings tag"
+    if words & SURROUNDINGS:
+        return "surroundings name"
+    return "article tag" if tag in ARTICLE else "article name" if words & ARTICLE else ""
 
 
 def leaf_blocks(html: str) -> list[Block]:
@@ -148,9 +196,9 @@ def describe(blocks: list[Block]) -> np.ndarray:
     rows = np.zeros((len(blocks), len(FEATURES)))
     for i, b in enumerate(blocks):
         words = b.text.count(" ") + 1
-        rows[i] = (1, b.cue == "article", b.cue in ("surroundings", "form"), b.linked * 2 > len(b.text), b.linked > 0, words < 5,
-                   words > 15, b.text[-1] in ".!?…\"”»:;", b.tag in ("h1", "h2", "h3", "h4", "h5", "h6"), b.tag == "li", b.tag == "p",
-                   "©" in b.text, i == 0, i == len(blocks) - 1)
+        rows[i] = (1, *[m in b.marks[:1] for m in MARKS], *[m in b.marks[1:] for m in MARKS],
+                   b.linked * 2 > len(b.text), b.linked > 0, words < 5, words > 15, b.text[-1] in ".!?…\"”»:;",
+                   b.tag in _HEADINGS, b.tag == "li", b.tag == "p", "©" in b.text, i == 0, i == len(blocks) - 1)
     return rows
 
 

@@ -155,8 +155,8 @@ def merkle_manifest(rows: DataFrame, group: str = "source", row_id: str = "doc_i
     passes = _arrays(_placed(leaves))
 
     groups = running_totals(_tops(passes[-1]).select("tree", "hash", F.lit(1).alias("one")), [], ["tree"], {"place": "one"})
-    top = _arrays(groups.select(F.lit("").alias("tree"), (F.col("place") - 1).alias("slot"), "hash",
-                                F.struct("tree", "hash").alias("row")))
+    top = _arrays(stored(groups.select(F.lit("").alias("tree"), (F.col("place") - 1).alias("slot"), "hash",
+                                       F.struct("tree", "hash").alias("row")), "subroots"))
     root = _tops(top[-1]).select("tree", F.col("hash").alias("root"), F.array().cast("array<struct<before:string,after:string>>").alias("path"))
     above = _descended(top, root).select("row.tree", F.col("row.hash").alias("subroot"), "root", "path")
     return _descended(passes, above).select("row.*", "subroot", "root", "path")
