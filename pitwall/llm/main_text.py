@@ -48,7 +48,7 @@ MARKS = ("article tag", "article name", "surroundings tag", "surroundings name")
 FEATURES = ("always", *[f"nearest mark: {m}" for m in MARKS], *[f"further mark: {m}" for m in MARKS],
             "links over half", "some links", "under 5 words", "over 15 words", "sentence end", "heading", "list item", "paragraph",
             "copyright sign", "first block", "last block")
-_PRIOR = np.array([0, 3, 2, -3, -3, 0.5, 0.5, -5, -5, -1, 0, -0.5, 0.5, 0.5, 0.5, -0.5, 0.5, -1, 0, 0], float)
+_PRIOR = np.array([0, 3, 2, -3, -3, 0.5, 0.5, -5, -5, -1, 0, -0.5, 0.5, 0.5, 1, -0.5, 0.5, -1, 0, 0], float)
 _CUES = slice(1, 1 + 2 * len(MARKS))
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 

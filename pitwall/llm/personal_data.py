@@ -2,8 +2,8 @@
 
 E-mail addresses, IP addresses, card and phone numbers are found by their form.  They are
 the seeds: the words before them are patterns, and patterns and the identifier-like values
-they precede make a graph.  A pattern is trusted as far as its values are, and a value as far
-as its best pattern is; after a few rounds the values that only trusted patterns lead to
+they precede make a graph.  A pattern is trusted while most of its values are seeds or follow
+other trusted patterns too; after a few rounds the values that trusted patterns lead to
 are reported as well, though no form describes them.
 """
 
@@ -20,7 +20,7 @@ from pitwall.session import ensure_checkpoint_dir
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("email", "ip", "card", "phone", "learned")
 
-#: Rounds of scoring, the trust a pattern needs, and the different seeds that it must precede.
+#: Rounds of scoring, the share of good values a pattern needs, and the different seeds that it must precede.
 ROUNDS = 3
 TRUST = 0.8
 SEEDS = 5
@@ -111,18 +111,24 @@ def _others(text: Column) -> Column:
 
 
 def trusted_patterns(edges: DataFrame) -> DataFrame:
-    """Score patterns and values by each other and return the patterns to trust.
+    """Score patterns by the values they precede, and return the patterns to trust.
 
     ``edges`` holds distinct rows of ``before`` (the pattern), ``value`` and ``known`` (whether
-    the value is a seed).  Returns ``before``.
+    the value is a seed).  A pattern is trusted while seeds, and values that another trusted pattern
+    also precedes, make up ``TRUST`` of its different values, ``SEEDS`` of them being seeds.  No
+    value speaks for a pattern because of that pattern alone.  Returns ``before``.
     """
-    values = edges.groupBy("value").agg(F.max(F.col("known").cast("double")).alias("trust"))
-    for _ in range(ROUNDS):
-        patterns = (edges.join(values, "value").groupBy("before")
-                    .agg(F.avg("trust").alias("pattern_trust"), F.count_if("known").alias("seeds")).where(F.col("seeds") >= SEEDS))
-        values = (edges.join(patterns, "before", "left").groupBy("value")
-                  .agg(F.greatest(F.max(F.col("known").cast("double")), F.coalesce(F.max("pattern_trust"), F.lit(0.0))).alias("trust")))
-    return patterns.where(F.col("pattern_trust") >= TRUST).select("before")
+    def scored(supported: DataFrame) -> DataFrame:
+        return (supported.groupBy("before").agg(F.avg(F.col("good").cast("int")).alias("share"), F.count_if("known").alias("seeds"))
+                .where((F.col("share") >= TRUST) & (F.col("seeds") >= SEEDS)).select("before", F.lit(1).alias("trusted")))
+
+    values = edges.groupBy("before", "value").agg(F.max("known").alias("known"))
+    patterns = scored(values.withColumn("good", F.col("known")))
+    for _ in range(ROUNDS - 1):
+        led = values.join(patterns, "before", "left").withColumn("trusted", F.coalesce("trusted", F.lit(0)))
+        by_value = led.groupBy("value").agg(F.sum("trusted").alias("patterns"))
+        patterns = scored(led.join(by_value, "value").withColumn("good", F.col("known") | (F.col("patterns") > F.col("trusted"))))
+    return patterns.select("before")
 
 
 def _learned(found: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import re
 import textwrap
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from pitwall.llm.host_reputation import Rule, host_reputation, judge_urls
 from pitwall.llm.license_notices import TEMPLATES, license_notices
@@ -77,6 +78,66 @@ def test_identifiers_in_groups_are_learned_whole(spark):
     assert found == ["for help please call [LEARNED], or write."] * len(values) + texts[-len(values):]
 
 
+def test_ordinary_numbers_after_mixed_patterns_stay(spark):
+    # Made-up phone numbers and stock counts.
+    phones = [f"you can call +1 555 010 {i:04}" for i in range(45)]
+    stock = [f"you can call {100_000 + 37 * i} parts from the store" for i in range(55)]
+    assert [r[0] for r in without_personal_data(frame(spark, stock + phones)).orderBy("doc_id").select("text").limit(55).collect()] == stock
+
+
+def test_planted_identifiers_are_found_and_others_left(spark):
+    # Made-up phone numbers, member numbers and part numbers.
+    rng = np.random.default_rng(5)
+    openings = ["please call us at", "my member number is", "reach me under", "the part number was", "it weighs about"]
+    texts, planted = [], set()
+    for i in range(1500):
+        opening = openings[rng.integers(5)]
+        telling = opening in openings[:3]
+        if telling and rng.random() < 0.9:
+            value = f"+49 30 {rng.integers(10**6, 10**7)}"
+        else:
+            value = f"{'QX' if telling else 'PN'}-{rng.integers(10**4, 10**5)}-{rng.integers(10, 99)}"
+            if telling:
+                planted.add(i)
+        texts.append(f"As I said, {opening} {value} today.")
+    found = {r["doc_id"] for r in personal_spans(frame(spark, texts)).select("doc_id", described_spans("spans").alias("s")).collect() if "learned" in r["s"]}
+    assert len(planted) > 50 and found == planted
+
+
+def test_trust_passes_on_to_patterns_with_the_same_values(spark):
+    # Made-up phone numbers and customer numbers.
+    texts = [f"please call +1 555 010 {i:04}" for i in range(60)]
+    texts += [f"customer file +1 555 010 {i:04}" for i in range(8)] + [f"weather file +1 555 010 {i:04}" for i in range(8)]
+    texts += [f"{words} KD-{i:06}" for i in range(10) for words in ("please call", "customer file")]
+    texts += [f"weather file WX-{i:06}" for i in range(10)] + ["customer file KD-777777", "weather file KD-888888"]
+    found = [r["s"] for r in personal_spans(frame(spark, texts)).orderBy("doc_id").select(described_spans("spans").alias("s")).collect()]
+    assert found[-2] == "learned:14:23" and found[-1] == ""
+
+
+def luhn(digits):
+    doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+    return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
+
+
+def spans_by_form(text):
+    """Identifiers by their plain form, with Python's own regular expressions."""
+    forms = [("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+             ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(p) <= 255 for p in v.split("."))),
+             ("card", r"[0-9]([\x20-]?[0-9])+", lambda v: 14 <= len(re.sub("[^0-9]", "", v)) <= 19 and luhn(re.sub("[^0-9]", "", v))),
+             ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 10 <= len(re.sub("[^0-9]", "", v)) <= 15)]
+    found = [(m.start(), rank, m.end(), kind) for rank, (kind, form, valid) in enumerate(forms) for m in re.finditer(form, text) if valid(m.group())]
+    return ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in sorted(found))
+
+
+def test_forms_agree_with_plain_expressions(spark):
+    rng = np.random.default_rng(8)
+    pieces = ["1", "25", "255", "4111111111111111", "0", ".", ".", "@", "a", "é", "-", " ", " ", "+", "(", ")", "+4915112345678", "x.y", "mail@a.b", "\n"]
+    texts = ["".join(rng.choice(pieces, rng.integers(1, 30))) for _ in range(600)]
+    found = [r["s"] for r in personal_spans(frame(spark, texts)).orderBy("doc_id").select(described_spans(
+        F.filter("spans", lambda s: s["rank"] < 4)).alias("s")).collect()]
+    assert found == [spans_by_form(t) for t in texts]
+
+
 def test_licence_notices(spark):
     texts = ["Some prose.\nLicensed under the Apache License, version 2.0\nMore.", "Driving licence under the seat.", None, "",
              "It is free. This work is licensed under the GNU General Public License, version 2.", "Released under the MIT License.\n" * 2]
