@@ -4,6 +4,8 @@ A notice is a run of words, wherever lines and sentences end.  It is compared wi
 templates by the Dice coefficient of their sets of word pairs.  Any notice that is like enough to a
 template holds some of a few of its pairs, so texts are compared only around those, with
 the template laid in line with them and room for words that were put in or left out.
+Version numbers don't count in the comparison.  They, and the few words that tell licences of one
+family apart, are read from the notice itself.
 """
 
 from __future__ import annotations
@@ -61,6 +63,20 @@ _APACHE_HEADER = (
     "obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
     'software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or '
     "implied. See the License for the specific language governing permissions and limitations under the License.")
+_ISC_GRANT = (
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the "
+    "above copyright notice and this permission notice appear in all copies.")
+_ISC_WARRANTY = (
+    ' THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF '
+    "MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES "
+    "WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF "
+    "OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.")
+_CREATIVE_COMMONS = (
+    ("BY", "Attribution"), ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"), ("BY-SA", "Attribution-ShareAlike"))
+_VERSIONED = (
+    ("AGPL-3.0", "GNU Affero General Public"), ("Apache-2.0", "Apache"), ("BSL-1.0", "Boost Software"), ("EPL-2.0", "Eclipse Public"),
+    ("GPL-3.0", "GNU General Public"), ("LGPL-3.0", "GNU Lesser General Public"), ("MPL-2.0", "Mozilla Public"))
 _GNU = (("AGPL-3.0", "Affero General", "3", "19 November 2007", "2007"), ("GPL-2.0", "General", "2", "June 1991", "1989, 1991"),
         ("GPL-3.0", "General", "3", "29 June 2007", "2007"), ("LGPL-2.1", "Lesser General", "2.1", "February 1999", "1991, 1999"),
         ("LGPL-3.0", "Lesser General", "3", "29 June 2007", "2007"))
@@ -78,25 +94,36 @@ TEMPLATES = (
     ("MIT", _MIT_GRANT + _MIT_REST),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
     ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions 1.1. Contributor means each individual or legal entity that creates, contributes to the creation of, or owns Covered Software."),
-    ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("ISC", _ISC_GRANT),
+    ("ISC", _ISC_GRANT + _ISC_WARRANTY),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, compile, "
+                  "sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or "
+                  "non-commercial, and by any means."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at "
+                "https://www.eclipse.org/legal/epl-2.0/"),
+    ("EPL-2.0", "All rights reserved. This program and the accompanying materials are made available under the terms of the Eclipse Public License v2.0"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt or copy at http://www.boost.org/LICENSE_1_0.txt)"),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0 Universal."),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
-    ("BSD", "Released under the BSD License."),
     ("BSD", _BSD_GRANT),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
-    ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    *((f"CC-{kind}-4.0", form) for kind, words in _CREATIVE_COMMONS for form in (
+        f"Licensed under CC {kind} 4.0.", f"This work is licensed under a Creative Commons {words} 4.0 International License.",
+        f"This work is licensed under a Creative Commons {words.replace('Derivatives', 'Derivs')} 3.0 Unported License.")),
+    *((name, f"This work is licensed under the {words} License, version {name.split('-')[1]}.") for name, words in _VERSIONED),
+    *((name, f"Licensed under the {words} License, Version {name.split('-')[1]}.") for name, words in _VERSIONED),
+    *((name, f"Released under the {words} License.") for name, words in (("BSD", "BSD"), ("ISC", "ISC"), ("MIT", "MIT"))),
+    ("Unlicense", "Released under the Unlicense."),
 )
 
+#: What GNU and Creative Commons notices say beyond their family.
+_VARIANTS = {"NC": "nc|noncommercial", "ND": "nd|noderivatives|noderivs", "SA": "sa|sharealike"}
+_VERSION = (r"(?i)(?:version|\bv|licen[cs]e|universal|cc0|attribution[a-z-]*|\bby(?:[- ](?:nc|nd|sa))*)[\s,.(\"-]*v?[\s.]*([0-9]{1,2}(?:\.[0-9]{1,2})?)(?![0-9])")
+
 _BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
 _WORD = r"[\p{L}\p{N}]++[^\p{L}\p{N}]*+"
 
@@ -105,7 +132,7 @@ _LONGEST = 1 << 12
 
 
 def _pairs(text: str) -> list[tuple[str, str]]:
-    words = [w for w in re.split(r"[\W_]+", text.lower()) if w]
+    words = [re.sub(r"^[0-9]{1,2}$", "#", w) for w in re.split(r"[\W_]+", text.lower()) if w]
     return list(zip(words, words[1:]))
 
 
@@ -134,11 +161,25 @@ def _sure_pairs(pairs: list[tuple[str, str]], likeness: float) -> set[tuple[str,
 
 
 def _word_pairs(words: Column) -> Column:
-    bare = F.transform(words, lambda w: F.lower(F.regexp_replace(w, _BETWEEN_WORDS, "")))
+    bare = F.transform(words, lambda w: F.regexp_replace(F.lower(F.regexp_replace(w, _BETWEEN_WORDS, "")), "^[0-9]{1,2}$", "#"))
     return bind(bare, lambda held: F.zip_with(F.slice(held, 1, F.greatest(F.size(held) - 1, F.lit(0))), F.slice(held, 2, F.size(held)),
                                               lambda a, b: F.concat(a, F.lit(" "), b)))
 
 
+def _named(template: Column, notice: Column) -> Column:
+    """The template's licence with the version, and in its family the variant, that the notice names."""
+    def says(words: str) -> Column:
+        return F.rlike(notice, F.lit(rf"(?i)\b(?:{words})\b"))
+
+    stem = F.regexp_replace(template, "-[0-9.]+$", "")
+    gnu = F.when(says("affero|agpl"), "AGPL").when(says("lesser|library|lgpl"), "LGPL").otherwise("GPL")
+    commons = F.concat(F.lit("CC-BY"), *[F.when(says(words), f"-{variant}").otherwise("") for variant, words in _VARIANTS.items()])
+    family = F.when(stem.isin("AGPL", "GPL", "LGPL"), gnu).when(F.startswith(stem, F.lit("CC-BY")), commons).otherwise(stem)
+    version = F.regexp_extract(notice, _VERSION, 1)
+    whole = F.when(version == "", "").when(F.contains(version, F.lit(".")), F.concat(F.lit("-"), version)).otherwise(F.concat(F.lit("-"), version, F.lit(".0")))
+    return F.when(stem == template, template).otherwise(F.concat(family, whole))
+
+
 def _best_run(pairs: Column, template: Column, first: Column, likeness: float) -> Column:
     """The run of pairs most like a template that begins near ``first``: its ``start`` and ``end``.
 
@@ -170,7 +211,7 @@ def license_notices(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     Returns the document's id, ``licence``, ``likeness`` (the Dice coefficient, at least the one
     asked for) and the ``notice``, one row per notice.  Of notices that overlap, the one that shares most
-    with its template stays (of equals the last by name).  Null and empty texts have none;
+    with its template stays (of equals the last by name).  A notice without a version gives the licence's bare name.  Null and empty texts have none;
     repeated rows and repeated notices are each listed.  Templates need at least two words.
     """
     known = [(name, _pairs(notice)) for name, notice in templates]
@@ -209,10 +250,12 @@ def license_notices(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     def notices(words: Column) -> Column:
         found = bind(_word_pairs(words), lambda pairs: F.transform(laid(pairs), lambda at: compared(pairs, at)))
         alike = F.array_distinct(F.filter(found, lambda n: n["likeness"] >= likeness - 1e-9))
-        return F.transform(bind(alike, apart), lambda n: F.struct(
+        whole = F.transform(bind(alike, apart), lambda n: F.struct(
             n["licence"].alias("licence"), n["likeness"].alias("likeness"),
             F.concat(F.array_join(F.slice(words, n["start"] + 1, n["end"] - n["start"]), ""),
                      F.regexp_extract(F.get(words, n["end"]), r"^\S+", 0)).alias("notice")))
+        return F.transform(whole, lambda n: F.struct(_named(n["licence"], n["notice"]).alias("licence"), n["likeness"].alias("likeness"),
+                                                     n["notice"].alias("notice")))
 
     marked = bind(F.lower(F.col(text)), lambda held: F.exists(F.array(*map(F.lit, markers)), lambda word: F.contains(held, word)))
     words = F.regexp_extract_all(F.col(text), F.lit(_WORD), F.lit(0))

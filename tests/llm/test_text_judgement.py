@@ -157,6 +157,56 @@ def test_licence_texts_are_found_across_lines(spark):
     assert found == [(i, name) for i, (name, _) in enumerate(cases)]
 
 
+def test_each_licence_goes_by_its_own_name(spark):
+    cases = {
+        "Photos are licensed under CC BY-ND 4.0, texts are not.": "CC-BY-ND-4.0",
+        "It was licensed under CC BY-SA 3.0 last year.": "CC-BY-SA-3.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.": "CC-BY-SA-3.0",
+        "This photo is licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License.": "CC-BY-NC-ND-3.0",
+        "// Distributed under the Boost Software License, Version 1.0.\n// (See accompanying file LICENSE_1_0.txt)": "BSL-1.0",
+        "Copyright (c) 2020 Someone\n\nPermission to use, copy, modify, and distribute this software for any purpose with or without fee\n"
+        "is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.": "ISC",
+        "This is free and unencumbered software released\ninto the public domain.": "Unlicense",
+        "This program is made available under the terms of the Eclipse Public License 2.0 which is available at\n"
+        "https://www.eclipse.org/legal/epl-2.0/": "EPL-2.0",
+        "To the extent possible under law, Someone has waived all copyright and related or neighboring rights to this work.": "CC0-1.0",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public\n"
+        "License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.": "LGPL-2.1",
+        "This work is licensed under the GNU General Public License, version 1.": "GPL-1.0",
+        "Released under the ISC License.": "ISC",
+        "She was licensed under the Medical Act of 1983 and released under the old terms.": None,
+        "The public license of the boat, version 2, was granted free of charge to any person.": None,
+    }
+    found = {r["doc_id"]: r["licence"] for r in license_notices(frame(spark, list(cases))).collect()}
+    assert [found.get(i) for i in range(len(cases))] == list(cases.values())
+
+
+def test_likeness_is_the_best_of_all_word_windows(spark):
+    rng = np.random.default_rng(2)
+    template = "one two three four five six seven eight nine ten"
+    words = template.split()
+
+    def pairs(run):
+        return set(zip(run, run[1:]))
+
+    texts = []
+    for _ in range(60):
+        inner = [w for w in words if rng.random() > 0.06]
+        texts.append(" ".join([*rng.choice(["x", "y", "one", "ten"], 4), *inner, *rng.choice(["x", "y", "two"], 3)]))
+    found = {r["doc_id"]: r["likeness"] for r in license_notices(frame(spark, texts), templates=[("L", template)]).collect()}
+    for i, text in enumerate(texts):
+        run = text.split()
+        best = max(2 * len(pairs(run[a:b]) & pairs(words)) / (len(pairs(run[a:b])) + len(words) - 1)
+                   for a in range(len(run)) for b in range(a + 2, len(run) + 1))
+        assert (i in found) == (best >= 0.8) and found.get(i, 0) <= best + 1e-9
+
+
+def test_texts_full_of_notices_and_empty_tables(spark):
+    texts = ["Released under the MIT License.\n" * 2000, "word " * 200_000]
+    assert license_notices(frame(spark, texts)).count() == 2000
+    assert license_notices(frame(spark, texts).limit(0)).count() == 0
+
+
 def test_hosts_borrow_from_their_domain(spark):
     pages = ([("http://bad.spam.com/x", False)] * 40 + [("http://new.spam.com/x", None)] + [("http://www.fine.org/", True)] * 40
              + [("https://one.fine.org/a?b", False), (None, None), ("no address", None), ("http://EN.fine.org", None)])
