@@ -5,7 +5,8 @@ within the edits of one of them, wherever it starts.  By the q-gram lemma a piec
 characters that occurs with at most ``k`` edits shares at least ``m - q + 1 - k * q`` of its
 q-grams with that place, all of them within ``k`` diagonals.  Shared q-grams are counted in
 overlapping diagonal bands, bands below the bound are dropped, first for long and then for
-short q-grams, and what remains is verified by alignment inside the band.  Only letters, digits and marks count, in any case,
+short q-grams, and what remains is verified by alignment inside the band.  Items too short for that
+are looked for as they are, word by word.  Only letters, digits and marks count, in any case,
 so spacing and punctuation never hide a passage.
 """
 
@@ -19,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.wordhash import BLOCK, folded, grams
+from pitwall.llm.wordhash import BLOCK, folded, grams, words
 from pitwall.session import ensure_checkpoint_dir
 
 GRAM = 8
@@ -28,7 +29,10 @@ PIECE = 60
 EDIT_RATE = 0.1
 #: Letters between the starts of pieces; no more than the edits that a piece allows.
 STRIDE = 6
+#: Letters from which on an item may be quoted in part or with edits.
 SHORTEST = 25
+#: Words, or else letters, that a short item needs for a document to be dropped because of it.
+TELLING_WORDS, TELLING_LETTERS = 3, 12
 
 #: Characters of benchmark text searched for in one pass over the documents.
 PASS_CHARS = 4_000_000
@@ -47,7 +51,8 @@ class Pieces:
     """Pieces of benchmark items, with a sorted index of the items' q-grams.
 
     ``letters`` holds all items in a row and ``starts`` where each piece begins in it.  The
-    q-gram at ``at`` is part of the pieces from ``low`` up to ``high``.
+    q-gram at ``at`` is part of the pieces from ``low`` up to ``high``.  ``short`` has the sorted
+    hashes of short items and their ids, by their number of words.
     """
 
     items: np.ndarray
@@ -61,6 +66,7 @@ class Pieces:
     high: np.ndarray
     present: np.ndarray
     least: int
+    short: dict[int, tuple[np.ndarray, np.ndarray]]
 
 
 def _compact(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -83,12 +89,19 @@ def _crowded(places: np.ndarray, least: int) -> np.ndarray:
     return places[np.cumsum(edges)[:-1] > 0]
 
 
-def index_pieces(items: list[tuple[int, str]]) -> Pieces:
-    """Cut items into pieces and index their q-grams; items under ``SHORTEST`` letters are left out."""
+def index_pieces(items: list[tuple[int, str]], telling: bool = False) -> Pieces:
+    """Cut items into pieces and index their q-grams; items under ``SHORTEST`` letters stay whole.
+
+    ``telling`` leaves out short items that ordinary texts hold by chance.
+    """
     owners, starts, sizes, letters, found, at, done = [], [], [], [], [], [], 0
+    short: dict[int, list[tuple[int, int]]] = {}
     for item, text in items:
         body = _compact(text or "")[0]
         if body.size < SHORTEST:
+            held = words(text or "")[0]
+            if held.size >= (TELLING_WORDS if telling else 1) or body.size >= TELLING_LETTERS:
+                short.setdefault(held.size, []).append((int(grams(held, held.size)[0]), item))
             continue
         last = max(0, body.size - PIECE)
         firsts = sorted({*range(0, last, STRIDE), last})
@@ -108,7 +121,21 @@ def index_pieces(items: list[tuple[int, str]]) -> Pieces:
     present[gram >> np.uint64(64 - _FILTER_BITS)] = True
     least = int(_bound(sizes, budgets).min()) if owners else 1
     return Pieces(np.array(owners, np.int64), np.concatenate(letters or [np.empty(0, np.uint64)]), starts, sizes, budgets, gram[order], at,
-                  np.searchsorted(starts + sizes, at + GRAM, "left"), np.searchsorted(starts, at, "right"), present, least)
+                  np.searchsorted(starts + sizes, at + GRAM, "left"), np.searchsorted(starts, at, "right"), present, least,
+                  {n: (np.array([h for h, _ in sorted(some)], np.uint64), np.array([i for _, i in sorted(some)])) for n, some in short.items()})
+
+
+def _whole_items(text: str, index: Pieces) -> Iterator[tuple[int, int, int]]:
+    """Where a text has a short item word by word: item, start, end."""
+    if not index.short:
+        return
+    hashes, starts, ends = words(text)
+    for n, (known, items) in index.short.items():
+        here = grams(hashes, n)
+        low, high = np.searchsorted(known, here, "left"), np.searchsorted(known, here, "right")
+        for at in np.flatnonzero(high > low):
+            for item in items[low[at]:high[at]]:
+                yield int(item), int(starts[at]), int(ends[at + n - 1])
 
 
 def _alike(body: np.ndarray, found: np.ndarray, index: Pieces) -> np.ndarray:
@@ -197,6 +224,8 @@ def find_pieces(text: str, index: Pieces) -> list[tuple[int, int, int, int]]:
     """Each benchmark item's stretches in a text: item, start, end (code points), edits of the worst piece."""
     body, places = _compact(text)
     found: dict[int, list[tuple[int, int, int]]] = {}
+    for item, start, end in _whole_items(text, index):
+        found.setdefault(item, []).append((start, end, 0))
     for base in range(0, max(body.size, 1), BLOCK):
         block = body[base:base + BLOCK + 2 * PIECE]
         candidates = _candidates(block, index)
@@ -252,8 +281,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
     and ``edits`` for every stretch that matches.  ``PIECE`` letters in a row from anywhere in
     an item, or a whole shorter item, are enough.  Pieces may have up to ``EDIT_RATE`` edits per
     letter, and so a stretch may reach a few letters beyond a quote.
-    Null texts hold nothing; items with fewer than ``SHORTEST`` letters are too short to be
-    told from chance and match nothing; an item without an id is reported as -1.  Repeated
+    Items with fewer than ``SHORTEST`` letters match where all their words stand in a row.
+    Null texts hold nothing, and an item without an id is reported as -1.  Repeated
     document rows are each reported.
     """
     found = None
@@ -267,13 +296,16 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
                       item_text: str = "text") -> DataFrame:
-    """Keep the documents that repeat no benchmark passage, with all their columns."""
+    """Keep the documents that repeat no benchmark passage, with all their columns.
+
+    Items of one or two short words, which any text may hold, drop no document.
+    """
     blocks = 0
     for block in _passes(benchmark, item_id, item_text):
         if blocks:
             ensure_checkpoint_dir(docs.sparkSession)
             docs = docs.checkpoint()
-        hits = _finder(index_pieces(block))
+        hits = _finder(index_pieces(block, telling=True))
         docs = docs.where(F.size(hits(F.coalesce(F.col(text), F.lit("")))) == 0)
         blocks += 1
     return docs

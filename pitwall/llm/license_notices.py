@@ -117,7 +117,7 @@ TEMPLATES = (
     *((name, f"This work is licensed under the {words} License, version {name.split('-')[1]}.") for name, words in _VERSIONED),
     *((name, f"Licensed under the {words} License, Version {name.split('-')[1]}.") for name, words in _VERSIONED),
     *((name, f"Released under the {words} License.") for name, words in (("BSD", "BSD"), ("ISC", "ISC"), ("MIT", "MIT"))),
-    ("Unlicense", "Released under the Unlicense."),
+    ("Unlicense", "Released into the public domain under the Unlicense."),
 )
 
 #: What GNU and Creative Commons notices say beyond their family.
@@ -176,7 +176,7 @@ def _named(template: Column, notice: Column) -> Column:
     commons = F.concat(F.lit("CC-BY"), *[F.when(says(words), f"-{variant}").otherwise("") for variant, words in _VARIANTS.items()])
     family = F.when(stem.isin("AGPL", "GPL", "LGPL"), gnu).when(F.startswith(stem, F.lit("CC-BY")), commons).otherwise(stem)
     version = F.regexp_extract(notice, _VERSION, 1)
-    whole = F.when(version == "", "").when(F.contains(version, F.lit(".")), F.concat(F.lit("-"), version)).otherwise(F.concat(F.lit("-"), version, F.lit(".0")))
+    whole = F.when(version == "", F.when(stem.isin("BSL", "CC0"), "-1.0").otherwise("")).when(F.contains(version, F.lit(".")), F.concat(F.lit("-"), version)).otherwise(F.concat(F.lit("-"), version, F.lit(".0")))
     return F.when(stem == template, template).otherwise(F.concat(family, whole))
 
 
@@ -211,7 +211,8 @@ def license_notices(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     Returns the document's id, ``licence``, ``likeness`` (the Dice coefficient, at least the one
     asked for) and the ``notice``, one row per notice.  Of notices that overlap, the one that shares most
-    with its template stays (of equals the last by name).  A notice without a version gives the licence's bare name.  Null and empty texts have none;
+    with its template stays (of equals the last by name).  A licence of several versions
+    goes by its bare name if the notice states none.  Null and empty texts have none;
     repeated rows and repeated notices are each listed.  Templates need at least two words.
     """
     known = [(name, _pairs(notice)) for name, notice in templates]

@@ -3,6 +3,7 @@
 import itertools
 import random
 
+import numpy as np
 import pytest
 
 from pitwall.llm.benchmark_overlap import benchmark_overlaps, find_pieces, index_pieces, without_benchmark
@@ -125,3 +126,44 @@ def test_empty_tables(spark):
     assert near_copies(none).count() == 0
     assert repeated_passages(none).count() == 0
     assert benchmark_overlaps(frame(spark, ["some text"]), items).count() == 0
+
+
+def least_edits(piece, text):
+    """The edits that turn a piece into its best match anywhere in a text, by full alignment."""
+    row = [0] * (len(text) + 1)
+    for i, letter in enumerate(piece, 1):
+        diagonal, row[0] = row[0], i
+        for j, other in enumerate(text, 1):
+            diagonal, row[j] = row[j], min(diagonal + (letter != other), row[j] + 1, row[j - 1] + 1)
+    return min(row)
+
+
+def test_benchmark_search_equals_full_alignment():
+    rng = np.random.default_rng(11)
+    letters = list("abcdefghijklmnop")
+    items = [(i, "".join(rng.choice(letters, int(rng.integers(25, 140))))) for i in range(12)]
+    index = index_pieces(items)
+    hits = 0
+    for _ in range(60):
+        body = list(items[rng.integers(len(items))][1])
+        for _ in range(rng.integers(0, 12)):
+            at, kind = rng.integers(len(body)), rng.integers(3)
+            body[at:at + (kind != 0)] = [] if kind == 1 else [rng.choice(letters)]
+        cut = rng.integers(0, max(1, len(body) - 60))
+        text = "".join([*rng.choice(letters, 30), *body[cut:], *rng.choice(letters, 30)])
+        want = set()
+        for p in range(index.items.size):
+            piece = "".join(chr(c) for c in index.letters[index.starts[p]:index.starts[p] + index.sizes[p]])
+            if least_edits(piece, text) <= index.budgets[p]:
+                want.add(int(index.items[p]))
+        assert {item for item, *_ in find_pieces(text, index)} == want
+        hits += len(want)
+    assert 20 < hits < 70
+
+
+def test_short_benchmark_items_match_word_by_word(spark):
+    benchmark = spark.createDataFrame([(1, "What is 2 + 2?"), (2, "Paris"), (3, ""), (4, None)], "item_id long, text string")
+    docs = spark.createDataFrame([(0, "so WHAT is 2+2, then"), (1, "what is 2 and 2"), (2, "Paris is large"), (3, None)], "doc_id long, text string")
+    found = {(r["doc_id"], r["item_id"], r["start"], r["end"]) for r in benchmark_overlaps(docs, benchmark).collect()}
+    assert found == {(0, 1, 3, 14), (2, 2, 0, 5)}
+    assert {r["doc_id"] for r in without_benchmark(docs, benchmark).collect()} == {1, 2, 3}
