@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.expressions import bind
+from pitwall.llm.stored import stored
 
 #: Labelled documents that the rules are learned from, chosen by a hash of their id.
 SAMPLE = 20_000
@@ -168,7 +169,8 @@ def fit_rules(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text:
     """
     sample = (labels.where(F.col(good).isNotNull()).select(F.col(doc_id).alias("labelled"), F.col(good).cast("int").alias("good"))
               .orderBy(F.xxhash64("labelled"), "labelled", "good").limit(SAMPLE))
-    known = docs.select(F.col(doc_id).alias("labelled"), F.col(text).alias("text")).join(F.broadcast(sample), "labelled")
+    # Stored first, so that only the sampled texts are counted.
+    known = stored(docs.select(F.col(doc_id).alias("labelled"), F.col(text).alias("text")).join(F.broadcast(sample), "labelled"), "labelled-texts")
     measured = with_counts(known).where("n_words > 0").select(
         "good", F.xxhash64("labelled").alias("order"), *[F.expr(measure).cast("double").alias(name) for name, measure in MEASURES.items()])
     found = sorted(measured.collect(), key=lambda r: tuple(r)[1:])
