@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The first weekly close of the feed; batch v closes v weeks later.
@@ -29,6 +29,11 @@ def version_of_file_date(file_date: date | str) -> int:
     return (d - FIRST_CLOSE.date()).days // 7
 
 
+def file_date_of(day: Column) -> Column:
+    """The date of the delivery that brings a day's races: the first Sunday on or after it."""
+    return F.next_day(F.date_sub(day, 1), "Sunday")
+
+
 def weekly_batches(df: DataFrame, ts: str = "changed_at", key: str = "result_id") -> DataFrame:
     """One row per week holding at least one arrival: bounds, file date and counts.
 

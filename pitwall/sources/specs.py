@@ -51,12 +51,12 @@ class DatasetSpec:
     def output_columns(self) -> list[str]:
         return [name for name, _ in self.output]
 
-    def project(self, raw: DataFrame, audit: Column) -> DataFrame:
-        """The processed rows: one ``select`` of renames, token cleaning and derived columns."""
+    def project(self, raw: DataFrame, audit: Column, *more: Column) -> DataFrame:
+        """The processed rows: one ``select`` of renames, token cleaning and derived columns, and any ``more``."""
         cols = []
         for name, expr in self.output:
             cols.append((audit if expr is None else expr()).alias(name))
-        return raw.select(*cols)
+        return raw.select(*cols, *more)
 
 
 CIRCUITS = DatasetSpec(
