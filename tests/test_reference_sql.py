@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from pitwall.plans import analysis, changefeed, incremental, laps, layers, marts, reports, steps
+from pitwall.plans import analysis, changefeed, contests, incremental, laps, layers, marts, reports, steps
 from pitwall.plans.reference import reference_sql
 from pitwall.streaming import change_apply, standings
 from pitwall.plans import ingest
@@ -88,6 +88,8 @@ JOBS = {
     "race_data_completeness": reports.race_data_completeness_job,
     "driver_team_history": reports.driver_team_history_job,
     "standings_revisions": incremental.standings_revisions_job,
+    "close_battles": contests.close_battles_job,
+    "title_deciders": contests.title_deciders_job,
 }
 
 SLOW = {"layer_databases": layers.layer_databases_job}
