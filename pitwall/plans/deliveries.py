@@ -6,8 +6,10 @@ from collections.abc import Iterable
 from datetime import date, datetime
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.session import audit_time, run_started_at
@@ -19,6 +21,15 @@ from pitwall.sources.specs import ALL_SPECS
 SKETCH_SIZE = 4096
 SKETCHES = "circuit_lap_sketches"
 
+#: Columns whose values are watched, by dataset.
+WATCHED = {"results": ("grid", "position", "points", "laps"), "qualifying": ("position",), "pit_stops": ("milliseconds",),
+           "lap_times": ("position", "milliseconds")}
+VALUE_SKETCHES = "value_sketches"
+#: Stands for a missing value, below all others.
+_MISSING = -1e300
+#: Shares of the rows at whose values two deliveries are compared.
+_STEPS = 200
+
 
 def delivered_files(spark: SparkSession, folder: str, file_dates: Iterable[date | str], fmt: str = "parquet") -> dict[str, DataFrame]:
     """The raw datasets found under ``folder/<file date>/``, with their date; missing ones are left out."""
@@ -81,3 +92,46 @@ def circuit_lap_percentiles(store: DeliveryStore) -> DataFrame:
         return F.kll_sketch_get_quantile_bigint("sketch", F.lit(share)).cast("int")
 
     return merged.select("circuit_id", "laps", at(0.5).alias("p50_ms"), at(0.9).alias("p90_ms"))
+
+
+def add_value_sketches(store: DeliveryStore, raw: dict[str, DataFrame]) -> None:
+    """Store the distribution of every watched column in each delivery; ``raw`` has datasets with a ``file_date``."""
+    def sketch(column: str) -> Column:
+        value = F.coalesce(F.col(column).cast("double"), F.lit(_MISSING))
+        return F.struct(F.lit(column).alias("column_name"), F.kll_sketch_agg_double(value, SKETCH_SIZE).alias("sketch"))
+
+    tables = [raw[name].groupBy(FILE_DATE).agg(F.count("*").alias("row_count"), *[sketch(c).alias(c) for c in columns])
+              .select(F.lit(name).alias("dataset"), FILE_DATE, "row_count", F.inline(F.array(*columns)))
+              for name, columns in WATCHED.items() if name in raw]
+    if tables:
+        store.load({VALUE_SKETCHES: reduce(DataFrame.unionAll, tables)})
+
+
+def delivery_drift(store: DeliveryStore) -> DataFrame:
+    """How far each delivery's values lie from those of all earlier ones, per watched column.
+
+    ``distance`` is the greatest difference between their shares of values at or below any value: 0 if they
+    are alike, 1 if all values lie to one side.  It is off by a hundredth at most.  Missing values count as the
+    lowest.  The first delivery of a table has nothing to be compared with and no row.
+    """
+    sketches = store.read(VALUE_SKETCHES)
+    if sketches is None:
+        return store.spark.createDataFrame([], "table_name STRING, column_name STRING, file_date DATE, row_count BIGINT, distance DOUBLE")
+    @F.pandas_udf("double")
+    def distance(new: pd.Series, old: pd.Series) -> pd.Series:
+        """The greatest difference between two distributions, each given by its values at even shares."""
+        return pd.Series([np.abs(np.searchsorted(a, at := np.concatenate((a, b)), "right") - np.searchsorted(b, at, "right")).max() / (_STEPS + 1)
+                          for a, b in zip(new, old)], dtype=float)
+
+    # One small row per weekly delivery and column, whatever the size of the tables.
+    earlier = Window.partitionBy("dataset", "column_name").orderBy(FILE_DATE).rowsBetween(Window.unboundedPreceding, -1)
+    shares = F.array(*[F.lit(i / _STEPS) for i in range(_STEPS + 1)])
+    both = (sketches.withColumns({"earlier": F.kll_merge_agg_double("sketch", SKETCH_SIZE).over(earlier), "deliveries": F.count("*").over(earlier)})
+            .where(F.col("deliveries") > 0))
+    return both.select(F.col("dataset").alias("table_name"), "column_name", FILE_DATE, "row_count", distance(
+        F.kll_sketch_get_quantile_double("sketch", shares), F.kll_sketch_get_quantile_double("earlier", shares)).alias("distance"))
+
+
+def drifting_deliveries(store: DeliveryStore, limit: float) -> DataFrame:
+    """The deliveries to look into: those whose distance exceeds the limit."""
+    return delivery_drift(store).where(F.col("distance") > limit)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,3 +84,30 @@ def test_lap_percentiles_stay_within_their_bound(spark, sf001, tmp_folder):
         for share, value in ((0.5, got[circuit]["p50_ms"]), (0.9, got[circuit]["p90_ms"])):
             ranks = [i + 1 for i, v in enumerate(values) if v == value]
             assert min(abs(r - math.ceil(share * n)) for r in ranks) <= max(1, 0.01 * n)
+
+
+def test_drift_is_the_distance_from_all_earlier_deliveries(spark, odd, tmp_folder):
+    tables = RacingTables(spark, odd)
+    races = tables.raw("races").select("raceId", file_date_of(F.col("date")).alias("file_date"))
+    raw = {name: tables.raw(name).join(races, "raceId") for name in deliveries.WATCHED}
+    store = DeliveryStore(spark, tmp_folder)
+    assert deliveries.delivery_drift(store).count() == 0
+    for part in (F.col("file_date") < "2000-01-01", F.col("file_date") >= "2000-01-01"):
+        deliveries.add_value_sketches(store, {name: rows.where(part) for name, rows in raw.items()})
+    got = {(r["table_name"], r["column_name"], r["file_date"]): r for r in deliveries.delivery_drift(store).collect()}
+    seen = 0
+    for name, columns in deliveries.WATCHED.items():
+        rows = raw[name].select("file_date", *columns).toPandas().sort_values("file_date")
+        dates = rows["file_date"].to_numpy()
+        for column in columns:
+            values = rows[column].astype(float).fillna(-1e9).to_numpy()
+            for day in sorted(set(dates))[1:]:
+                new, old = np.sort(values[dates == day]), np.sort(values[dates < day])
+                at = np.concatenate((new, old))
+                distance = np.abs(np.searchsorted(new, at, "right") / new.size - np.searchsorted(old, at, "right") / old.size).max()
+                r = got[name, column, day]
+                assert abs(r["distance"] - distance) <= 0.02 and r["row_count"] == new.size
+                seen += 1
+    assert seen == len(got)
+    alerts = deliveries.drifting_deliveries(store, 0.5).count()
+    assert alerts == sum(r["distance"] > 0.5 for r in got.values()) > 0
