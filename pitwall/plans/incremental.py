@@ -142,19 +142,19 @@ class SeasonRefresh:
         run = new_run()
         stored = self.store.write(run, "results", self._with_season(results))
         self._write_outputs(run, stored)
-        seasons = [r[0] for r in stored.select(SEASON).distinct().collect()]
-        self.store.commit(run, version, seasons or [UNKNOWN_SEASON])
+        # Seasons without results have no rows in any table, so the calendar can name them all.
+        seasons = [r[0] for r in self.tables.races().select(SEASON).distinct().collect() if r[0] is not None]
+        self.store.commit(run, version, [*seasons, UNKNOWN_SEASON])
 
     def apply(self, changes: DataFrame, upto: int | None = None) -> int | None:
         """Apply the batches not yet applied, up to a version; returns the new version, if any."""
         pending = changes.where(F.col("version") > F.lit(self.store.last_version()))
         if upto is not None:
             pending = pending.where(F.col("version") <= F.lit(upto))
-        newest = pending.agg(F.max("version")).first()[0]
+        current = self.store.read("results")
+        newest, seasons = self._touched(current, pending)
         if newest is None:
             return None
-        current = self.store.read("results")
-        seasons = self._touched(current, pending)
         before = current.where(F.col(SEASON).isin(seasons)).select(*STATE_COLUMNS)
         run = new_run()
         self._write_outputs(run, self.store.write(run, "results", self._with_season(apply_changes(before, pending))))
@@ -174,11 +174,14 @@ class SeasonRefresh:
         return (results.join(self.tables.races().select("race_id", SEASON), "race_id", "left")
                 .withColumn(SEASON, F.coalesce(SEASON, F.lit(UNKNOWN_SEASON))))
 
-    def _touched(self, current: DataFrame, pending: DataFrame) -> list[int]:
-        """Seasons of the changed results' races, before and after each change."""
-        after = self._with_season(pending.select("race_id").distinct()).select(SEASON)
-        before = current.join(pending.select("result_id").distinct(), "result_id", "left_semi").select(SEASON)
-        return [r[0] for r in after.unionByName(before).distinct().collect()]
+    def _touched(self, current: DataFrame, pending: DataFrame) -> tuple[int | None, list[int]]:
+        """The newest version of the changes, and the seasons of the changed results' races before and after."""
+        after = (self._with_season(pending.groupBy("race_id").agg(F.max("version").alias("version")))
+                 .groupBy(SEASON).agg(F.max("version").alias("version")))
+        before = (current.join(pending.select("result_id").distinct(), "result_id", "left_semi").select(SEASON).distinct()
+                  .withColumn("version", F.lit(None).cast("bigint")))
+        found = after.unionByName(before).groupBy(SEASON).agg(F.max("version").alias("version")).collect()
+        return max((r["version"] for r in found if r["version"] is not None), default=None), [r[SEASON] for r in found]
 
     def _write_outputs(self, run: str, results: DataFrame) -> None:
         t = self.tables

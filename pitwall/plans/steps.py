@@ -20,7 +20,7 @@ from pitwall.functions.columns import (
 )
 from pitwall.operators.ranking import top_k_with_ties
 from pitwall.plans import analysis, marts
-from pitwall.plans.layers import raw_tables
+from pitwall.plans.layers import raw_table
 from pitwall.plans.tables import RacingTables, without_audit
 from pitwall.session import run_started_at, scratch_path
 from pitwall.sources.catalog import Layers, overwrite_table
@@ -123,6 +123,18 @@ def join_star(spark: SparkSession, raw_root: str) -> DataFrame:
     return _reporting_rows(_tables(spark, raw_root))
 
 
+def join_star_sql(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The scored top-ten results, with the star join stated in SQL over the processed tables."""
+    t = _tables(spark, raw_root)
+    return spark.sql("""
+        WITH finishes AS (SELECT * FROM {results} WHERE position BETWEEN 1 AND {last}),
+             cars AS (SELECT constructor_id, name AS team_name FROM {constructors}),
+             people AS (SELECT driver_id, name AS driver_name FROM {drivers})
+        SELECT race_year, team_name, driver_name, position, finishes.points, {last} + 1 - position AS calculated_points
+        FROM finishes NATURAL JOIN cars NATURAL JOIN people JOIN {races} AS held USING (race_id)""",
+                     results=without_audit(t.results()), constructors=t.constructors(), drivers=t.drivers(), races=t.races(), last=10)
+
+
 def join_semi_in(spark: SparkSession, raw_root: str, k: int = 10) -> DataFrame:
     """Scored results of the drivers ranked ``k`` or better; the semi join never multiplies rows."""
     scored = _scored(_tables(spark, raw_root))
@@ -264,7 +276,7 @@ def table_overwrite_partitioned(spark: SparkSession, raw_root: str) -> DataFrame
 def table_scan(spark: SparkSession, raw_root: str) -> DataFrame:
     """All of the raw results table, read by name through SQL after defining it over its files."""
     layers = Layers.fresh(spark, "table-scan")
-    raw_tables(spark, raw_root, layers)
+    raw_table(spark, raw_root, SPECS["results"], layers)
     return spark.sql(f"SELECT * FROM {layers.table('raw', 'results')}")
 
 

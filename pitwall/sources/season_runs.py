@@ -42,14 +42,15 @@ class SeasonRuns:
     def write(self, run: str, name: str, rows: DataFrame) -> DataFrame:
         """Store a run's rows of one table and return them as stored; readers see them after the commit."""
         columns = StructType.fromDDL(self.schemas[name]).names
-        (cluster_for_write(rows.select(*columns), (SEASON,))
-         .write.partitionBy(SEASON).parquet(f"{self.root}/{name}/run={run}"))
+        # Seasons stay together and in order, so a reader of few seasons skips the rest by the files' statistics.
+        (cluster_for_write(rows.select(*columns), (SEASON,)).sortWithinPartitions(SEASON)
+         .write.parquet(f"{self.root}/{name}/run={run}"))
         return self._rows_of(name, [run]).select(*columns)
 
     def commit(self, run: str, version: int, seasons: list[int]) -> None:
         """Make a run's seasons current in every table, with one file."""
-        record = self.spark.createDataFrame([(version, run, s) for s in seasons],
-                                            f"version BIGINT, run STRING, {SEASON} INT")
+        record = self.spark.range(1).select(F.lit(version).cast("bigint").alias("version"), F.lit(run).alias("run"),
+                                            F.explode(F.lit(seasons).cast("array<int>")).alias(SEASON))
         record.coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
 
     def last_version(self) -> int | None:
@@ -77,7 +78,7 @@ class SeasonRuns:
 
     def _commits(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(f"{self.root}/commits")
+            return self.spark.read.schema(f"version BIGINT, run STRING, {SEASON} INT").parquet(f"{self.root}/commits")
         except AnalysisException as missing:
             if missing.getCondition() == "PATH_NOT_FOUND":
                 return None

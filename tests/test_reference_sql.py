@@ -104,3 +104,7 @@ def test_job_matches_reference_sql(spark, name, folder):
 
 def test_layer_databases_lists_twenty_tables(spark, tiny):
     assert_same_rows(SLOW["layer_databases"](spark, tiny), duck(tiny), reference_sql("layer_databases"))
+
+
+def test_star_join_in_sql_equals_the_scored_results(spark, odd):
+    assert_same_rows(steps.join_star_sql(spark, odd), duck(odd), reference_sql("calculated_race_results"))
