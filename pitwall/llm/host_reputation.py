@@ -14,9 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Public suffixes of two labels; any other suffix is the last label.
-LONG_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.ar", "com.au", "com.br", "com.cn",
-                 "com.mx", "com.tr", "com.tw", "gov.uk", "net.au", "org.au", "org.uk")
+#: Second-level labels under which country domains register names, as in ``co.uk``; any other suffix is the last label.
+REGISTRIES = ("ac", "co", "com", "edu", "go", "gob", "gov", "gub", "ltd", "mil", "ne", "net", "nom", "or", "org", "plc", "sch")
 
 #: A host is blocked if even the upper bound of its share of good pages is below this.
 LEAST_GOOD = 0.5
@@ -48,7 +47,7 @@ def path_of(url: Column) -> Column:
 
 def _suffix(host: Column) -> Column:
     two = F.substring_index(host, ".", -2)
-    return F.when(two.isin(*LONG_SUFFIXES), two).otherwise(F.substring_index(host, ".", -1))
+    return F.when(F.rlike(two, F.lit(rf"^(?:{'|'.join(REGISTRIES)})\.[a-z]{{2}}$")), two).otherwise(F.substring_index(host, ".", -1))
 
 
 def _domain(host: Column, suffix: Column) -> Column:

@@ -54,7 +54,7 @@ def packed_batches(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     Returns one row per piece: the document's id, ``start`` and ``length`` (in tokens),
     ``bucket`` (the length all pieces of its batch are padded to), ``part`` and ``batch``
     (which number the batches of a bucket), ``place`` in the batch, and ``tokens`` (the
-    bytes).  A batch holds at most ``batch_tokens`` tokens with padding; only the last one of
+    bytes).  A batch holds at most ``batch_tokens`` tokens with padding, or a single piece; only the last one of
     a part may hold fewer pieces than fit.  Joining a document's pieces by ``start`` gives
     back its text.  Null and empty texts have no piece; repeated rows are packed repeatedly.
     """
@@ -74,7 +74,7 @@ def packed_batches(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     part = F.element_at(F.array(*map(F.lit, parts)), F.array_position(F.array(*map(F.lit, chosen)), F.col("bucket")).cast("int"))
     order = F.xxhash64(F.col(doc_id), F.col("start"))
     inside = Window.partitionBy("bucket", "part").orderBy("order", "start")
-    room = F.floor(F.lit(batch_tokens) / F.col("bucket"))
+    room = F.greatest(F.floor(F.lit(batch_tokens) / F.col("bucket")), F.lit(1))
     pieces = (sized.withColumn("bucket", bucket).withColumn("order", order)
               .select(doc_id, "start", "length", "bucket", "order", F.pmod(F.shiftright("order", 20), part).cast("int").alias("part"),
                       F.expr("substring(body, start + 1, length)").alias("tokens")))

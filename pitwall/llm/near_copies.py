@@ -1,9 +1,8 @@
-"""Near-copy search: a MinHash LSH forest proposes groups, exact word n-grams decide.
+"""Near-copy search: banded MinHash proposes groups, exact word n-grams decide.
 
-Every text gets one short signature per tree of the forest.  Two texts are candidates if
-they share a prefix of their signature in any tree.  Prefixes start at full depth and are
-shortened until a pair at the similarity limit is missed with at most the allowed chance.
-Texts that are chained by shared prefixes form a candidate group, and inside a group all
+Every text gets one hash per tree over the first MinHash values of that tree.  How many values
+count is the longest prefix that still finds a pair at the similarity limit with the
+recall asked for.  Texts that are chained by equal hashes form a candidate group, and inside a group all
 texts are compared exactly, block against block, so that a group of any size is spread
 over tasks and no pair is ever written out.
 """
@@ -138,7 +137,8 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wor
     shared = keys.groupBy("key").agg(F.min("text_id").alias("b"), F.max("text_id").alias("high")).where("b < high")
     groups = connected(keys.join(shared, "key").select(F.col("text_id").alias("a"), "b")).withColumnRenamed("id", "text_id")
 
-    candidates = texts.join(groups, "text_id").dropDuplicates(["text_id"]).checkpoint()
+    # Copies of a text are reduced to one before texts meet anything else.
+    candidates = texts.dropDuplicates(["text_id"]).join(groups, "text_id").checkpoint()
     sizes = candidates.groupBy("root").agg(
         F.greatest(F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum(F.length("text")) / BLOCK_CHARS)).alias("blocks"))
     blocked = candidates.join(sizes, "root").withColumn("block", F.pmod(F.xxhash64("text_id", F.lit(1)), "blocks"))

@@ -1,11 +1,10 @@
-"""Passages that several documents share, found through sparse suffix arrays.
+"""Passages that several documents share, found through sparse suffixes and counted word windows.
 
 A suffix is retained only where the hash of its first words is the least in its
-neighbourhood, so copies of a passage retain the same suffixes wherever they stand.
-Grouping the retained suffixes by their first words brings equal neighbours together as
-sorting would, but counts in parts, so a passage in a third of all documents is no burden.
-Suffixes with an equal neighbour are then extended left and right: every run of
-``min_words`` words that holds one is compared with all others of the corpus.
+neighbourhood, so copies of a passage retain the same suffixes wherever they stand.  Suffixes
+that stand alone lead nowhere.  Around the others, every run of ``min_words`` words is hashed and
+counted over the corpus: among sorted suffixes a passage's other copy need not be a neighbour,
+since one that goes on further to the right may stand between them.
 """
 
 from __future__ import annotations
@@ -22,6 +21,8 @@ from pitwall.llm.wordhash import grams, words
 
 MIN_WORDS = 50
 HEAD_WORDS = 8
+#: Bounds the frequent suffix heads that are sent to all tasks.
+FREQUENT = 1000
 
 
 def _window_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -89,6 +90,19 @@ def _joined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"text_id": batch["text_id"], "passages": passages})
 
 
+def _with_shared(suffixes: DataFrame, equal: DataFrame) -> DataFrame:
+    """The suffixes whose head is shared.
+
+    Heads with more than one in ``FREQUENT`` of all shared suffixes are fewer than ``FREQUENT``, so they can go to
+    every task; the others are joined by head, and none of them burdens a task.
+    """
+    total = equal.agg(F.sum("n")).first()[0] or 0
+    frequent = F.col("n") * FREQUENT > total
+    common = F.broadcast(equal.where(frequent).select("head"))
+    return (suffixes.join(common, "head", "left_semi")
+            .unionAll(suffixes.join(common, "head", "left_anti").join(equal.where(~frequent).select("head"), "head")))
+
+
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS,
                       head_words: int = HEAD_WORDS) -> DataFrame:
     """List every passage of at least ``min_words`` words that more than one document holds.
@@ -102,11 +116,11 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     texts = docs.select(F.xxhash64(body).alias("text_id"), body.alias("text"))
     suffixes = stored(texts.mapInPandas(_retain(min_words, head_words), "text_id long, heads array<long>"), "suffixes")
     suffixes = suffixes.select("text_id", F.explode("heads").alias("head"))
-    equal = suffixes.groupBy("head").agg(F.count("*").alias("n")).where("n > 1").select("head")
-    marked = suffixes.join(equal, "head").groupBy("text_id").agg(F.collect_set("head").alias("heads"))
+    equal = stored(suffixes.groupBy("head").agg(F.count("*").alias("n")).where("n > 1"), "shared-suffixes")
+    marked = _with_shared(suffixes, equal).groupBy("text_id").agg(F.collect_set("head").alias("heads"))
 
-    distinct = texts.join(marked, "text_id").groupBy("text_id").agg(
-        F.any_value("text").alias("text"), F.any_value("heads").alias("heads"), F.count("*").alias("documents"))
+    # Copies of a text are reduced to one before texts meet anything else.
+    distinct = texts.groupBy("text_id").agg(F.any_value("text").alias("text"), F.count("*").alias("documents")).join(marked, "text_id")
     runs = stored(distinct.mapInPandas(_extend(min_words, head_words),
                                        "text_id long, run long, documents long, start int, end int"), "runs")
     again = runs.groupBy("run").agg(F.sum("documents").alias("n")).where("n > 1").select("run")

@@ -35,6 +35,7 @@ def test_packed_pieces_give_back_all_texts(spark):
     for (bucket, _, _), places in batches.items():
         assert sorted(places) == list(range(len(places))) and bucket * len(places) <= 2000
     assert packed_batches(docs.where("doc_id in (3, 4)")).count() == 0
+    assert {r["place"] for r in packed_batches(docs, max_length=1000, batch_tokens=10).where("bucket > 5").collect()} == {0}
 
 
 def test_shards_are_exact_and_keep_every_row(spark):

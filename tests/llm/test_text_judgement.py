@@ -6,7 +6,7 @@ import textwrap
 import numpy as np
 from pyspark.sql import functions as F
 
-from pitwall.llm.host_reputation import Rule, host_reputation, judge_urls
+from pitwall.llm.host_reputation import Rule, _domain, _suffix, host_reputation, judge_urls
 from pitwall.llm.license_notices import TEMPLATES, license_notices
 from pitwall.llm.personal_data import described_spans, personal_spans, without_personal_data
 from pitwall.llm.quality_rules import fit_rules, judged, learn_rules, with_counts
@@ -219,3 +219,30 @@ def test_hosts_borrow_from_their_domain(spark):
     assert verdicts == ["block", "block", "allow", "allow", "allow"]
     assert judged_rows[84]["host"] == "en.fine.org" and judged_rows[84]["rule"] is None
     assert judge_urls(rows.limit(0)).count() == 0
+
+
+def test_registered_domains_under_country_registries(spark):
+    hosts = {"www.shop.co.uk": "shop.co.uk", "a.b.com.au": "b.com.au", "a.b.example.de": "example.de", "x.com": "x.com", "news.or.jp": "news.or.jp"}
+    rows = spark.createDataFrame([(h,) for h in hosts], "host string")
+    assert [r[0] for r in rows.select(_domain(F.col("host"), _suffix(F.col("host")))).collect()] == list(hosts.values())
+
+
+def plain_verdict(url, rules):
+    """The rule for a url, by plain string methods."""
+    rest = (url or "").partition("://")[2]
+    cut = min([rest.find(c) for c in "/?#" if c in rest] or [len(rest)])
+    host, path = rest[:cut].lower(), re.split(r"[?#]", rest[cut:])[0]
+    fits = [r for r in rules if (host == r.host or host.endswith("." + r.host)) and path.startswith(r.path)]
+    return host, path, max(fits, key=lambda r: len(r.host + r.path), default=None)
+
+
+def test_rules_agree_with_a_plain_url_parser(spark):
+    rng = np.random.default_rng(6)
+    rules = [Rule("allow", "org", "/"), Rule("block", "example.org", "/es/"), Rule("allow", "com", "/fr/"), Rule("block", "com", "/de/")]
+    pieces = ["http://", "example.org", "EXAMPLE.org", "a.", "com", ".org", "/", "/es/", "/fr/x", "/de/", "?q=/es/", "#/de/", "://", "b"]
+    urls = [None, *["".join(rng.choice(pieces, rng.integers(1, 7))) for _ in range(500)]]
+    rows = spark.createDataFrame([(i, u, None) for i, u in enumerate(urls)], "page_id long, url string, good boolean")
+    for r in judge_urls(rows, rules).collect():
+        host, path, rule = plain_verdict(urls[r["page_id"]], rules)
+        assert (r["host"], r["path"]) == (host, path)
+        assert r["rule"] == (rule and rule.host + rule.path) and (not rule or r["verdict"] == rule.verdict)
