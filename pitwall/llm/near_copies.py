@@ -163,8 +163,9 @@ def without_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     """
     body = F.coalesce(F.col(text), F.lit(""))
     members = near_copies(docs, doc_id, text, words, similarity)
+    # One key for text and id, so that texts are shuffled once and copies of a text spread by their ids.
+    key = F.xxhash64("text_id", "id").alias("key")
     kept = (members.groupBy("class_id").agg(F.min(F.struct(F.col(doc_id).alias("id"), "text_id")).alias("kept"))
-            .select("kept.*").withColumnRenamed("text_id", "kept_text"))
+            .select("kept.*").select(key))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(doc_id).alias("id"), F.xxhash64(body).alias("text_id"))
-    same = (F.col("text_id") == F.col("kept_text")) & F.col("row")[doc_id].eqNullSafe(kept["id"])
-    return rows.join(kept, same).dropDuplicates(["text_id"]).select("row.*")
+    return rows.select("row", key).join(kept, "key").dropDuplicates(["key"]).select("row.*")
