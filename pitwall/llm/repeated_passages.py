@@ -21,7 +21,7 @@ from pitwall.llm.wordhash import grams, words
 
 MIN_WORDS = 50
 HEAD_WORDS = 8
-#: Bounds the frequent suffix heads that are sent to all tasks.
+#: Bounds the frequent suffix heads and runs that are sent to all tasks.
 FREQUENT = 1000
 
 
@@ -90,17 +90,17 @@ def _joined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"text_id": batch["text_id"], "passages": passages})
 
 
-def _with_shared(suffixes: DataFrame, equal: DataFrame) -> DataFrame:
-    """The suffixes whose head is shared.
+def _with_shared(rows: DataFrame, shared: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is shared; ``n`` in ``shared`` counts the rows of each key.
 
-    Heads with more than one in ``FREQUENT`` of all shared suffixes are fewer than ``FREQUENT``, so they can go to
-    every task; the others are joined by head, and none of them burdens a task.
+    Keys with more than one in ``FREQUENT`` of all these rows are fewer than ``FREQUENT``, so they can go to
+    every task; the others are joined by key, and none of them burdens a task.
     """
-    total = equal.agg(F.sum("n")).first()[0] or 0
+    total = shared.agg(F.sum("n")).first()[0] or 0
     frequent = F.col("n") * FREQUENT > total
-    common = F.broadcast(equal.where(frequent).select("head"))
-    return (suffixes.join(common, "head", "left_semi")
-            .unionAll(suffixes.join(common, "head", "left_anti").join(equal.where(~frequent).select("head"), "head")))
+    common = F.broadcast(shared.where(frequent).select(key))
+    return (rows.join(common, key, "left_semi")
+            .unionAll(rows.join(common, key, "left_anti").join(shared.where(~frequent).select(key), key)))
 
 
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS,
@@ -117,14 +117,15 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     suffixes = stored(texts.mapInPandas(_retain(min_words, head_words), "text_id long, heads array<long>"), "suffixes")
     suffixes = suffixes.select("text_id", F.explode("heads").alias("head"))
     equal = stored(suffixes.groupBy("head").agg(F.count("*").alias("n")).where("n > 1"), "shared-suffixes")
-    marked = _with_shared(suffixes, equal).groupBy("text_id").agg(F.collect_set("head").alias("heads"))
+    marked = _with_shared(suffixes, equal, "head").groupBy("text_id").agg(F.collect_set("head").alias("heads"))
 
     # Copies of a text are reduced to one before texts meet anything else.
     distinct = texts.groupBy("text_id").agg(F.any_value("text").alias("text"), F.count("*").alias("documents")).join(marked, "text_id")
     runs = stored(distinct.mapInPandas(_extend(min_words, head_words),
                                        "text_id long, run long, documents long, start int, end int"), "runs")
-    again = runs.groupBy("run").agg(F.sum("documents").alias("n")).where("n > 1").select("run")
-    passages = (runs.join(again, "run").groupBy("text_id").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
+    again = stored(runs.groupBy("run").agg(F.sum("documents").alias("held"), F.count("*").alias("n")).where("held > 1").select("run", "n"),
+                   "repeated-runs")
+    passages = (_with_shared(runs, again, "run").groupBy("text_id").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
                 .mapInPandas(_joined, "text_id long, passages array<struct<start:int,end:int>>"))
     rows = docs.select(F.col(doc_id), F.xxhash64(body).alias("text_id"))
     return (rows.join(passages, "text_id").select(rows[doc_id], F.explode("passages").alias("passage"))
