@@ -1,21 +1,24 @@
-"""Near-copy search: banded MinHash proposes groups, exact word n-grams decide.
+"""Near-copy search: shared MinHash prefixes propose groups, exact word n-grams decide.
 
 Every text gets one hash per tree over the first MinHash values of that tree.  How many values
 count is the longest prefix that still finds a pair at the similarity limit with the
-recall asked for.  Texts that are chained by equal hashes form a candidate group, and inside a group all
-texts are compared exactly, block against block, so that a group of any size is spread
+recall asked for.  Texts that share a prefix are compared by short sketches with the first of them, and
+those far from it among themselves, so that prefixes shared by chance don't chain texts together.
+Inside a group of chained texts all are compared exactly, block against block, so that a group of any size is spread
 over tasks and no pair is ever written out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.llm.stored import stored
 from pitwall.llm.wordhash import mixed, shingles
 from pitwall.operators.links import connected
 from pitwall.session import ensure_checkpoint_dir
@@ -26,6 +29,11 @@ TREES = 32
 RECALL = 0.9999
 FULL_DEPTH = 16
 
+#: Share of the sketch in which a text may differ from the first of its group and need no further one.
+CLOSE = 0.2
+#: How often the texts far from the first of their group form groups of their own.
+REGROUPINGS = 3
+
 #: Texts and characters that one side of a block comparison holds.
 BLOCK_TEXTS = 1000
 BLOCK_CHARS = 4_000_000
@@ -41,8 +49,8 @@ def prefix_depth(similarity: float, trees: int, recall: float) -> int:
     return depth
 
 
-def signature_keys(grams: np.ndarray, trees: int, depth: int) -> np.ndarray:
-    """One hash per tree over the first ``depth`` MinHash values of that tree."""
+def signature(grams: np.ndarray, trees: int, depth: int) -> np.ndarray:
+    """The least value of the n-grams under each hash function, one row per tree."""
     rng = np.random.default_rng(20240229)
     factors = rng.integers(0, 1 << 32, (trees * depth, 1), np.uint32) | np.uint32(1)
     masks = rng.integers(0, 1 << 32, (trees * depth, 1), np.uint32)
@@ -50,26 +58,75 @@ def signature_keys(grams: np.ndarray, trees: int, depth: int) -> np.ndarray:
     least = np.full(trees * depth, 0xFFFFFFFF, np.uint32)
     for at in range(0, values.size, _COLUMNS):
         np.minimum(least, ((values[at:at + _COLUMNS] ^ masks) * factors).min(axis=1), out=least)
-    keys = np.arange(1, trees + 1, dtype=np.uint64)
-    for column in least.reshape(trees, depth).T:
+    return least.reshape(trees, depth)
+
+
+def prefix_keys(least: np.ndarray) -> np.ndarray:
+    """One hash per tree over its values."""
+    keys = np.arange(1, len(least) + 1, dtype=np.uint64)
+    for column in least.T:
         keys = mixed(keys * np.uint64(0x100000001B3) + column)
     return keys.view(np.int64)
 
 
+def sketch(least: np.ndarray) -> np.ndarray:
+    """Two bits of every value: the first bits of all, then the second bits, in words of 64."""
+    values = mixed(least.ravel().astype(np.uint64))
+    bits = np.zeros((2, -(-values.size // 64) * 64), np.uint8)
+    bits[0, :values.size] = values & np.uint64(1)
+    bits[1, :values.size] = values >> np.uint64(1) & np.uint64(1)
+    return np.packbits(bits).view(np.int64)
+
+
+def _apart(a: str, b: str, values: int) -> Column:
+    """In how many of its values one sketch differs from another."""
+    half = -(-values // 64)
+    differs = [F.col(a)[i].bitwiseXOR(F.col(b)[i]) for i in range(2 * half)]
+    return sum((F.bit_count(differs[i].bitwiseOR(differs[i + half])) for i in range(half)), F.lit(0))
+
+
 def _signatures(words: int, trees: int, depth: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ids, keys = [], []
+            ids, keys, sketches = [], [], []
             for text_id, text in zip(batch["text_id"], batch["text"]):
                 grams = shingles(text, words)
                 if grams.size:
+                    least = signature(grams, trees, depth)
                     ids.append(text_id)
-                    keys.append(signature_keys(grams, trees, depth))
-            yield pd.DataFrame({"text_id": np.array(ids, np.int64), "keys": keys})
+                    keys.append(prefix_keys(least))
+                    sketches.append(sketch(least))
+            yield pd.DataFrame({"text_id": np.array(ids, np.int64), "keys": keys, "sketch": sketches})
 
     return run
 
 
+def chained(signatures: DataFrame, similarity: float, values: int) -> DataFrame:
+    """Links that chain all texts which share a prefix and may be similar, with far fewer links than pairs.
+
+    Of two similar texts with a common prefix, the sketches differ in ``reach`` values at most (by chance once in
+    many millions).  Each text is linked to the least of its prefix unless their sketches are too far apart
+    for a text similar to both.  A text close to the least one is done: all texts similar to it are linked to the same one.
+    The others are grouped anew.  What is left in the end is linked without a look at the sketches.
+    """
+    differs = 0.75 * (1 - similarity)
+    reach = values * differs + 6 * (values * differs * (1 - differs)) ** 0.5
+    close = CLOSE * values
+    keys = signatures.select("text_id", F.explode("keys").alias("key"))
+    shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    rows = stored(keys.join(shared, "key"), "shared-prefixes").join(signatures.select("text_id", "sketch"), "text_id")
+    links = []
+    for _ in range(REGROUPINGS):
+        first = (rows.groupBy("key").agg(F.min(F.struct("text_id", "sketch")).alias("first"), F.count("*").alias("n"))
+                 .where("n > 1").select("key", F.col("first.text_id").alias("b"), F.col("first.sketch").alias("other")))
+        met = stored(rows.join(first, "key").select("key", "text_id", "sketch", "b", _apart("sketch", "other", values).alias("apart")),
+                     "met-texts")
+        links.append(met.where(F.col("apart") <= close + reach).select(F.col("text_id").alias("a"), "b"))
+        rows = met.where(F.col("apart") > close).select("key", "text_id", "sketch")
+    rest = rows.groupBy("key").agg(F.min("text_id").alias("b"))
+    return reduce(DataFrame.unionAll, links, rows.join(rest, "key").select(F.col("text_id").alias("a"), "b"))
+
+
 def _linked(sets: list[np.ndarray], similarity: float) -> np.ndarray:
     """Which pairs of sorted sets reach the Jaccard similarity."""
     sizes = np.array([s.size for s in sets])
@@ -132,10 +189,9 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wor
     body = F.coalesce(F.col(text), F.lit(""))
     texts = docs.select(F.xxhash64(body).alias("text_id"), body.alias("text"))
     depth = prefix_depth(similarity, trees, recall)
-    keys = (texts.mapInPandas(_signatures(words, trees, depth), "text_id long, keys array<long>")
-            .select("text_id", F.explode("keys").alias("key")).checkpoint())
-    shared = keys.groupBy("key").agg(F.min("text_id").alias("b"), F.max("text_id").alias("high")).where("b < high")
-    groups = connected(keys.join(shared, "key").select(F.col("text_id").alias("a"), "b")).withColumnRenamed("id", "text_id")
+    signatures = stored(texts.mapInPandas(_signatures(words, trees, depth), "text_id long, keys array<long>, sketch array<long>")
+                        .dropDuplicates(["text_id"]), "signatures")
+    groups = connected(chained(signatures, similarity, trees * depth)).withColumnRenamed("id", "text_id")
 
     # Copies of a text are reduced to one before texts meet anything else.
     candidates = texts.dropDuplicates(["text_id"]).join(groups, "text_id").checkpoint()

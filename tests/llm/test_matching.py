@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 
 from pitwall.llm.benchmark_overlap import benchmark_overlaps, find_pieces, index_pieces, without_benchmark
-from pitwall.llm.near_copies import near_copies, without_near_copies
+from pitwall.llm.near_copies import chained, near_copies, sketch, without_near_copies
 from pitwall.llm.repeated_passages import repeated_passages
+from pitwall.operators.links import connected
 
 SCHEMA = "doc_id long, text string, text_id string, root string"
 
@@ -62,6 +63,24 @@ def test_near_copies_find_every_link(spark, texts):
         assert (rows[i]["class_id"] == rows[j]["class_id"]) == (root[texts[i] or ""] == root[texts[j] or ""])
 
 
+@pytest.mark.parametrize("kinds", [3, 12])
+def test_a_prefix_shared_by_chance_does_not_chain_texts(spark, kinds):
+    rng = np.random.default_rng(kinds)
+    rows = []
+    for kind in range(kinds):
+        base = rng.integers(0, 1 << 32, 192, np.uint32)
+        for _ in range(8):
+            least = np.where(rng.random(192) < 0.1, rng.integers(0, 1 << 32, 192, np.uint32), base)
+            rows.append((int(rng.integers(1 << 40)) * 100 + kind, [7], sketch(least).tolist()))
+    signatures = spark.createDataFrame(rows, "text_id long, keys array<long>, sketch array<long>")
+    root = {r["id"]: r["root"] for r in connected(chained(signatures, 0.8, 192)).collect()}
+    assert set(root) == {text_id for text_id, *_ in rows}
+    groups = [{root[i] for i in root if i % 100 == kind} for kind in range(kinds)]
+    assert all(len(g) == 1 for g in groups)
+    # Three kinds are told apart; whatever is left after that stays together, so that nothing is lost.
+    assert len(set.union(*groups)) == min(kinds, 4)
+
+
 def test_one_of_each_class_stays(spark, texts):
     docs = frame(spark, texts)
     classes = {r["class_id"] for r in near_copies(docs).collect()}
