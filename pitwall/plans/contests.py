@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.operators.running import running_total
-from pitwall.plans.laps import distinct_laps, race_trace
+from pitwall.plans.laps import laps_by_race, race_trace
 from pitwall.plans.marts import DRIVER_KEYS, TEAM_KEYS, champions, standings
 from pitwall.plans.tables import RacingTables
 
@@ -20,6 +22,10 @@ BATTLE_LAPS = 3
 PHASE_COST = 10_000
 PHASE_LAPS = 3
 
+#: Laps that a task gathers before it cuts their races, and races times squared laps that are cut together; both bound its memory.
+LAPS_HELD = 50_000
+CUT_TOGETHER = 400_000
+
 
 def close_battles(lap_times: DataFrame) -> DataFrame:
     """Runs of laps on which two cars of a race stay close, with how often the lead between them changed.
@@ -43,52 +49,101 @@ def close_battles(lap_times: DataFrame) -> DataFrame:
             .where(F.col("laps") >= BATTLE_LAPS).drop("run"))
 
 
+def _best_cuts(times: np.ndarray, laps: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The phases of many races at once: race, number from 1, start, length and median of each.
+
+    A column of ``times`` holds one race in its last ``laps`` rows; what stands above them does not count.  Runs of laps
+    grow by one lap at a time and stay sorted, so the next lap costs a run its distance from the middle.
+    """
+    n, races = times.shape
+    cost, median = np.zeros((n + 1, n, races), np.int64), np.empty((n + 1, n, races), times.dtype)
+    runs, longer = np.empty((2, n, n, races), times.dtype)
+    runs[0] = median[1] = times
+    for size in range(1, n):
+        run, added = runs[:size, :n - size], times[size:]
+        away = np.maximum(np.subtract(run[(size - 1) // 2], added, dtype=np.int64), np.subtract(added, run[size // 2], dtype=np.int64))
+        cost[size + 1, :n - size] = cost[size, :n - size] + np.maximum(away, 0)
+        grown = longer[:size + 1, :n - size]
+        grown[0] = np.minimum(run[0], added)
+        np.maximum(run[:-1], np.minimum(run[1:], added), out=grown[1:-1])
+        grown[-1] = np.maximum(run[-1], added)
+        median[size + 1, :n - size] = grown[size // 2]
+        runs, longer = longer, runs
+
+    # Costs and numbers of phases in one number, so that the first least one is the cut to take.
+    rest, follow = np.full((n + 1, races), np.int64(1) << 60), np.empty((n, races), np.int64)
+    rest[n] = 0
+    for start in range(n - 1, -1, -1):
+        least = min(PHASE_LAPS, n - start)
+        totals = (cost[least:n - start + 1, start] + PHASE_COST) * (n + 1) + 1 + rest[start + least:]
+        follow[start] = totals.argmin(axis=0) + least
+        if least == PHASE_LAPS:
+            rest[start] = totals.min(axis=0)
+
+    race, at, found = np.arange(races), n - laps, []
+    while race.size:
+        size = follow[at, race]
+        found.append((race, np.full(race.size, len(found) + 1), at - (n - laps[race]), size, median[size, at, race]))
+        at = at + size
+        race, at = race[at < n], at[at < n]
+    return tuple(np.concatenate(part) for part in zip(*found))
+
+
 def steady_phases(times: np.ndarray) -> list[tuple[int, int, int]]:
-    """Cut lap times into phases of steady pace: start, end (exclusive) and median of each.
+    """Cut the lap times of one race into phases of steady pace: start, end (exclusive) and median of each.
 
     The cut has the least sum of differences from each phase's median, plus ``PHASE_COST`` a phase;
     of equal ones, the fewest phases and then the earliest starts.
     """
-    n = times.size
-    if n < 2 * PHASE_LAPS:
-        return [(0, n, int(np.sort(times)[(n - 1) // 2]))]
-    far = np.int64(1) << 52
-    cost, median = np.full((n, n + 1), far), np.zeros((n, n + 1), np.int64)
-    for size in range(PHASE_LAPS, n + 1):
-        runs = np.sort(np.lib.stride_tricks.sliding_window_view(times, size), axis=1)
-        starts = np.arange(n - size + 1)
-        cost[starts, starts + size] = runs[:, size - size // 2:].sum(axis=1) - runs[:, :size // 2].sum(axis=1)
-        median[starts, starts + size] = runs[:, (size - 1) // 2]
-    # Costs and numbers of phases in one number, so that the first least one is the cut to take.
-    rest, follow = np.full(n + 1, far * 64), np.zeros(n + 1, np.int64)
-    rest[n] = 0
-    for start in range(n - PHASE_LAPS, -1, -1):
-        totals = (cost[start] + PHASE_COST) * (n + 1) + 1 + rest
-        follow[start] = totals.argmin()
-        rest[start] = totals[follow[start]]
-    phases, start = [], 0
-    while start < n:
-        end = int(follow[start])
-        phases.append((start, end, int(median[start, end])))
-        start = end
-    return phases
+    _, _, start, size, median = _best_cuts(times[:, None], np.array([times.size]))
+    return list(zip(start.tolist(), (start + size).tolist(), median.tolist()))
+
+
+def _race_starts(laps: pa.Table) -> np.ndarray:
+    """The first row of each driver's race in sorted laps."""
+    new = np.arange(laps.num_rows) == 0
+    for key in (laps["race_id"], laps["driver_id"]):
+        for values in (key.is_null().to_numpy(), key.fill_null(0).to_numpy()):
+            new[1:] |= values[1:] != values[:-1]
+    return np.flatnonzero(new)
+
+
+def _phases(laps: pa.Table, first: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The phases of whole races, of which ``first`` are the first rows; races of like length are cut together."""
+    times, count = laps["milliseconds"].to_numpy(), np.diff(first, append=laps.num_rows)
+    order = np.argsort(-count, kind="stable")
+    while order.size:
+        n = int(count[order[0]])
+        some, order = np.split(order, [max(1, CUT_TOGETHER // n ** 2)])
+        rows = first[some] + count[some] - n + np.arange(n)[:, None]
+        race, phase, start, size, median = _best_cuts(times[np.maximum(rows, 0)], count[some])
+        start = start + first[some][race]
+        yield from pa.table({
+            "race_id": laps["race_id"].take(start), "driver_id": laps["driver_id"].take(start), "phase": phase.astype(np.int32),
+            "first_lap": laps["lap"].take(start), "last_lap": laps["lap"].take(start + size - 1),
+            "laps": size.astype(np.int32), "median_ms": median}).combine_chunks().to_batches()
+
+
+def _cut_races(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut sorted laps into phases; a race that a batch breaks off waits for its other laps."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= LAPS_HELD:
+            laps = pa.Table.from_batches(held).combine_chunks()
+            first = _race_starts(laps)
+            yield from _phases(laps[:first[-1]], first[:-1])
+            held = laps[first[-1]:].to_batches()
+    if held:
+        laps = pa.Table.from_batches(held).combine_chunks()
+        yield from _phases(laps, _race_starts(laps))
 
 
 def pace_phases(lap_times: DataFrame) -> DataFrame:
     """Every driver's race in phases of steady pace, numbered in lap order; untimed laps are left out."""
-    @F.pandas_udf("array<struct<first_lap:int,last_lap:int,laps:int,median_ms:int>>")
-    def phases(races: pd.Series) -> pd.Series:
-        out = []
-        for laps in races:
-            numbers = [lap["lap"] for lap in laps]
-            out.append([{"first_lap": numbers[a], "last_lap": numbers[b - 1], "laps": b - a, "median_ms": m}
-                        for a, b, m in steady_phases(np.array([lap["milliseconds"] for lap in laps], np.int64))])
-        return pd.Series(out, dtype=object)
-
-    driven = (distinct_laps(lap_times, ["milliseconds"]).where(F.col("milliseconds").isNotNull())
-              .groupBy("race_id", "driver_id").agg(F.sort_array(F.collect_list(F.struct("lap", "milliseconds"))).alias("laps")))
-    return (driven.select("race_id", "driver_id", F.posexplode(phases("laps")).alias("before", "p"))
-            .select("race_id", "driver_id", (F.col("before") + 1).alias("phase"), "p.*"))
+    return (laps_by_race(lap_times.where(F.col("milliseconds").isNotNull()))
+            .sortWithinPartitions("race_id", "driver_id", "lap", "milliseconds")
+            .mapInArrow(_cut_races, "race_id long, driver_id long, phase int, first_lap int, last_lap int, laps int, median_ms int"))
 
 
 def deciding_races(entries: DataFrame, keys: list[str]) -> DataFrame:

@@ -36,6 +36,15 @@ def distinct_laps(lap_times: DataFrame, columns: list[str]) -> DataFrame:
     return without_audit(lap_times).select(*LAP_KEY, *columns).distinct()
 
 
+def laps_by_race(lap_times: DataFrame) -> DataFrame:
+    """Each lap's milliseconds with repeats removed, all laps of a race in one task.
+
+    The set drops copies before the shuffle, and the laps are shuffled once for all steps that work within a race.
+    """
+    laps = F.collect_set(F.struct("driver_id", "lap", "milliseconds"))
+    return lap_times.groupBy("race_id").agg(laps.alias("laps")).select("race_id", F.inline("laps"))
+
+
 def _timed_laps(lap_times: DataFrame) -> DataFrame:
     return (without_audit(lap_times).where(F.col("milliseconds").isNotNull())
             .select(*LAP_KEY, "milliseconds", "time"))

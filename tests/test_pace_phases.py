@@ -5,8 +5,10 @@ from __future__ import annotations
 import itertools
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from pitwall.plans.contests import pace_phases_job, steady_phases
+from pitwall.plans import contests
+from pitwall.plans.contests import pace_phases, pace_phases_job, steady_phases
 
 from helpers import duck
 
@@ -44,3 +46,23 @@ def test_every_timed_lap_lies_in_one_phase(spark, odd):
         assert r["phase"] == len(phases) + 1 and (not phases or r["first_lap"] > phases[-1]["last_lap"])
         phases.append(r)
     assert {k: sum(p["laps"] for p in v) for k, v in held.items()} == {(a, b): n for a, b, n in laps}
+
+
+def test_races_cut_together_keep_their_own_phases(spark, monkeypatch):
+    """Races of many lengths, broken off by small batches (made-up lap times)."""
+    monkeypatch.setattr(contests, "LAPS_HELD", 40)
+    lap = spark.range(1, 31).select(F.col("id").cast("int").alias("lap"))
+    laps = (spark.range(24).withColumn("driver_id", F.when(F.col("id") != 5, F.col("id") % 4)).crossJoin(lap).where("lap <= 1 + id")
+            .select(F.floor(F.col("id") / 4).alias("race_id"), "driver_id", "lap",
+                    (90_000 + F.floor(F.col("lap") / (3 + F.col("id") % 5)) % 2 * 9_000 + F.hash("id", "lap") % 700).cast("int").alias("milliseconds")))
+    races, found = {}, {}
+    for r in laps.orderBy("race_id", "driver_id", "lap").collect():
+        races.setdefault((r.race_id, r.driver_id), []).append(r.milliseconds)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 17)
+    try:
+        rows = pace_phases(laps.union(laps)).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    for r in sorted(rows, key=lambda r: r.phase):
+        found.setdefault((r.race_id, r.driver_id), []).append((r.first_lap - 1, r.last_lap, r.median_ms))
+    assert found == {k: steady_phases(np.array(v)) for k, v in races.items()} and len(found) == 24

@@ -9,7 +9,7 @@ import io
 import pytest
 
 from pitwall.operators import changes
-from pitwall.plans import analysis, changefeed, laps, marts, reports
+from pitwall.plans import analysis, changefeed, contests, laps, marts, reports
 from pitwall.plans.tables import RacingTables
 
 
@@ -69,6 +69,12 @@ def test_lap_copies_are_removed_by_hash_aggregates(tables):
         assert "Window" not in tree or df is not None and "lag(" in _plan(df), tree
 
 
+def test_laps_are_shuffled_once_for_all_steps_within_a_race(tables):
+    for report in (contests.pace_phases,):
+        plan = report(tables.lap_times())._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1 and "Join" not in plan, plan
+
+
 def test_season_filter_is_pushed_into_the_race_scan(tables):
     scored = marts.calculated_race_results(tables.results(), tables.drivers(), tables.constructors(),
                                            tables.races())
