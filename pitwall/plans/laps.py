@@ -109,21 +109,20 @@ def race_trace(lap_times: DataFrame) -> DataFrame:
 
     The elapsed time is NULL from the first lap that is missing or has no time, and on laps
     numbered below 1; such rows take no part in the gaps.  Leaders have no car ahead, and
-    drivers level on time have the same gaps.  After copies are removed the laps are
-    shuffled once, by race, for both windows.
+    drivers level on time have the same gaps.  The laps are shuffled once, by race, for
+    both windows.
     """
     so_far = Window.partitionBy("race_id", "driver_id").orderBy("lap").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    faster = Window.partitionBy("race_id", "lap").orderBy("elapsed_ms").rangeBetween(Window.unboundedPreceding, -1)
-    on_lap = Window.partitionBy("race_id", "lap")
+    by_time = Window.partitionBy("race_id", "lap").orderBy("elapsed_ms")
+    up_to, faster = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow), by_time.rangeBetween(Window.unboundedPreceding, -1)
     counted = F.when(F.col("lap") >= 1, F.col("milliseconds").cast("bigint"))
     complete = (F.col("lap") >= 1) & (F.count(counted).over(so_far) == F.col("lap"))
     return (
-        distinct_laps(lap_times, ["milliseconds"])
-        .repartition("race_id")
+        laps_by_race(lap_times)
         .select(*LAP_KEY, F.when(complete, F.sum(counted).over(so_far)).alias("elapsed_ms"))
         .select(*LAP_KEY, "elapsed_ms",
-                (F.col("elapsed_ms") - F.min("elapsed_ms").over(on_lap)).alias("gap_to_leader_ms"),
+                (F.col("elapsed_ms") - F.min("elapsed_ms").over(up_to)).alias("gap_to_leader_ms"),
                 (F.col("elapsed_ms") - F.max("elapsed_ms").over(faster)).alias("gap_ahead_ms"))
     )
 
