@@ -30,15 +30,18 @@ CUT_TOGETHER = 400_000
 def close_battles(lap_times: DataFrame) -> DataFrame:
     """Runs of laps on which two cars of a race stay close, with how often the lead between them changed.
 
-    Cars meet in bins of elapsed time on their lap, so only near ones are compared.
+    Each car looks back at those that follow it closely on its lap.  A race's laps already lie together in the trace, so
+    nothing more is shuffled.
     """
-    trace = (race_trace(lap_times).where(F.col("elapsed_ms").isNotNull())
-             .select("race_id", "lap", "driver_id", "elapsed_ms", F.floor(F.col("elapsed_ms") / CLOSE_MS).alias("bin")))
-    rivals = trace.select("race_id", "lap", F.col("driver_id").alias("rival_id"), F.col("elapsed_ms").alias("rival_ms"),
-                          F.explode(F.sequence(F.col("bin") - 1, F.col("bin") + 1)).alias("bin"))
-    ahead = F.col("rival_ms") - F.col("elapsed_ms")
-    close = (trace.join(rivals, ["race_id", "lap", "bin"]).where((F.col("driver_id") < F.col("rival_id")) & (F.abs(ahead) <= CLOSE_MS))
-             .select("race_id", "driver_id", "rival_id", "lap", F.signum(ahead).cast("int").alias("leads")))
+    trace = race_trace(lap_times).select("race_id", "lap", "driver_id", "elapsed_ms").dropna(subset=["race_id", "elapsed_ms"])
+    following = Window.partitionBy("race_id", "lap").orderBy("elapsed_ms").rangeBetween(Window.currentRow, CLOSE_MS)
+    met = (trace.withColumn("near", F.collect_list(F.struct("driver_id", "elapsed_ms")).over(following)).where(F.size("near") > 1)
+           .withColumn("near", F.explode("near")))
+    gap, smaller = F.col("near.elapsed_ms") - F.col("elapsed_ms"), F.col("driver_id") < F.col("near.driver_id")
+    # Cars that are level see each other; the one with the smaller id counts.
+    close = (met.where((F.col("driver_id") != F.col("near.driver_id")) & ((gap > 0) | smaller))
+             .select("race_id", F.least("driver_id", "near.driver_id").alias("driver_id"), F.greatest("driver_id", "near.driver_id").alias("rival_id"),
+                     "lap", F.when(smaller, F.signum(gap)).otherwise(-1).cast("int").alias("leads")))
     pair = ["race_id", "driver_id", "rival_id"]
     runs = close.withColumn("run", F.col("lap") - F.row_number().over(Window.partitionBy(*pair).orderBy("lap")))
     before = Window.partitionBy(*pair, "run").orderBy("lap").rowsBetween(Window.unboundedPreceding, -1)

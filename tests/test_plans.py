@@ -70,7 +70,7 @@ def test_lap_copies_are_removed_by_hash_aggregates(tables):
 
 
 def test_laps_are_shuffled_once_for_all_steps_within_a_race(tables):
-    for report in (laps.race_trace, contests.pace_phases):
+    for report in (laps.race_trace, contests.close_battles, contests.pace_phases):
         plan = report(tables.lap_times())._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange") == 1 and "Join" not in plan, plan
 
