@@ -7,7 +7,9 @@ delivered tables.
 from __future__ import annotations
 
 import os
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from pitwall.plans import ingest, layers
@@ -188,3 +190,17 @@ def test_describe_database_reports_its_location(spark):
     info = {r[0]: r[1] for r in describe_database(spark, lay.processed).collect()}
     assert info["Namespace Name"] == lay.processed
     assert info["Location"].rstrip("/").endswith("processed")
+
+
+def test_lap_time_text_is_stored_without_a_dictionary(spark, tmp_folder):
+    """Lap times hardly repeat in real tables; these made-up ones are alike, so a dictionary would pay for them."""
+    spark.range(1000).selectExpr("1L AS raceId", "2L AS driverId", "int(id) AS lap", "1 AS position", "'1:30.000' AS time",
+                                 "90000 AS milliseconds").write.parquet(f"{tmp_folder}/lap_times.parquet")
+    table = ingest.ingest_dataset(spark, tmp_folder, "lap_times", Layers.fresh(spark, "varied").create(spark))
+    assert table.where("time = '1:30.000'").count() == 1000
+    stored = {}
+    for file in table.inputFiles():
+        group = pq.ParquetFile(urlparse(file).path).metadata.row_group(0)
+        for column in map(group.column, range(group.num_columns)):
+            stored.setdefault(column.path_in_schema, set()).update(column.encodings)
+    assert not any("DICTIONARY" in e for e in stored["time"]) and any("DICTIONARY" in e for e in stored["race_id"])
