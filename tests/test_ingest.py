@@ -192,6 +192,19 @@ def test_describe_database_reports_its_location(spark):
     assert info["Location"].rstrip("/").endswith("processed")
 
 
+def test_large_folders_of_laps_stay_small_on_disk(spark, tmp_folder):
+    """Compressed parts are read like plain ones, and the table is packed tightly; the laps are made up for the test."""
+    laps = spark.range(5000).selectExpr("1L AS raceId", "2L AS driverId", "int(id) AS lap", "1 AS position",
+                                        "if(id % 7 = 0, null, '1:30.000') AS time", "90000 AS milliseconds")
+    files.write_csv(laps.coalesce(1), f"{tmp_folder}/lap_times", header=False, compression="lz4", maxRecordsPerFile=2000)
+    parts = [f for f in os.listdir(f"{tmp_folder}/lap_times") if f.startswith("part-")]
+    assert len(parts) == 3 and all(f.endswith(".csv.lz4") for f in parts)
+    table = ingest.ingest_dataset(spark, tmp_folder, "lap_times", Layers.fresh(spark, "packed").create(spark), fmt="csv")
+    assert bag(table.drop("ingestion_date").collect()) == bag(laps.collect())
+    groups = [pq.ParquetFile(urlparse(file).path).metadata.row_group(0) for file in table.inputFiles()]
+    assert {g.column(i).compression for g in groups for i in range(g.num_columns)} == {"ZSTD"}
+
+
 def test_lap_time_text_is_stored_without_a_dictionary(spark, tmp_folder):
     """Lap times hardly repeat in real tables; these made-up ones are alike, so a dictionary would pay for them."""
     spark.range(1000).selectExpr("1L AS raceId", "2L AS driverId", "int(id) AS lap", "1 AS position", "'1:30.000' AS time",
