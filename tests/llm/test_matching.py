@@ -8,7 +8,7 @@ import pytest
 
 from pitwall.llm.benchmark_overlap import benchmark_overlaps, find_pieces, index_pieces, without_benchmark
 from pitwall.llm.near_copies import chained, near_copies, sketch, without_near_copies
-from pitwall.llm.repeated_passages import repeated_passages
+from pitwall.llm.repeated_passages import _with_shared, repeated_passages
 from pitwall.operators.links import connected
 
 SCHEMA = "doc_id long, text string, text_id string, root string"
@@ -108,6 +108,21 @@ def test_shared_passages_match_brute_force(spark, texts):
     assert got == want and want
 
 
+def test_rows_of_common_and_rare_runs_are_looked_up_together(spark, tmp_path, capsys):
+    """One made-up run has most rows, many have two each and many stand alone; the rows are read once for all of them."""
+    made = spark.range(6000).selectExpr("xxhash64(id) AS text_id", "if(id < 4000, -1L, if(id < 5000, id div 2, id)) AS run")
+    made.write.parquet(f"{tmp_path}/runs")
+    runs = spark.read.parquet(f"{tmp_path}/runs")
+    runs.groupBy("run").count().withColumnRenamed("count", "n").where("n > 1").write.parquet(f"{tmp_path}/shared")
+    found = _with_shared(runs, spark.read.parquet(f"{tmp_path}/shared"), "run")
+    assert found.columns == runs.columns
+    want = made.where("run < 2500")
+    assert found.count() == want.count() == 5000 and found.exceptAll(want).count() == 0
+    capsys.readouterr()
+    found.explain()
+    assert sum("FileScan" in line and "text_id" in line for line in capsys.readouterr().out.splitlines()) == 1
+
+
 def test_benchmark_passages_are_found_with_edits(spark):
     rng = random.Random(9)
     items = [prose(rng, 30) for _ in range(5)]
