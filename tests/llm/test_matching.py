@@ -4,11 +4,13 @@ import itertools
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from pitwall.llm.benchmark_overlap import benchmark_overlaps, find_pieces, index_pieces, without_benchmark
 from pitwall.llm.near_copies import chained, near_copies, sketch, without_near_copies
-from pitwall.llm.repeated_passages import _with_shared, repeated_passages
+from pitwall.llm.repeated_passages import _extend, _retain, _with_shared, repeated_passages
+from pitwall.llm.wordhash import words
 from pitwall.operators.links import connected
 
 SCHEMA = "doc_id long, text string, text_id string, root string"
@@ -108,6 +110,30 @@ def test_shared_passages_match_brute_force(spark, texts):
     assert got == want and want
 
 
+def test_heads_are_listed_once_a_text_and_runs_come_in_large_tables():
+    """A head that only one text repeats leads nowhere, and a table for every short text would cost more than its rows."""
+    rng = random.Random(8)
+    part = prose(rng, 60)
+    made = pd.DataFrame({"text_id": range(40), "text": [f"{part} {prose(rng, 30)} {part}" for _ in range(40)]})
+    heads, = _retain(50, 8)([made])
+    assert list(heads["text_id"]) == list(range(40)) and all(len(set(h)) == len(h) for h in heads["heads"])
+    tables = list(_extend(50, 8)([made.assign(heads=heads["heads"], documents=3)]))
+    assert len(tables) == 1
+    runs = tables[0].groupby(["text_id", "run"])["documents"].agg(["sum", "size"])
+    assert len(tables[0]) == 40 * (150 - 49) and (runs["sum"] == 3).all() and (runs["size"] == 2).sum() == 40 * 11
+
+
+def test_words_are_hashed_alike_wherever_they_stand():
+    rng = random.Random(2)
+    some = ["a", "straße", "2024", "word\U0001F600", "x" * 40_000, "é"]
+    want = {word: int(words(word)[0][0]) for word in some}
+    assert len(set(want.values())) == len(some)
+    text = rng.choices(some[:4], k=9000) + some[4:] + some
+    hashes, starts, ends = words(", ".join(text).upper().replace("STRASSE", "STRAßE"))
+    assert [want[word] for word in text] == hashes.tolist()
+    assert (ends - starts).tolist() == [len(word) for word in text]
+
+
 def test_rows_of_common_and_rare_runs_are_looked_up_together(spark, tmp_path, capsys):
     """One made-up run has most rows, many have two each and many stand alone; the rows are read once for all of them."""
     made = spark.range(6000).selectExpr("xxhash64(id) AS text_id", "if(id < 4000, -1L, if(id < 5000, id div 2, id)) AS run")
