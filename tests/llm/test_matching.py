@@ -8,9 +8,9 @@ import pandas as pd
 import pytest
 
 from pitwall.llm.benchmark_overlap import benchmark_overlaps, find_pieces, index_pieces, without_benchmark
-from pitwall.llm.near_copies import chained, near_copies, sketch, without_near_copies
+from pitwall.llm.near_copies import _signatures, chained, near_copies, prefix_keys, signature, sketch, without_near_copies
 from pitwall.llm.repeated_passages import _extend, _retain, _with_shared, repeated_passages
-from pitwall.llm.wordhash import words
+from pitwall.llm.wordhash import shingles, words
 from pitwall.operators.links import connected
 
 SCHEMA = "doc_id long, text string, text_id string, root string"
@@ -65,6 +65,20 @@ def test_near_copies_find_every_link(spark, texts):
         assert (rows[i]["class_id"] == rows[j]["class_id"]) == (root[texts[i] or ""] == root[texts[j] or ""])
 
 
+def test_texts_are_signed_together_as_one_by_one():
+    rng = random.Random(4)
+    made = pd.DataFrame({"text_id": range(450), "text": [prose(rng, rng.randint(0, 12)) for _ in range(450)]})
+    want = {i: signature(shingles(text, 5), 4, 20) for i, text in enumerate(made["text"]) if text}
+    assert 400 < len(want) < 450
+    tables = list(_signatures(5, 4, 20)([made, made.iloc[:0], pd.DataFrame({"text_id": [7], "text": [" - "]})]))
+    assert len(tables) < 6
+    signed = pd.concat(tables)
+    assert signed["text_id"].tolist() == list(want)
+    for text_id, keys, bits in signed.itertuples(index=False):
+        assert keys.tolist() == prefix_keys(want[text_id]).tolist() and bits.tolist() == sketch(want[text_id].ravel()).tolist()
+    assert prefix_keys(np.stack(list(want.values()))).shape == (len(want), 4)
+
+
 @pytest.mark.parametrize("kinds", [3, 12])
 def test_a_prefix_shared_by_chance_does_not_chain_texts(spark, kinds):
     rng = np.random.default_rng(kinds)
